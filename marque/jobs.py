@@ -8,18 +8,29 @@ standard lead report.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marque.plans import analytics as AN
 from marque.plans import audit as A
 from marque.plans import cleaning as C
 from marque.plans import documents as D
 from marque.plans import leads as L
 from marque.plans import modeling as M
+from marque.plans import names as NM
 from marque.plans import requests as R
-from marque.sources.tables import read_table
+from marque.plans import snapshot as SN
+from marque.session import new_work_dir
+from marque.sources import export_csv as X
+from marque.sources.tables import read_table, stream_table
+from marque.streaming import feeds as FD
+from marque.streaming import incremental as INC
+from marque.streaming import ingest as ING
 
 DEFAULT_CUTOFF = "2020-01-01"
+DEFAULT_ACTIVE_DATE = datetime.date(2024, 6, 30)
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -318,3 +329,145 @@ def reject_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return R.request_outcomes(_requests(spark, root), _leads(spark, root))
+
+
+
+# ---- catalog reports ------------------------------------------------------
+
+
+def models_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    return AN.models_per_brand(_clean(spark, root))
+
+
+def approx_distinct_derivatives_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return AN.approx_distinct_derivatives_by_brand(_clean(spark, root))
+
+
+def introductions_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return AN.introductions_by_year(_clean(spark, root))
+
+
+def derivative_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    return AN.derivative_lifespan(_clean(spark, root))
+
+
+def approx_lifespan_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AN.approx_lifespan_quantiles(_clean(spark, root))
+
+
+def active_derivatives_on_date(
+    spark: SparkSession, root: str, on: datetime.date = DEFAULT_ACTIVE_DATE
+) -> DataFrame:
+    return AN.active_derivatives_on_date(_clean(spark, root), on)
+
+
+def shared_derivative_names(spark: SparkSession, root: str) -> DataFrame:
+    return AN.shared_derivative_names(_clean(spark, root))
+
+
+def package_counts(spark: SparkSession, root: str) -> DataFrame:
+    return AN.package_counts(_clean(spark, root))
+
+
+def frequent_derivative_names(spark: SparkSession, root: str) -> DataFrame:
+    return AN.frequent_derivative_names(_clean(spark, root))
+
+
+def name_join_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return AN.name_join_fanout(_clean(spark, root))
+
+
+def sample_catalog_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return AN.sample_catalog_by_brand(_clean(spark, root))
+
+
+def near_duplicate_derivatives(spark: SparkSession, root: str) -> DataFrame:
+    return AN.near_duplicate_derivatives(_clean(spark, root))
+
+
+def model_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return NM.model_name_clusters(_clean(spark, root))
+
+
+def brand_from_names(spark: SparkSession, root: str) -> DataFrame:
+    fixed = C.fix_swapped_fields(C.prepare_rows(_raw(spark, root)), _known(spark, root))
+    fixed = C.split_packages(fixed)
+    filled = C.fill_brand(fixed)
+    return NM.brand_from_names(fixed, filled)
+
+
+# ---- prior snapshot -------------------------------------------------------
+
+
+def catalog_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    return SN.catalog_snapshot_diff(_clean(spark, root), read_table(spark, root, "catalog_snapshot"))
+
+
+def merge_catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return SN.merge_catalog_snapshot(read_table(spark, root, "catalog_snapshot"), _clean(spark, root))
+
+
+# ---- raw export files -----------------------------------------------------
+
+
+def scan_raw_csv(spark: SparkSession, root: str) -> DataFrame:
+    return X.scan_raw_csv(read_table(spark, root, "export_lines"))
+
+
+def export_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return X.export_schema_drift(read_table(spark, root, "export_lines"))
+
+
+# ---- streams --------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, root: str) -> ING.IngestPaths:
+    paths = ING.IngestPaths(new_work_dir(spark, "ingest"))
+    ING.ingest(stream_table(spark, root, "lead_requests"), _leads(spark, root), paths)
+    return paths
+
+
+def ingest_lead_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ING.ingested_documents(spark, _ingest(spark, root))
+
+
+def lead_count_by_brand_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ING.lead_counts(spark, _leads(spark, root), _ingest(spark, root))
+
+
+def hourly_brand_documents_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ING.hourly_brand_documents(spark, _ingest(spark, root))
+
+
+def request_status_by_source_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ING.status_by_source(spark, _ingest(spark, root))
+
+
+def requests_per_window(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "windows")
+    FD.requests_per_window(stream_table(spark, root, "lead_requests"), out)
+    return FD.window_counts(spark, out)
+
+
+def request_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "dedup")
+    FD.first_arrivals(stream_table(spark, root, "lead_requests"), out)
+    return FD.deduplicated_feed(spark, out)
+
+
+def source_sessions(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "sessions")
+    FD.source_sessions(stream_table(spark, root, "lead_requests"), out)
+    return FD.merged_sessions(spark, out)
+
+
+def late_requests_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "watermarked")
+    FD.watermarked_windows(stream_table(spark, root, "lead_requests"), out)
+    return FD.watermarked_counts(spark, out)
+
+
+def clean_catalog_incremental(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "incremental")
+    INC.clean_incrementally(stream_table(spark, root, "catalog_rows"), _known(spark, root), out)
+    return INC.cleaned_rows(spark, out)
