@@ -35,9 +35,13 @@ def strict_json(text: Column) -> Column:
     return F.when(F.coalesce(complete, F.lit(False)), value)
 
 
-def body_class(body: Column) -> Column:
-    """``empty``, ``malformed``, ``not_array`` or ``array`` for a request body."""
-    value = strict_json(body)
+def body_class(body: Column, value: Column | None = None) -> Column:
+    """``empty``, ``malformed``, ``not_array`` or ``array`` for a request body.
+
+    ``value`` may pass ``strict_json(body)`` when the caller has it already,
+    so the body is parsed once.
+    """
+    value = strict_json(body) if value is None else value
     blank = body.isNull() | (trim_ws(body) == "")
     return (
         F.when(blank, F.lit("empty"))

@@ -13,6 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marque.operators.ordered import IdLayout, plan_layout
 from marque.plans import analytics as AN
 from marque.plans import audit as A
 from marque.plans import cleaning as C
@@ -41,8 +42,14 @@ def _known(spark: SparkSession, root: str) -> C.KnownBrands:
     return C.KnownBrands.from_table(read_table(spark, root, "known_brands"))
 
 
+def _layout(spark: SparkSession, root: str) -> IdLayout:
+    """Bucket layout of the raw row ids: one cheap scan of one column, valid
+    for every table derived from the raw rows (their ids are a subset)."""
+    return plan_layout(_raw(spark, root), "row_id")
+
+
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_catalog(_raw(spark, root), _known(spark, root))
+    return C.clean_catalog(_raw(spark, root), _known(spark, root), _layout(spark, root))
 
 
 # ---- cleaning steps -------------------------------------------------------
@@ -65,12 +72,13 @@ def fix_swapped_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_brand(spark: SparkSession, root: str) -> DataFrame:
     fixed = C.fix_swapped_fields(C.prepare_rows(_raw(spark, root)), _known(spark, root))
-    return C.fill_brand(fixed.select("row_id", "Brand", "Model", "Derivative"))
+    return C.fill_brand(fixed.select("row_id", "Brand", "Model", "Derivative"), _layout(spark, root))
 
 
 def split_packages(spark: SparkSession, root: str) -> DataFrame:
     fixed = C.fix_swapped_fields(C.prepare_rows(_raw(spark, root)), _known(spark, root))
-    return C.split_packages(C.fill_brand(fixed.select("row_id", "Brand", "Model", "Derivative"))).select(
+    filled = C.fill_brand(fixed.select("row_id", "Brand", "Model", "Derivative"), _layout(spark, root))
+    return C.split_packages(filled).select(
         "row_id", "Derivative", "Package"
     )
 
@@ -97,7 +105,7 @@ def parse_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _repaired(spark: SparkSession, root: str) -> DataFrame:
-    return C.repaired_rows(_raw(spark, root), _known(spark, root)).select(
+    return C.repaired_rows(_raw(spark, root), _known(spark, root), _layout(spark, root)).select(
         "row_id", *C.CLEAN_COLUMNS
     )
 
@@ -138,7 +146,7 @@ def swap_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def brand_fill_audit(spark: SparkSession, root: str) -> DataFrame:
-    return A.brand_fill_audit(_raw(spark, root), _known(spark, root))
+    return A.brand_fill_audit(_raw(spark, root), _known(spark, root), _layout(spark, root))
 
 
 def date_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +154,7 @@ def date_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return A.catalog_quality_report(_raw(spark, root), _known(spark, root))
+    return A.catalog_quality_report(_raw(spark, root), _known(spark, root), _layout(spark, root))
 
 
 def brand_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +169,9 @@ def unknown_brands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, root: str, keys: str) -> M.ModelTables:
-    return M.normalize(_clean(spark, root), keys=keys)
+    layout = _layout(spark, root)
+    clean = C.clean_catalog(_raw(spark, root), _known(spark, root), layout)
+    return M.normalize(clean, keys=keys, layout=layout)
 
 
 def dim_brands(spark: SparkSession, root: str) -> DataFrame:
@@ -392,7 +402,7 @@ def model_name_clusters(spark: SparkSession, root: str) -> DataFrame:
 def brand_from_names(spark: SparkSession, root: str) -> DataFrame:
     fixed = C.fix_swapped_fields(C.prepare_rows(_raw(spark, root)), _known(spark, root))
     fixed = C.split_packages(fixed)
-    filled = C.fill_brand(fixed)
+    filled = C.fill_brand(fixed, _layout(spark, root))
     return NM.brand_from_names(fixed, filled)
 
 

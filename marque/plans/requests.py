@@ -25,14 +25,14 @@ ORDER_FIELDS = ["received_at", "request_id", "pos", "source", "_body_hash", "_co
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Class of each request body and, for arrays, the number of elements."""
-    value = J.strict_json(F.col("body"))
-    cls = J.body_class(F.col("body"))
-    return requests.select(
+    parsed = requests.withColumn("_v", J.strict_json(F.col("body")))
+    cls = J.body_class(F.col("body"), F.col("_v"))
+    return parsed.select(
         "request_id",
         "received_at",
         "source",
         cls.alias("body_class"),
-        F.when(cls == "array", F.size(J.array_elements(value))).cast("int").alias("n_elements"),
+        F.when(cls == "array", F.size(J.array_elements(F.col("_v")))).cast("int").alias("n_elements"),
     )
 
 
@@ -40,12 +40,12 @@ def request_copies(requests: DataFrame) -> DataFrame:
     """Each distinct request row with its class, element array and a copy
     number 0..k-1 for k equal rows (one output row per input row)."""
     grouped = requests.groupBy(*REQUEST_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    value = J.strict_json(F.col("body"))
-    classified = grouped.select(
+    parsed = grouped.withColumn("_v", J.strict_json(F.col("body")))
+    classified = parsed.select(
         *REQUEST_COLUMNS,
         F.sha2(F.coalesce(F.col("body"), F.lit("")), 256).alias("_body_hash"),
-        J.body_class(F.col("body")).alias("body_class"),
-        J.array_elements(value).alias("_elements"),
+        J.body_class(F.col("body"), F.col("_v")).alias("body_class"),
+        J.array_elements(F.col("_v")).alias("_elements"),
         F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_copy"),
     )
     return classified.withColumn(
@@ -122,10 +122,20 @@ def reject_id_conflicts(requests: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def outcomes_and_documents(requests: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The response of every request row and the documents it stores."""
+def outcomes_and_documents(
+    requests: DataFrame, stored_keys: DataFrame, keep: list | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The response of every request row and the documents it stores.
+
+    Given a ``keep`` list, the parsed requests and elements are persisted
+    for the branches that read them and appended to it, for the caller to
+    unpersist; a micro-batch does this, a one-off batch job recomputes.
+    """
     copies = request_copies(requests)
     elements = _elements(copies)
+    if keep is not None:
+        copies, elements = copies.persist(), elements.persist()
+        keep.extend([copies, elements])
     ident = ["request_id", "received_at", "source", "_body_hash", "_copy"]
     missing = elements.where(F.col("Brand").isNull() | (F.col("Brand") == "")).select(
         *ident, "pos", F.lit("missing_brand").alias("reason")

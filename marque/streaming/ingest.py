@@ -73,10 +73,29 @@ class IngestPaths:
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name in ("leads", "outcomes", "brand_counts", "hourly", "status", "checkpoint"):
-            return posixpath.join(self.root, name)
-        raise AttributeError(name)
+    @property
+    def leads(self) -> str:
+        return posixpath.join(self.root, "leads")
+
+    @property
+    def outcomes(self) -> str:
+        return posixpath.join(self.root, "outcomes")
+
+    @property
+    def brand_counts(self) -> str:
+        return posixpath.join(self.root, "brand_counts")
+
+    @property
+    def hourly(self) -> str:
+        return posixpath.join(self.root, "hourly")
+
+    @property
+    def status(self) -> str:
+        return posixpath.join(self.root, "status")
+
+    @property
+    def checkpoint(self) -> str:
+        return posixpath.join(self.root, "checkpoint")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: IngestPaths) -> None:
@@ -86,11 +105,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: Inge
     keys = stored.select("Brand", "id")
     if earlier is not None:
         keys = keys.unionByName(earlier.select("Brand", "id"))
-    batch = batch.persist()
+    kept = [batch.persist()]
     try:
-        outcomes, documents = R.outcomes_and_documents(batch, keys)
+        outcomes, documents = R.outcomes_and_documents(batch, keys, keep=kept)
         outcomes = outcomes.select(*OUTCOME_SCHEMA.fieldNames()).persist()
         documents = documents.persist()
+        kept += [outcomes, documents]
         write_batch(documents, paths.leads, batch_id, partition_by=["Brand"])
         write_batch(outcomes, paths.outcomes, batch_id)
         write_batch(
@@ -112,10 +132,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: Inge
             paths.status,
             batch_id,
         )
-        outcomes.unpersist()
-        documents.unpersist()
     finally:
-        batch.unpersist()
+        for df in kept:
+            df.unpersist()
 
 
 def start_ingestion(requests_stream: DataFrame, stored: DataFrame, paths: IngestPaths, available_now: bool = True):
