@@ -98,6 +98,11 @@ class IngestPaths:
         return posixpath.join(self.root, "checkpoint")
 
 
+def _utc_hour(ts):
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: IngestPaths) -> None:
     """Process one micro-batch of request rows."""
     spark = batch.sparkSession
@@ -119,7 +124,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: Inge
             batch_id,
         )
         write_batch(
-            documents.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "Brand").agg(
+            documents.groupBy(_utc_hour(F.col("received_at")).alias("hour_start"), "Brand").agg(
                 F.count(F.lit(1)).alias("documents")
             ),
             paths.hourly,
