@@ -1,4 +1,4 @@
-"""The catalog jobs restated as DuckDB SQL over the raw tables.
+"""The catalog and lead jobs restated as DuckDB SQL over the raw tables.
 
 Each constant computes the same result as the Spark job of the same name,
 over views named ``catalog_rows``, ``known_brands`` and so on. They are an
@@ -238,3 +238,88 @@ SELECT Brand, Model, Derivative, Introduced FROM (
   SELECT DISTINCT Brand, Model, Derivative, strftime(Introduced, '%Y-%m-%d') AS Introduced,
          strftime(Discontinued, '%Y-%m-%d') AS Discontinued
   FROM cleaned WHERE strftime(Introduced, '%Y-%m-%d') > '2020-01-01')"""
+
+# ---- catalog reports ------------------------------------------------------
+
+MODELS_PER_BRAND = f"""WITH {CLEAN_CTES}
+SELECT Brand, count(*) AS rows, count(DISTINCT Model) AS models,
+       count(DISTINCT CASE WHEN Derivative IS NOT NULL THEN struct_pack(m := Model, d := Derivative) END) AS derivatives
+FROM cleaned GROUP BY Brand"""
+
+INTRODUCTIONS_BY_YEAR = f"""WITH {CLEAN_CTES}
+SELECT Brand, CAST(year(Introduced) AS INTEGER) AS year, count(*) AS rows,
+       count(DISTINCT struct_pack(m := Model, d := Derivative)) AS derivatives
+FROM cleaned WHERE Introduced IS NOT NULL GROUP BY Brand, year(Introduced)"""
+
+DERIVATIVE_LIFESPAN = f"""WITH {CLEAN_CTES}
+SELECT Brand, Model, Derivative, min(Introduced) AS first_introduced, max(Discontinued) AS last_discontinued,
+       CAST(max(Discontinued) - min(Introduced) AS INTEGER) AS lifespan_days
+FROM cleaned GROUP BY Brand, Model, Derivative"""
+
+ACTIVE_DERIVATIVES_ON_DATE = f"""WITH {CLEAN_CTES}
+SELECT DISTINCT Brand, Model, Derivative FROM cleaned
+WHERE Introduced <= DATE '2024-06-30' AND (Discontinued IS NULL OR Discontinued > DATE '2024-06-30')"""
+
+SHARED_DERIVATIVE_NAMES = f"""WITH {CLEAN_CTES}
+SELECT Derivative, count(DISTINCT struct_pack(b := Brand, m := Model)) AS paths, count(DISTINCT Brand) AS brands
+FROM cleaned WHERE Derivative IS NOT NULL GROUP BY Derivative
+HAVING count(DISTINCT struct_pack(b := Brand, m := Model)) >= 2"""
+
+PACKAGE_COUNTS = f"""WITH {CLEAN_CTES}
+SELECT Brand, Package, count(*) AS rows FROM cleaned WHERE Package IS NOT NULL GROUP BY Brand, Package"""
+
+CATALOG_SNAPSHOT_DIFF = f"""WITH {CLEAN_CTES},
+tagged AS (
+  SELECT Brand, Model, Derivative, Introduced, Discontinued, Package, true AS n, false AS o FROM cleaned
+  UNION ALL
+  SELECT Brand, Model, Derivative, Introduced, Discontinued, Package, false, true FROM catalog_snapshot
+),
+per_value AS (
+  SELECT Brand, Model, Derivative, bool_or(n) AS n, bool_or(o) AS o FROM tagged
+  GROUP BY Brand, Model, Derivative, Introduced, Discontinued, Package
+)
+SELECT * FROM (
+  SELECT Brand, Model, Derivative,
+         CASE WHEN NOT bool_or(o) THEN 'added' WHEN NOT bool_or(n) THEN 'removed'
+              WHEN NOT bool_and(n AND o) THEN 'changed' END AS change
+  FROM per_value GROUP BY Brand, Model, Derivative)
+WHERE change IS NOT NULL"""
+
+MERGE_CATALOG_SNAPSHOT = f"""WITH {CLEAN_CTES},
+latest AS (
+  SELECT Brand, Model, Derivative, arg_max(struct_pack(i := Introduced, d := Discontinued, p := Package), row_id) AS r
+  FROM cleaned GROUP BY Brand, Model, Derivative
+)
+SELECT Brand, Model, Derivative, r.i AS Introduced, r.d AS Discontinued, r.p AS Package, 'catalog' AS origin FROM latest
+UNION ALL
+SELECT s.Brand, s.Model, s.Derivative, s.Introduced, s.Discontinued, s.Package, 'snapshot' FROM catalog_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.Brand IS NOT DISTINCT FROM s.Brand
+                  AND l.Model IS NOT DISTINCT FROM s.Model AND l.Derivative IS NOT DISTINCT FROM s.Derivative)"""
+
+# ---- lead collection ------------------------------------------------------
+
+_FLAT_LEADS = """flat AS (
+  SELECT Brand, id, m.Model AS Model, d.Derivative AS Derivative,
+         d.VehicleInfo.Introduced AS Introduced, d.VehicleInfo.Discontinued AS Discontinued
+  FROM (SELECT Brand, id, unnest(Models) AS m FROM leads) t1,
+       LATERAL (SELECT unnest(t1.m.Derivatives) AS d) t2
+)"""
+
+LEAD_COUNT_BY_BRAND = "SELECT Brand, count(*) AS LeadCount FROM leads GROUP BY Brand"
+
+LEAD_BRAND_SHARE = """SELECT Brand, count(*) AS LeadCount, count(*) / sum(count(*)) OVER () AS share
+FROM leads GROUP BY Brand"""
+
+INTRODUCED_AFTER = f"""WITH {_FLAT_LEADS}
+SELECT Brand, Model, Derivative, Introduced FROM flat WHERE Introduced > '2020-01-01'"""
+
+LEADS_BY_BRAND_LIST = """SELECT Brand, id, doc FROM leads
+WHERE Brand IN (SELECT brand FROM known_brands WHERE luxury)"""
+
+LEADS_CATALOG_MATCH = f"""WITH {CLEAN_CTES}, {_FLAT_LEADS},
+counts AS (SELECT Brand, Model, Derivative, count(*) AS lead_rows FROM flat GROUP BY Brand, Model, Derivative),
+known AS (SELECT DISTINCT Brand, Model, Derivative FROM cleaned)
+SELECT c.Brand, c.Model, c.Derivative, c.lead_rows,
+       EXISTS (SELECT 1 FROM known k WHERE k.Brand = c.Brand AND k.Model = c.Model AND k.Derivative = c.Derivative)
+         AS in_catalog
+FROM counts c"""
