@@ -23,7 +23,7 @@ from marque.plans import modeling as M
 from marque.plans import names as NM
 from marque.plans import requests as R
 from marque.plans import snapshot as SN
-from marque.session import new_work_dir
+from marque.session import checkpoint_root, new_work_dir
 from marque.sources import export_csv as X
 from marque.sources.tables import read_table, stream_table
 from marque.streaming import feeds as FD
@@ -168,10 +168,20 @@ def unknown_brands(spark: SparkSession, root: str) -> DataFrame:
 # ---- normalized tables ----------------------------------------------------
 
 
+def _clean_once(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned catalog, written once as a reliable checkpoint.
+
+    Jobs that read the cleaned catalog in several branches (the four tables,
+    the fan-out sizes) read the checkpoint in the shared checkpoint folder
+    instead of recomputing the cleaning per branch; a lost executor then
+    re-reads it rather than re-running the cleaning.
+    """
+    checkpoint_root(spark)
+    return _clean(spark, root).checkpoint()
+
+
 def _tables(spark: SparkSession, root: str, keys: str) -> M.ModelTables:
-    layout = _layout(spark, root)
-    clean = C.clean_catalog(_raw(spark, root), _known(spark, root), layout)
-    return M.normalize(clean, keys=keys, layout=layout)
+    return M.normalize(_clean_once(spark, root), keys=keys, layout=_layout(spark, root))
 
 
 def dim_brands(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +232,11 @@ def _leads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "leads")
 
 
+def _lead_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The lead collection for queries that parse ``doc``."""
+    return read_table(spark, root, "leads", spread=True)
+
+
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
     return L.flatten_leads(_leads(spark, root))
 
@@ -236,7 +251,7 @@ def introduced_after(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
 
 
 def currently_available(spark: SparkSession, root: str) -> DataFrame:
-    return L.currently_available(_leads(spark, root))
+    return L.currently_available(_lead_docs(spark, root))
 
 
 def derivatives_by_model(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
@@ -261,7 +276,7 @@ def leads_top_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_derivative_counts(spark: SparkSession, root: str) -> DataFrame:
-    return L.lead_derivative_counts(_leads(spark, root))
+    return L.lead_derivative_counts(_lead_docs(spark, root))
 
 
 def leads_catalog_match(spark: SparkSession, root: str) -> DataFrame:
@@ -269,11 +284,11 @@ def leads_catalog_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_document_issues(spark: SparkSession, root: str) -> DataFrame:
-    return L.lead_document_issues(_leads(spark, root))
+    return L.lead_document_issues(_lead_docs(spark, root))
 
 
 def duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
-    return L.duplicate_leads(_leads(spark, root))
+    return L.duplicate_leads(_lead_docs(spark, root))
 
 
 def lead_report(
@@ -322,7 +337,7 @@ def _busiest_model(leads: DataFrame) -> str:
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "lead_requests")
+    return read_table(spark, root, "lead_requests", spread=True)
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -333,12 +348,18 @@ def split_documents(spark: SparkSession, root: str) -> DataFrame:
     return R.split_documents(_requests(spark, root))
 
 
+def _checkpointed(spark: SparkSession):
+    """A materializer writing reliable checkpoints to the shared folder."""
+    checkpoint_root(spark)
+    return lambda df: df.checkpoint()
+
+
 def reject_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return R.reject_id_conflicts(_requests(spark, root), _leads(spark, root))
+    return R.reject_id_conflicts(_requests(spark, root), _leads(spark, root), _checkpointed(spark))
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return R.request_outcomes(_requests(spark, root), _leads(spark, root))
+    return R.request_outcomes(_requests(spark, root), _leads(spark, root), _checkpointed(spark))
 
 
 
@@ -384,7 +405,7 @@ def frequent_derivative_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_join_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return AN.name_join_fanout(_clean(spark, root))
+    return AN.name_join_fanout(_clean_once(spark, root))
 
 
 def sample_catalog_by_brand(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +442,7 @@ def merge_catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_raw_csv(spark: SparkSession, root: str) -> DataFrame:
-    return X.scan_raw_csv(read_table(spark, root, "export_lines"))
+    return X.scan_raw_csv(read_table(spark, root, "export_lines", spread=True))
 
 
 def export_schema_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ never by a window over a group of equal rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,28 +116,39 @@ def conflicts(elements: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return judged.withColumn("conflict", conflict).where(F.col("conflict").isNotNull())
 
 
-def reject_id_conflicts(requests: DataFrame, leads: DataFrame) -> DataFrame:
+def reject_id_conflicts(
+    requests: DataFrame,
+    leads: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Conflicting elements with the kind of conflict."""
-    found = conflicts(_elements(request_copies(requests)), leads)
+    elements = _elements(request_copies(requests))
+    if materialize is not None:
+        elements = materialize(elements)
+    found = conflicts(elements, leads)
     return found.select(
         "request_id", "received_at", "pos", "Brand", F.col("_eff_id").alias("id"), "conflict"
     )
 
 
 def outcomes_and_documents(
-    requests: DataFrame, stored_keys: DataFrame, keep: list | None = None
+    requests: DataFrame,
+    stored_keys: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The response of every request row and the documents it stores.
 
-    Given a ``keep`` list, the parsed requests and elements are persisted
-    for the branches that read them and appended to it, for the caller to
-    unpersist; a micro-batch does this, a one-off batch job recomputes.
+    The parsed requests and their elements feed several branches (missing
+    brands, claims, conflicts, kept documents). ``materialize`` (for example
+    a reliable checkpoint, or a persist inside a micro-batch) is applied to
+    both so the bodies are parsed once.
     """
     copies = request_copies(requests)
+    if materialize is not None:
+        copies = materialize(copies)
     elements = _elements(copies)
-    if keep is not None:
-        copies, elements = copies.persist(), elements.persist()
-        keep.extend([copies, elements])
+    if materialize is not None:
+        elements = materialize(elements)
     ident = ["request_id", "received_at", "source", "_body_hash", "_copy"]
     missing = elements.where(F.col("Brand").isNull() | (F.col("Brand") == "")).select(
         *ident, "pos", F.lit("missing_brand").alias("reason")
@@ -188,7 +201,11 @@ def outcomes_and_documents(
     return outcomes, documents
 
 
-def request_outcomes(requests: DataFrame, leads: DataFrame) -> DataFrame:
+def request_outcomes(
+    requests: DataFrame,
+    leads: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Status, reason and stored count for every request row."""
-    outcomes, _ = outcomes_and_documents(requests, leads)
+    outcomes, _ = outcomes_and_documents(requests, leads, materialize)
     return outcomes.select("request_id", "received_at", "source", "status", "reason", "stored")

@@ -79,9 +79,28 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table with its declared schema.
+
+    ``spread`` is for inputs that feed CPU-heavy row work (regular
+    expressions, JSON parsing): see :func:`spread_rows`.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A large table already scans as thousands of splits and is returned
+    unchanged; a small file stored as one row group would otherwise run all
+    of its per-row work in a single task. The round-robin shuffle is only
+    paid in that small case.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(

@@ -111,8 +111,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: Inge
     if earlier is not None:
         keys = keys.unionByName(earlier.select("Brand", "id"))
     kept = [batch.persist()]
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist())
+        return kept[-1]
+
     try:
-        outcomes, documents = R.outcomes_and_documents(batch, keys, keep=kept)
+        outcomes, documents = R.outcomes_and_documents(batch, keys, materialize=keep)
         outcomes = outcomes.select(*OUTCOME_SCHEMA.fieldNames()).persist()
         documents = documents.persist()
         kept += [outcomes, documents]

@@ -24,10 +24,16 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows, replacing an earlier attempt of it."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Write one micro-batch's rows, replacing an earlier attempt of it.
+
+    Rows pass through AQE's rebalance: clustered by the partition columns
+    (so a partition value gets few files, and a hot one is split across
+    tasks), and small outputs are coalesced into few files.
+    """
+    cols = list(partition_by or [])
+    writer = df.hint("rebalance", *cols).write.mode("overwrite")
+    if cols:
+        writer = writer.partitionBy(*cols)
     writer.parquet(batch_path(table_dir, batch_id))
 
 
