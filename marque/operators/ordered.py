@@ -82,7 +82,9 @@ def fill_nulls_in_order(
     value, order = F.col(value_col), F.col(id_col)
     keyed = df.withColumn(_BUCKET, layout.bucket(order)).repartition(_BUCKET)
 
-    summary = keyed.groupBy(_BUCKET).agg(
+    # from the input, not from ``keyed``: the aggregate combines per bucket
+    # before its shuffle, so only one row per task and bucket moves
+    summary = df.groupBy(layout.bucket(order).alias(_BUCKET)).agg(
         F.max_by(value, F.when(value.isNotNull(), order)).alias("_last"),
         F.min_by(value, F.when(value.isNotNull(), order)).alias("_first"),
     )
@@ -131,7 +133,9 @@ def dense_keys(
     of all earlier buckets.
     """
     keyed = df.withColumn(_BUCKET, layout.bucket(F.col(order_cols[0]))).repartition(_BUCKET)
-    counts = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(layout.bucket(F.col(order_cols[0])).alias(_BUCKET)).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     offsets = counts.select(
         _BUCKET,
         F.coalesce(
