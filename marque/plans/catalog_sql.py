@@ -323,3 +323,128 @@ SELECT c.Brand, c.Model, c.Derivative, c.lead_rows,
        EXISTS (SELECT 1 FROM known k WHERE k.Brand = c.Brand AND k.Model = c.Model AND k.Derivative = c.Derivative)
          AS in_catalog
 FROM counts c"""
+
+# ---- more catalog jobs ----------------------------------------------------
+
+IMPUTE_BRAND_MODEL = f"""WITH {REPAIRED_CTES},
+split AS (
+  SELECT row_id, Brand, Model,
+         regexp_replace(CASE WHEN contains(Derivative, '[') AND NOT contains(Derivative, ']')
+                             THEN Derivative || ']' ELSE Derivative END, '{_WS}*\\[.*?\\]', '', 'g') AS Derivative
+  FROM fixed
+),
+donors AS (
+  SELECT Derivative, arg_min(struct_pack(b := Brand, m := Model), row_id) AS donor
+  FROM split WHERE Brand IS NOT NULL AND Model IS NOT NULL AND Derivative IS NOT NULL GROUP BY Derivative
+)
+SELECT s.row_id,
+       CASE WHEN s.Brand IS NULL AND s.Model IS NULL THEN d.donor.b ELSE s.Brand END AS Brand,
+       CASE WHEN s.Brand IS NULL AND s.Model IS NULL THEN d.donor.m ELSE s.Model END AS Model,
+       s.Derivative
+FROM split s LEFT JOIN donors d ON s.Derivative = d.Derivative"""
+
+CATALOG_QUALITY_REPORT = f"""WITH {CLEAN_CTES},
+per_file AS (
+  SELECT export_file, count(*) AS total_rows,
+         count(*) FILTER (WHERE ({ROWS_AFFECTED}) IS NOT NULL OR ({COMPLETION_TIME}) IS NOT NULL) AS footer_rows
+  FROM catalog_rows GROUP BY export_file
+),
+body AS (
+  SELECT f.export_file, f.Brand IS NULL AS missing_brand, f.m OR f.d AS swapped,
+         f.Introduced IS NOT NULL AND ({_date('r.Introduced')}) IS NULL AS bad_introduced,
+         f.Discontinued IS NOT NULL AND ({_date('r.Discontinued')}) IS NULL AS bad_discontinued
+  FROM fixed f JOIN repaired r USING (row_id)
+),
+per_body AS (
+  SELECT export_file, count(*) FILTER (WHERE missing_brand) AS missing_brand,
+         count(*) FILTER (WHERE swapped) AS swapped_rows,
+         count(*) FILTER (WHERE bad_introduced) AS bad_introduced,
+         count(*) FILTER (WHERE bad_discontinued) AS bad_discontinued
+  FROM body GROUP BY export_file
+),
+removed AS (
+  SELECT export_file, count(*) AS duplicate_rows FROM repaired
+  WHERE row_id NOT IN (SELECT row_id FROM deduped) GROUP BY export_file
+)
+SELECT p.export_file, p.total_rows, p.footer_rows, coalesce(b.missing_brand, 0), coalesce(b.swapped_rows, 0),
+       coalesce(b.bad_introduced, 0), coalesce(b.bad_discontinued, 0), coalesce(r.duplicate_rows, 0)
+FROM per_file p LEFT JOIN per_body b USING (export_file) LEFT JOIN removed r USING (export_file)"""
+
+CLEAN_CATALOG_INCREMENTAL = CLEAN_CATALOG
+
+NAME_JOIN_FANOUT = f"""WITH {MODEL_CTES},
+names AS (SELECT DISTINCT Derivative FROM cars),
+name_rows AS (
+  SELECT d.Derivative, count(*) AS n FROM vehicle_info v JOIN derivatives d USING (DerivativeID)
+  GROUP BY d.Derivative
+),
+path_counts AS (SELECT Derivative, count(*) AS n FROM path_rows GROUP BY Derivative)
+SELECT names.Derivative, coalesce(nr.n, 0) AS name_rows, coalesce(pc.n, 0) AS path_rows
+FROM names
+LEFT JOIN name_rows nr ON names.Derivative IS NOT DISTINCT FROM nr.Derivative
+LEFT JOIN path_counts pc ON names.Derivative IS NOT DISTINCT FROM pc.Derivative"""
+
+PREVIEW_TABLES = f"""WITH {MODEL_CTES}
+(SELECT 'brands' AS "table", BrandID AS id, Brand AS name, NULL::BIGINT AS parent_id,
+        NULL::DATE AS introduced, NULL::DATE AS discontinued FROM brands ORDER BY BrandID LIMIT 5)
+UNION ALL (SELECT 'models', ModelID, Model, BrandID, NULL, NULL FROM models ORDER BY ModelID LIMIT 5)
+UNION ALL (SELECT 'derivatives', DerivativeID, Derivative, ModelID, NULL, NULL FROM derivatives
+           ORDER BY DerivativeID LIMIT 5)
+UNION ALL (SELECT 'vehicle_info', NULL, NULL, DerivativeID, Introduced, Discontinued FROM vehicle_info
+           ORDER BY f, DerivativeID LIMIT 5)"""
+
+# ---- more lead jobs -------------------------------------------------------
+
+_BUSIEST_BRAND = "(SELECT Brand FROM leads GROUP BY Brand ORDER BY count(*) DESC, Brand LIMIT 1)"
+
+LEADS_BY_BRAND = f"SELECT Brand, id, doc FROM leads WHERE Brand = {_BUSIEST_BRAND}"
+
+DERIVATIVES_BY_MODEL = f"""WITH {_FLAT_LEADS},
+busiest AS (SELECT Model FROM flat WHERE Model IS NOT NULL GROUP BY Model ORDER BY count(*) DESC, Model LIMIT 1)
+SELECT Brand, Model, Derivative FROM flat WHERE Model = (SELECT Model FROM busiest)"""
+
+FLATTEN_DOCUMENTS = """WITH models AS (
+  SELECT Brand, id, unnest(Models) AS m, generate_subscripts(Models, 1) - 1 AS model_pos FROM leads
+)
+SELECT Brand, id, CAST(model_pos AS INTEGER) AS model_pos, CAST(derivative_pos AS INTEGER) AS derivative_pos,
+       m.Model AS Model, d.Derivative AS Derivative,
+       d.VehicleInfo.Introduced AS Introduced, d.VehicleInfo.Discontinued AS Discontinued
+FROM (SELECT Brand, id, model_pos, m, unnest(m.Derivatives) AS d,
+             generate_subscripts(m.Derivatives, 1) - 1 AS derivative_pos FROM models)"""
+
+CURRENTLY_AVAILABLE = """WITH models AS (
+  SELECT Brand, unnest(json_extract(doc, '$.Models[*]')) AS m FROM leads
+), derivs AS (
+  SELECT Brand, json_extract_string(m, '$.Model') AS Model, unnest(json_extract(m, '$.Derivatives[*]')) AS d
+  FROM models
+)
+SELECT Brand, Model, json_extract_string(d, '$.Derivative') AS Derivative FROM derivs
+WHERE json_type(json_extract(d, '$.VehicleInfo.Discontinued')) = 'NULL'"""
+
+# ---- request feed ---------------------------------------------------------
+
+REQUESTS_PER_WINDOW = """
+SELECT time_bucket(INTERVAL 5 MINUTE, received_at::TIMESTAMP) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, received_at::TIMESTAMP) + INTERVAL 5 MINUTE AS window_end,
+       source, count(*) AS requests, count(DISTINCT request_id) AS distinct_requests
+FROM lead_requests GROUP BY ALL"""
+
+REQUEST_DEDUP_STREAM = """
+SELECT request_id, received_at, source, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, source, body NULLS FIRST) AS k
+  FROM lead_requests)
+WHERE k = 1"""
+
+SOURCE_SESSIONS = """WITH marked AS (
+  SELECT source, received_at,
+         CASE WHEN lag(received_at) OVER w IS NULL
+                OR received_at - lag(received_at) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM lead_requests WINDOW w AS (PARTITION BY source ORDER BY received_at)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY source ORDER BY received_at
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM marked
+)
+SELECT source, min(received_at) AS session_start, max(received_at) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS requests
+FROM numbered GROUP BY source, session"""
