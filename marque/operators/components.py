@@ -33,16 +33,14 @@ def connected_components(
         per_node = links.join(per_item, "item").groupBy("node").agg(F.min("_l").alias("_l"))
         updated = (
             labels.join(per_node, "node", "left")
-            .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"))
+            .select(
+                "node",
+                F.least("label", F.coalesce("_l", "label")).alias("label"),
+                F.coalesce(F.col("_l") < F.col("label"), F.lit(False)).alias("_changed"),
+            )
             .checkpoint()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if not changed:
+        labels = updated.select("node", "label")
+        if updated.where("_changed").isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -114,7 +114,7 @@ def lead_count_by_brand(leads: DataFrame) -> DataFrame:
 def lead_brand_share(leads: DataFrame) -> DataFrame:
     """Each brand's share of all stored documents (one row per brand)."""
     counts = lead_count_by_brand(leads)
-    total = F.sum("LeadCount").over(Window.partitionBy())
+    total = leads.select(F.count(F.lit(1))).scalar()
     return counts.withColumn("share", F.col("LeadCount") / total)
 
 
