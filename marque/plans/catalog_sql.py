@@ -424,8 +424,8 @@ WHERE json_type(json_extract(d, '$.VehicleInfo.Discontinued')) = 'NULL'"""
 # ---- request feed ---------------------------------------------------------
 
 REQUESTS_PER_WINDOW = """
-SELECT time_bucket(INTERVAL 5 MINUTE, received_at::TIMESTAMP) AS window_start,
-       time_bucket(INTERVAL 5 MINUTE, received_at::TIMESTAMP) + INTERVAL 5 MINUTE AS window_end,
+SELECT to_timestamp(floor(epoch(received_at) / 300) * 300) AS window_start,
+       to_timestamp(floor(epoch(received_at) / 300) * 300 + 300) AS window_end,
        source, count(*) AS requests, count(DISTINCT request_id) AS distinct_requests
 FROM lead_requests GROUP BY ALL"""
 
