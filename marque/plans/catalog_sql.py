@@ -448,3 +448,12 @@ SOURCE_SESSIONS = """WITH marked AS (
 SELECT source, min(received_at) AS session_start, max(received_at) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS requests
 FROM numbered GROUP BY source, session"""
+
+LEAD_REPORT = f"""
+SELECT 'by_brand' AS query, Brand, id, NULL::VARCHAR AS Model, NULL::VARCHAR AS Derivative,
+       NULL::VARCHAR AS Introduced, NULL::BIGINT AS LeadCount FROM ({LEADS_BY_BRAND})
+UNION ALL SELECT 'introduced_after', Brand, NULL, Model, Derivative, Introduced, NULL FROM ({INTRODUCED_AFTER})
+UNION ALL SELECT 'available', Brand, NULL, Model, Derivative, NULL, NULL FROM ({CURRENTLY_AVAILABLE})
+UNION ALL SELECT 'by_model', Brand, NULL, Model, Derivative, NULL, NULL FROM ({DERIVATIVES_BY_MODEL})
+UNION ALL SELECT 'count_by_brand', Brand, NULL, NULL, NULL, NULL, LeadCount FROM ({LEAD_COUNT_BY_BRAND})
+UNION ALL SELECT 'luxury', Brand, id, NULL, NULL, NULL, NULL FROM ({LEADS_BY_BRAND_LIST})"""
