@@ -96,3 +96,24 @@ def test_windows_dedup_sessions(spark, landed):
     expected = whole.select("source", F.col("first_at"),
                             F.col("last_at") + F.expr("INTERVAL 30 MINUTES"), "requests")
     assert spark_rows(feeds.merged_sessions(spark, out)) == spark_rows(expected)
+
+
+def test_watermark_drops_late_rows(spark):
+    import datetime
+
+    from marque.sources.tables import SCHEMAS
+
+    t0 = datetime.datetime(2024, 3, 1, 12, 0)
+    root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    first = [("a", t0, "s", "[]"), ("b", t0 + datetime.timedelta(hours=3), "s", "[]")]
+    # the second file brings one row three hours behind the newest event
+    second = [("c", t0 + datetime.timedelta(minutes=1), "s", "[]"),
+              ("d", t0 + datetime.timedelta(hours=3, minutes=1), "s", "[]")]
+    target = os.path.join(root, "lead_requests.parquet")
+    spark.createDataFrame(first, SCHEMAS["lead_requests"]).coalesce(1).write.parquet(target)
+    out = tempfile.mkdtemp(prefix="late-out-", dir="/tmp")
+    feeds.watermarked_windows(stream_table(spark, root, "lead_requests"), out)
+    spark.createDataFrame(second, SCHEMAS["lead_requests"]).coalesce(1).write.mode("append").parquet(target)
+    feeds.watermarked_windows(stream_table(spark, root, "lead_requests"), out)
+    got = {r["window_start"]: r["requests"] for r in feeds.watermarked_counts(spark, out).collect()}
+    assert got == {t0: 1, t0 + datetime.timedelta(hours=3): 2}
