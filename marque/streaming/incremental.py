@@ -1,17 +1,22 @@
 """Incremental catalog cleaning: clean export rows as their files land.
 
-Files arrive in row_id order. Each micro-batch is cleaned like the batch
-job, with two pieces of state carried between batches:
-
-* the last brand of earlier batches, which fills missing brands at the
-  start of the batch (one row per batch in ``carry``);
-* the rows already kept, as a SHA-256 of their six cleaned text columns
-  (``seen``), so a row equal to one kept earlier is dropped.
+Files arrive in row_id order. Two streams do the work:
+
+1. Each micro-batch of export rows is cleaned like the batch job, with the
+   last brand of earlier batches carried in (one row per batch in
+   ``carry``), and reduced to the first of its equal rows. The rows are
+   written with a SHA-256 key of their six cleaned text columns
+   (``repaired``).
+2. A second stream reads those rows one file at a time and drops every key
+   it has seen before, with Spark's streaming deduplication (state in the
+   checkpointed state store), so the work per batch does not grow with the
+   rows already cleaned. Files are read oldest first, so the row kept for a
+   key is the earliest one, as in the batch job.
 
 Rows before the first brand of the whole feed take the next brand within
-their batch, as in the batch job. Outputs are written per batch id in
-overwrite mode, so a replayed batch replaces itself and a restart resumes
-from the checkpoint.
+their batch. Both streams write per batch id in overwrite mode and restart
+from their checkpoints: a replayed batch rewrites the same rows, whose keys
+the second stream has already seen.
 """
 
 from __future__ import annotations
@@ -38,7 +43,6 @@ CLEAN_SCHEMA = StructType(
     ]
 )
 CARRY_SCHEMA = StructType([StructField("last_row_id", LongType()), StructField("last_brand", StringType())])
-SEEN_SCHEMA = StructType([StructField("_key", StringType())])
 
 
 def _row_key() -> F.Column:
@@ -48,11 +52,9 @@ def _row_key() -> F.Column:
 
 
 def clean_batch(batch: DataFrame, batch_id: int, known: C.KnownBrands, out_dir: str) -> None:
-    """Clean one micro-batch of catalog rows and append its kept rows."""
+    """Clean one micro-batch of catalog rows and write its first-of-equal rows."""
     spark = batch.sparkSession
     carry_rows = read_batches(spark, posixpath.join(out_dir, "carry"), CARRY_SCHEMA, before=batch_id)
-    seen = read_batches(spark, posixpath.join(out_dir, "seen"), SEEN_SCHEMA, before=batch_id)
-
     batch = batch.persist()
     try:
         fixed = C.fix_swapped_fields(C.prepare_rows(batch), known)
@@ -68,24 +70,46 @@ def clean_batch(batch: DataFrame, batch_id: int, known: C.KnownBrands, out_dir:
             )
         repaired = C.clean_date_texts(C.split_packages(filled)).select("row_id", *C.CLEAN_COLUMNS)
         repaired = repaired.persist()
-
         kept = C.drop_duplicate_rows(repaired).withColumn("_key", _row_key())
-        if seen is not None:
-            kept = kept.join(seen.select("_key"), "_key", "left_anti")
-        kept = kept.persist()
-        write_batch(C.parse_dates(kept.drop("_key")), posixpath.join(out_dir, "cleaned"), batch_id)
-        write_batch(kept.select("_key"), posixpath.join(out_dir, "seen"), batch_id)
+        write_batch(kept, posixpath.join(out_dir, "repaired"), batch_id)
         last = repaired.where(F.col("Brand").isNotNull()).agg(
             F.max("row_id").alias("last_row_id"),
             F.max_by("Brand", "row_id").alias("last_brand"),
         ).where(F.col("last_row_id").isNotNull())
         write_batch(last, posixpath.join(out_dir, "carry"), batch_id)
-        kept.unpersist()
         repaired.unpersist()
     finally:
         batch.unpersist()
 
 
+REPAIRED_SCHEMA = StructType(
+    [StructField("row_id", LongType())]
+    + [StructField(c, StringType()) for c in C.CLEAN_COLUMNS]
+    + [StructField("_key", StringType())]
+)
+
+
+def keep_first_rows(spark: SparkSession, out_dir: str) -> None:
+    """Second stream: drop rows whose key an earlier file already brought."""
+    repaired = (
+        spark.readStream.schema(REPAIRED_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(posixpath.join(out_dir, "repaired", "batch_id=*"))
+    )
+    first = repaired.dropDuplicates(["_key"])
+    query = (
+        first.writeStream.foreachBatch(
+            lambda b, i: write_batch(
+                C.parse_dates(b.drop("_key")), posixpath.join(out_dir, "cleaned"), i
+            )
+        )
+        .option("checkpointLocation", posixpath.join(out_dir, "checkpoint_first"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_done(query)
+
+
 def clean_incrementally(stream: DataFrame, known: C.KnownBrands, out_dir: str) -> None:
     """Clean everything available now, one micro-batch at a time."""
     query = (
@@ -95,6 +119,7 @@ def clean_incrementally(stream: DataFrame, known: C.KnownBrands, out_dir: str) -
         .start()
     )
     run_until_done(query)
+    keep_first_rows(stream.sparkSession, out_dir)
 
 
 def cleaned_rows(spark: SparkSession, out_dir: str) -> DataFrame:

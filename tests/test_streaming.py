@@ -117,3 +117,17 @@ def test_watermark_drops_late_rows(spark):
     feeds.watermarked_windows(stream_table(spark, root, "lead_requests"), out)
     got = {r["window_start"]: r["requests"] for r in feeds.watermarked_counts(spark, out).collect()}
     assert got == {t0: 1, t0 + datetime.timedelta(hours=3): 2}
+
+
+def test_incremental_restart_and_replay(spark, landed):
+    src, root = landed
+    known = C.KnownBrands.from_table(read_table(spark, src, "known_brands"))
+    out = tempfile.mkdtemp(prefix="incremental-replay-", dir="/tmp")
+    incremental.clean_incrementally(stream_table(spark, root, "catalog_rows", max_files_per_trigger=1), known, out)
+    first = spark_rows(incremental.cleaned_rows(spark, out))
+    # a restart with nothing new, then a replay of the last first-stage batch
+    incremental.clean_incrementally(stream_table(spark, root, "catalog_rows", max_files_per_trigger=1), known, out)
+    last_batch = read_table(spark, root, "catalog_rows").orderBy(F.col("row_id").desc()).limit(50)
+    incremental.clean_batch(last_batch, 2, known, out)
+    incremental.keep_first_rows(spark, out)
+    assert spark_rows(incremental.cleaned_rows(spark, out)) == first
