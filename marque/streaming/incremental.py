@@ -42,6 +42,7 @@ CLEAN_SCHEMA = StructType(
         StructField("Package", StringType()),
     ]
 )
+ROWS_PER_FILE = 1_000_000
 CARRY_SCHEMA = StructType([StructField("last_row_id", LongType()), StructField("last_brand", StringType())])
 
 
@@ -70,8 +71,12 @@ def clean_batch(batch: DataFrame, batch_id: int, known: C.KnownBrands, out_dir:
             )
         repaired = C.clean_date_texts(C.split_packages(filled)).select("row_id", *C.CLEAN_COLUMNS)
         repaired = repaired.persist()
-        kept = C.drop_duplicate_rows(repaired).withColumn("_key", _row_key())
-        write_batch(kept, posixpath.join(out_dir, "repaired"), batch_id)
+        kept = C.drop_duplicate_rows(repaired).withColumn("_key", _row_key()).persist()
+        # the second stream reads one file per trigger, so a file of about a
+        # million rows keeps its per-trigger cost small against the work
+        files = max(1, -(-kept.count() // ROWS_PER_FILE))
+        write_batch(kept, posixpath.join(out_dir, "repaired"), batch_id, files=files)
+        kept.unpersist()
         last = repaired.where(F.col("Brand").isNotNull()).agg(
             F.max("row_id").alias("last_row_id"),
             F.max_by("Brand", "row_id").alias("last_brand"),

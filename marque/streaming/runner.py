@@ -23,15 +23,23 @@ def batch_path(table_dir: str, batch_id: int) -> str:
     return posixpath.join(table_dir, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(
+    df: DataFrame,
+    table_dir: str,
+    batch_id: int,
+    partition_by: list[str] | None = None,
+    files: int | None = None,
+) -> None:
     """Write one micro-batch's rows, replacing an earlier attempt of it.
 
-    Rows pass through AQE's rebalance: clustered by the partition columns
-    (so a partition value gets few files, and a hot one is split across
-    tasks), and small outputs are coalesced into few files.
+    By default rows pass through AQE's rebalance: clustered by the partition
+    columns (so a partition value gets few files, and a hot one is split
+    across tasks), and small outputs are coalesced into few files. ``files``
+    asks for exactly that many files instead.
     """
     cols = list(partition_by or [])
-    writer = df.hint("rebalance", *cols).write.mode("overwrite")
+    shaped = df.repartition(files) if files else df.hint("rebalance", *cols)
+    writer = shaped.write.mode("overwrite")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(batch_path(table_dir, batch_id))
