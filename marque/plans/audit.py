@@ -160,14 +160,19 @@ def catalog_quality_report(
     )
 
 
-@pandas_udf(StringType())
-def casefold(values: pd.Series) -> pd.Series:
+def casefold_udf():
     """Full Unicode case folding (``str.casefold``) with Unicode edge trim.
 
     Spark has lower and upper case but no case folding ('ß' folds to 'ss').
-    Callers apply it to distinct spellings only, never per row.
+    Callers apply it to distinct spellings only, never per row. The UDF is
+    built in a function so that it ships to the workers by value.
     """
-    return values.map(lambda v: None if v is None else v.strip().casefold())
+
+    @pandas_udf(StringType())
+    def casefold(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else v.strip().casefold())
+
+    return casefold
 
 
 def brand_name_variants(raw: DataFrame, known: C.KnownBrands) -> DataFrame:
@@ -177,7 +182,7 @@ def brand_name_variants(raw: DataFrame, known: C.KnownBrands) -> DataFrame:
         fixed.where(F.col("Brand").isNotNull())
         .groupBy("Brand")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("normalized", casefold(F.col("Brand")))
+        .withColumn("normalized", casefold_udf()(F.col("Brand")))
     )
     variants = (
         spellings.groupBy("normalized")
@@ -198,6 +203,7 @@ def unknown_brands(clean: DataFrame, known_table: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     unknown = counts.join(known, "Brand", "left_anti")
+    casefold = casefold_udf()
     folded_known = known.select(casefold(F.col("Brand")).alias("_folded")).distinct()
     flagged = unknown.withColumn("_folded", casefold(F.col("Brand"))).join(
         folded_known.withColumn("known_variant", F.lit(True)), "_folded", "left"

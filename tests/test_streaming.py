@@ -131,3 +131,26 @@ def test_incremental_restart_and_replay(spark, landed):
     incremental.clean_batch(last_batch, 2, known, out)
     incremental.keep_first_rows(spark, out)
     assert spark_rows(incremental.cleaned_rows(spark, out)) == first
+
+
+def test_seen_request_ids_do_not_pass_again(spark):
+    import datetime
+
+    from marque.sources.tables import SCHEMAS
+
+    t0 = datetime.datetime(2024, 3, 1, 12, 0)
+    root = tempfile.mkdtemp(prefix="retry-", dir="/tmp")
+    target = os.path.join(root, "lead_requests.parquet")
+    first = [("a", t0, "s", "[]"), ("b", t0, "s", "[1]")]
+    spark.createDataFrame(first, SCHEMAS["lead_requests"]).write.parquet(target)
+    out = tempfile.mkdtemp(prefix="retry-out-", dir="/tmp")
+    feeds.first_arrivals(stream_table(spark, root, "lead_requests"), out)
+    # a retry of "a" arrives later; "b" gets an earlier row that must win
+    later = [("a", t0 + datetime.timedelta(minutes=5), "s", "[]"),
+             ("b", t0 - datetime.timedelta(minutes=1), "t", "[2]")]
+    spark.createDataFrame(later, SCHEMAS["lead_requests"]).write.mode("append").parquet(target)
+    feeds.first_arrivals(stream_table(spark, root, "lead_requests"), out)
+    emitted = spark.read.parquet(os.path.join(out, "first_arrivals"))
+    assert emitted.where("request_id = 'a'").count() == 1
+    got = {r["request_id"]: (r["received_at"], r["source"]) for r in feeds.deduplicated_feed(spark, out).collect()}
+    assert got == {"a": (t0, "s"), "b": (t0 - datetime.timedelta(minutes=1), "t")}
