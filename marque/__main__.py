@@ -1,7 +1,8 @@
 """Command line: ``python -m marque <job> --tables DIR --out DIR``.
 
 Runs one job on the tables under ``--tables`` (one ``<name>.parquet`` per
-table) and writes its result under ``--out``. ``query`` writes any
+table) and writes a new version of its result under ``--out``
+(``version=<n>``); earlier versions are kept. ``query`` writes any
 registered job's result as Parquet; the other commands are the jobs that
 write their own tables.
 """
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         if not args.name or not hasattr(jobs, args.name) or args.name.startswith("_"):
             parser.error("--name must name a job in marque.jobs")
-        getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        result = getattr(jobs, args.name)(spark, args.tables)
+        result.write.mode("errorifexists").parquet(runs.versioned(args.out, runs.new_version()))
 
 
 if __name__ == "__main__":

@@ -106,5 +106,5 @@ def introduced_after_flat(clean: DataFrame, cutoff: str) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write documents as JSON lines, null fields kept as JSON null."""
-    docs.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write documents as JSON lines, null fields kept as JSON null, to a new path."""
+    docs.write.mode("errorifexists").option("ignoreNullFields", False).json(path)

@@ -172,18 +172,26 @@ def preview(tables: ModelTables, n: int = 5) -> DataFrame:
     return out.drop("_order")
 
 
-def write_tables(tables: ModelTables, out_dir: str, fmt: str = "parquet") -> None:
-    """Write the four tables under ``out_dir``, replacing earlier output."""
-    shapes = {
+def table_shapes(tables: ModelTables) -> dict[str, DataFrame]:
+    """The four tables with their published columns."""
+    return {
         "brands": tables.brands.select("BrandID", "Brand"),
         "models": tables.models.select("ModelID", "Model", "BrandID"),
         "derivatives": tables.derivatives.select("DerivativeID", "Derivative", "ModelID"),
         "vehicle_info": tables.vehicle_info.select("DerivativeID", "Introduced", "Discontinued"),
     }
-    for name, df in shapes.items():
-        writer = df.write.mode("overwrite")
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if fmt == "csv":
-            writer.option("header", True).option("escape", '"').csv(path)
-        else:
-            writer.parquet(path)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one table to a path not written before (Parquet or CSV)."""
+    writer = df.write.mode("errorifexists")
+    if fmt == "csv":
+        writer.option("header", True).option("escape", '"').csv(path)
+    else:
+        writer.parquet(path)
+
+
+def write_tables(tables: ModelTables, out_dir: str, fmt: str = "parquet") -> None:
+    """Write the four tables under ``out_dir``, a path not written before."""
+    for name, df in table_shapes(tables).items():
+        write_table(df, f"{out_dir.rstrip('/')}/{name}", fmt)

@@ -1,15 +1,19 @@
 """Jobs that write their results: what a scheduled run of the catalog and
 lead jobs does.
 
-Each run reads the tables under ``root``, writes under ``out`` (replacing
-an earlier run's output of the same job), logs what the job reports, and
-lets any failure propagate so the run fails.
+Each run reads the tables under ``root`` and writes a new version of its
+tables under ``out`` (``<table>/version=<n>``, n growing with time). The
+newest version replaces the earlier ones for readers (:func:`read_latest`),
+and nothing is deleted, so an earlier output stays available until its
+owner removes it. Each run logs what the job reports and lets any failure
+propagate so the run fails.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,22 @@ log = logging.getLogger("marque")
 LOGGED_COMPLETION_TIMES = 20
 
 
+def new_version() -> int:
+    """A version number that grows with time (milliseconds since the epoch)."""
+    return int(time.time() * 1000)
+
+
+def versioned(table_dir: str, version: int) -> str:
+    return posixpath.join(table_dir, f"version={version}")
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of a Parquet table written by these runs."""
+    versions = spark.read.option("basePath", table_dir).parquet(table_dir)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 @dataclass(frozen=True)
 class CleaningReport:
     """The figures the cleaning job reports."""
@@ -51,10 +71,11 @@ class CleaningReport:
 def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> CleaningReport:
     """Clean the catalog, write it in row_id order, and report its figures.
 
-    Writes ``out/cleaned`` (Parquet, or CSV with ``fmt="csv"``) and
-    ``out/completion_times``. The repaired rows are checkpointed once and
-    feed both the figures and the cleaned table.
+    Writes a new version of ``out/cleaned`` (Parquet, or CSV with
+    ``fmt="csv"``) and of ``out/completion_times``. The repaired rows are
+    checkpointed once and feed both the figures and the cleaned table.
     """
+    version = new_version()
     checkpoint_root(spark)
     raw = read_table(spark, root, "catalog_rows")
     known = C.KnownBrands.from_table(read_table(spark, root, "known_brands"))
@@ -65,7 +86,7 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
     )
     total = A.footer_rows_total(raw).first()["total"]
     times = A.footer_completion_times(raw)
-    times.write.mode("overwrite").parquet(posixpath.join(out, "completion_times"))
+    times.write.mode("errorifexists").parquet(versioned(posixpath.join(out, "completion_times"), version))
     first_times = [
         r["completion_time"]
         for r in times.orderBy("first_row_id").limit(LOGGED_COMPLETION_TIMES).collect()
@@ -76,11 +97,11 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
     missing = {r["column_name"]: r["missing"] for r in C.missing_value_check(deduped).collect()}
 
     cleaned = C.parse_dates(deduped).orderBy("row_id")
-    target = posixpath.join(out, "cleaned")
+    target = versioned(posixpath.join(out, "cleaned"), version)
     if fmt == "csv":
         catalog_csv.write_cleaned_csv(cleaned, target)
     else:
-        cleaned.write.mode("overwrite").parquet(target)
+        cleaned.write.mode("errorifexists").parquet(target)
 
     report = CleaningReport(total, n_times, first_times, duplicates, missing)
     log.info("footer rows total: %s", report.footer_rows_total)
@@ -93,28 +114,35 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
 
 
 def run_normalize(spark: SparkSession, root: str, out: str, keys: str = "name", fmt: str = "parquet") -> None:
-    """Write brands, models, derivatives and vehicle_info under ``out``."""
+    """Write a new version of brands, models, derivatives and vehicle_info
+    under ``out/<table>/version=<n>``."""
     checkpoint_root(spark)
     raw = read_table(spark, root, "catalog_rows")
     layout = plan_layout(raw, "row_id")
     known = C.KnownBrands.from_table(read_table(spark, root, "known_brands"))
     clean = C.clean_catalog(raw, known, layout).checkpoint()
-    M.write_tables(M.normalize(clean, keys=keys, layout=layout), out, fmt)
+    tables = M.normalize(clean, keys=keys, layout=layout)
+    version = new_version()
+    shapes = M.table_shapes(tables)
+    for name, df in shapes.items():
+        M.write_table(df, versioned(posixpath.join(out, name), version), fmt)
 
 
 def run_publish_documents(spark: SparkSession, root: str, out: str) -> None:
-    """Write one JSON document per brand per line, nulls kept as JSON null."""
-    D.write_documents(jobs.publish_brand_documents(spark, root), out)
+    """Write a new version of the brand documents, one JSON document per
+    line, nulls kept as JSON null."""
+    D.write_documents(jobs.publish_brand_documents(spark, root), versioned(out, new_version()))
 
 
 def run_date_quarantine(spark: SparkSession, root: str, out: str) -> None:
-    """Write raw date values that clean to a null date as a side table."""
-    jobs.date_parse_quarantine(spark, root).write.mode("overwrite").parquet(out)
+    """Write a new version of the side table of raw date values that clean
+    to a null date."""
+    jobs.date_parse_quarantine(spark, root).write.mode("errorifexists").parquet(versioned(out, new_version()))
 
 
 def run_scan_exports(spark: SparkSession, root: str, out: str) -> None:
-    """Parse raw export lines and write them as the raw catalog table."""
-    X.write_raw_catalog(jobs.scan_raw_csv(spark, root), out)
+    """Parse raw export lines and write a new version of the raw catalog table."""
+    X.write_raw_catalog(jobs.scan_raw_csv(spark, root), versioned(out, new_version()))
 
 
 # ---- snapshot versions ----------------------------------------------------

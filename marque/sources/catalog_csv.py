@@ -24,8 +24,8 @@ CLEANED_COLUMNS = ["row_id", "Brand", "Model", "Derivative", "Introduced", "Disc
 
 
 def write_cleaned_csv(clean: DataFrame, path: str) -> None:
-    """Write the cleaned catalog as CSV in row_id order, replacing earlier output."""
-    clean.orderBy("row_id").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write the cleaned catalog as CSV in row_id order to a new path."""
+    clean.orderBy("row_id").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:

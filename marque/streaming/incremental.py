@@ -14,9 +14,8 @@ Files arrive in row_id order. Two streams do the work:
    key is the earliest one, as in the batch job.
 
 Rows before the first brand of the whole feed take the next brand within
-their batch. Both streams write per batch id in overwrite mode and restart
-from their checkpoints: a replayed batch rewrites the same rows, whose keys
-the second stream has already seen.
+their batch. Both streams write each batch id once and restart from their
+checkpoints: a replayed batch that was already written adds nothing.
 """
 
 from __future__ import annotations

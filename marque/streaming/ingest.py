@@ -10,8 +10,8 @@ the documents earlier batches stored, and writes:
   per-batch partial counts, so the running totals are a cheap sum over the
   partials and never a rescan of the documents.
 
-Every output is written per batch id in overwrite mode (see
-:mod:`marque.streaming.runner`), so a replayed batch replaces itself.
+Every output is written once per batch id (see
+:mod:`marque.streaming.runner`), so a replayed batch adds nothing.
 """
 
 from __future__ import annotations

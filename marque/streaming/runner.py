@@ -1,10 +1,12 @@
 """Shared pieces of the streaming jobs.
 
-Each micro-batch writes its results to a folder named after its batch id,
-in overwrite mode. A micro-batch replayed after a failure therefore
-replaces its own earlier output instead of adding to it, and a restart from
-the checkpoint neither loses nor repeats a batch. Readers see the union of
-all batch folders.
+Each micro-batch writes its results to a folder named after its batch id.
+A folder whose write was committed (it holds the committer's ``_SUCCESS``
+marker) is left alone when its batch is replayed after a failure, so a
+replay adds nothing; an attempt that failed before committing left only
+the committer's temporary files, which readers skip, and the replay writes
+the batch. Nothing is ever deleted. Readers see the union of all batch
+folders.
 """
 
 from __future__ import annotations
@@ -23,6 +25,15 @@ def batch_path(table_dir: str, batch_id: int) -> str:
     return posixpath.join(table_dir, f"batch_id={batch_id}")
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into ``folder`` was committed."""
+    try:
+        spark.read.text(posixpath.join(folder, "_SUCCESS")).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_batch(
     df: DataFrame,
     table_dir: str,
@@ -30,19 +41,22 @@ def write_batch(
     partition_by: list[str] | None = None,
     files: int | None = None,
 ) -> None:
-    """Write one micro-batch's rows, replacing an earlier attempt of it.
+    """Write one micro-batch's rows once; a replay of a committed batch is a no-op.
 
     By default rows pass through AQE's rebalance: clustered by the partition
     columns (so a partition value gets few files, and a hot one is split
     across tasks), and small outputs are coalesced into few files. ``files``
     asks for exactly that many files instead.
     """
+    target = batch_path(table_dir, batch_id)
+    if committed(df.sparkSession, target):
+        return
     cols = list(partition_by or [])
     shaped = df.repartition(files) if files else df.hint("rebalance", *cols)
-    writer = shaped.write.mode("overwrite")
+    writer = shaped.write.mode("append")
     if cols:
         writer = writer.partitionBy(*cols)
-    writer.parquet(batch_path(table_dir, batch_id))
+    writer.parquet(target)
 
 
 def read_batches(

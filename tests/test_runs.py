@@ -19,22 +19,24 @@ def test_clean_run_writes_and_reports(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = scratch("clean-")
     report = runs.run_clean_catalog(spark, root, out)
-    written = spark.read.parquet(os.path.join(out, "cleaned"))
+    written = runs.read_latest(spark, os.path.join(out, "cleaned"))
     assert spark_rows(written) == spark_rows(jobs.clean_catalog(spark, root))
-    ids = [r["row_id"] for r in spark.read.parquet(os.path.join(out, "cleaned")).collect()]
+    ids = [r["row_id"] for r in written.collect()]
     assert ids == sorted(ids)
     assert report.footer_rows_total == jobs.footer_rows_total(spark, root).first()[0]
     assert report.duplicate_rows == jobs.duplicate_row_count(spark, root).first()[0]
     before = written.count()
     runs.run_clean_catalog(spark, root, out)
-    assert spark.read.parquet(os.path.join(out, "cleaned")).count() == before
+    # a second run adds a newer version that replaces the first for readers
+    assert runs.read_latest(spark, os.path.join(out, "cleaned")).count() == before
+    assert len(os.listdir(os.path.join(out, "cleaned"))) == 2
 
 
 def test_normalize_run(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = scratch("tables-")
     runs.run_normalize(spark, root, out, keys="path")
-    brands = spark.read.parquet(os.path.join(out, "brands"))
+    brands = runs.read_latest(spark, os.path.join(out, "brands"))
     assert brands.columns == ["BrandID", "Brand"]
     assert spark_rows(brands) == spark_rows(jobs.dim_brands(spark, root))
 
@@ -43,8 +45,8 @@ def test_documents_keep_nulls(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch("docs-"), "documents")
     runs.run_publish_documents(spark, root, out)
-    lines = [line for f in os.listdir(out) if f.endswith(".json")
-             for line in open(os.path.join(out, f), encoding="utf-8")]
+    lines = [line for folder, _, names in os.walk(out) for f in names if f.endswith(".json")
+             for line in open(os.path.join(folder, f), encoding="utf-8")]
     docs = [json.loads(line) for line in lines]
     assert len(docs) == jobs.publish_brand_documents(spark, root).count()
     infos = [d["VehicleInfo"] for doc in docs for m in doc["Models"] for d in m["Derivatives"]]
