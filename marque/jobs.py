@@ -189,6 +189,13 @@ def unknown_brands(spark: SparkSession, root: str) -> DataFrame:
     return A.unknown_brands(_clean(spark, root), read_table(spark, root, "known_brands"))
 
 
+def known_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per known brand, its cleaned catalog rows and stored lead documents."""
+    return A.known_brand_coverage(
+        _clean(spark, root), _leads(spark, root), read_table(spark, root, "known_brands")
+    )
+
+
 # ---- normalized tables ----------------------------------------------------
 
 

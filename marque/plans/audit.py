@@ -211,3 +211,25 @@ def unknown_brands(clean: DataFrame, known_table: DataFrame) -> DataFrame:
     return flagged.select(
         "Brand", "rows", F.coalesce(F.col("known_variant"), F.lit(False)).alias("known_variant")
     )
+
+
+def known_brand_coverage(clean: DataFrame, leads: DataFrame, known_table: DataFrame) -> DataFrame:
+    """Per known brand: cleaned catalog rows and stored lead documents with
+    exactly that spelling, to find list entries that no data uses.
+
+    Both sides are reduced to one row per brand before the joins, so the
+    joins are between small per-brand tables.
+    """
+    known = known_table.groupBy("brand").agg(F.max("luxury").alias("luxury"))
+    catalog = clean.groupBy(F.col("Brand").alias("brand")).agg(F.count(F.lit(1)).alias("catalog_rows"))
+    stored = leads.groupBy(F.col("Brand").alias("brand")).agg(F.count(F.lit(1)).alias("lead_documents"))
+    return (
+        known.join(catalog, "brand", "left")
+        .join(stored, "brand", "left")
+        .select(
+            "brand",
+            "luxury",
+            F.coalesce("catalog_rows", F.lit(0)).alias("catalog_rows"),
+            F.coalesce("lead_documents", F.lit(0)).alias("lead_documents"),
+        )
+    )

@@ -457,3 +457,10 @@ UNION ALL SELECT 'available', Brand, NULL, Model, Derivative, NULL, NULL FROM ({
 UNION ALL SELECT 'by_model', Brand, NULL, Model, Derivative, NULL, NULL FROM ({DERIVATIVES_BY_MODEL})
 UNION ALL SELECT 'count_by_brand', Brand, NULL, NULL, NULL, NULL, LeadCount FROM ({LEAD_COUNT_BY_BRAND})
 UNION ALL SELECT 'luxury', Brand, id, NULL, NULL, NULL, NULL FROM ({LEADS_BY_BRAND_LIST})"""
+
+KNOWN_BRAND_COVERAGE = f"""WITH {CLEAN_CTES},
+known AS (SELECT brand, bool_or(luxury) AS luxury FROM known_brands GROUP BY brand)
+SELECT k.brand, k.luxury,
+       (SELECT count(*) FROM cleaned c WHERE c.Brand = k.brand) AS catalog_rows,
+       (SELECT count(*) FROM leads l WHERE l.Brand = k.brand) AS lead_documents
+FROM known k"""
