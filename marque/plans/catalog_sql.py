@@ -412,14 +412,14 @@ SELECT Brand, id, CAST(model_pos AS INTEGER) AS model_pos, CAST(derivative_pos A
 FROM (SELECT Brand, id, model_pos, m, unnest(m.Derivatives) AS d,
              generate_subscripts(m.Derivatives, 1) - 1 AS derivative_pos FROM models)"""
 
-CURRENTLY_AVAILABLE = """WITH models AS (
-  SELECT Brand, unnest(json_extract(doc, '$.Models[*]')) AS m FROM leads
-), derivs AS (
-  SELECT Brand, json_extract_string(m, '$.Model') AS Model, unnest(json_extract(m, '$.Derivatives[*]')) AS d
-  FROM models
+CURRENTLY_AVAILABLE = f"""WITH typed AS ({FLATTEN_DOCUMENTS}),
+entries AS (
+  SELECT t.Brand, t.Model, t.Derivative,
+         json_extract(l.doc, '$.Models[' || t.model_pos || '].Derivatives[' || t.derivative_pos
+                              || '].VehicleInfo.Discontinued') AS disc
+  FROM typed t JOIN leads l ON l.Brand = t.Brand AND l.id = t.id
 )
-SELECT Brand, Model, json_extract_string(d, '$.Derivative') AS Derivative FROM derivs
-WHERE json_type(json_extract(d, '$.VehicleInfo.Discontinued')) = 'NULL'"""
+SELECT Brand, Model, Derivative FROM entries WHERE json_type(disc) = 'NULL'"""
 
 # ---- request feed ---------------------------------------------------------
 

@@ -34,34 +34,37 @@ def _is_object(v):
 
 
 def flatten_lead_docs(leads: DataFrame) -> DataFrame:
-    """One row per derivative entry, read from ``doc``.
+    """The typed derivative entries (as :func:`flatten_leads`), each with its
+    own entry read from ``doc`` at the same positions.
 
-    Adds ``_vi`` (the VehicleInfo variant, SQL null when absent) and
-    ``_disc`` (the Discontinued variant, SQL null when absent, a variant null
-    for an explicit JSON null).
+    Adds ``_disc``: the entry's Discontinued property as VARIANT from
+    ``doc`` (SQL null when absent, a variant null for an explicit JSON
+    null). The typed and the JSON entries are paired by position in one
+    pass, without a join.
     """
-    parsed = leads.select("Brand", "id", F.try_parse_json("doc").alias("_doc"))
-    models = parsed.select(
-        "Brand", "id", F.posexplode(_entries(F.col("_doc"), "$.Models")).alias("model_pos", "_m")
+    parsed = leads.select(
+        "Brand", "id", "Models", _entries(F.try_parse_json("doc"), "$.Models").alias("_dm")
     )
+    models = parsed.select(
+        "Brand", "id", "_dm", F.posexplode("Models").alias("model_pos", "_m")
+    ).withColumn("_dmodel", F.get(F.col("_dm"), F.col("model_pos")))
     derivs = models.select(
         "Brand",
         "id",
-        "model_pos",
-        F.try_variant_get("_m", "$.Model", "string").alias("Model"),
-        F.posexplode(_entries(F.col("_m"), "$.Derivatives")).alias("derivative_pos", "_d"),
+        F.col("model_pos").cast("int").alias("model_pos"),
+        F.col("_m.Model").alias("Model"),
+        _entries(F.col("_dmodel"), "$.Derivatives").alias("_dd"),
+        F.posexplode("_m.Derivatives").alias("derivative_pos", "_d"),
     )
-    vi = F.try_variant_get("_d", "$.VehicleInfo", "variant")
+    doc_entry = F.get(F.col("_dd"), F.col("derivative_pos"))
     return derivs.select(
         "Brand",
         "id",
         "model_pos",
-        "derivative_pos",
+        F.col("derivative_pos").cast("int").alias("derivative_pos"),
         "Model",
-        F.try_variant_get("_d", "$.Derivative", "string").alias("Derivative"),
-        vi.alias("_vi"),
-        F.try_variant_get(vi, "$.Discontinued", "variant").alias("_disc"),
-        F.try_variant_get(vi, "$.Introduced", "variant").alias("_intro"),
+        F.col("_d.Derivative").alias("Derivative"),
+        F.try_variant_get(doc_entry, "$.VehicleInfo.Discontinued", "variant").alias("_disc"),
     )
 
 

@@ -175,17 +175,6 @@ def test_lead_reports(spark, root):
             expected.add((brand, model, n, rank))
     assert {tuple(r) for r in jobs.leads_top_models(spark, root).collect()} == expected
 
-    deriv = defaultdict(lambda: [set(), 0, 0])
-    for brand, lid, doc, _ in docs:
-        for _, _, m, d in _doc_flat(doc):
-            g = deriv[(brand, m.get("Model"))]
-            g[0].add(lid)
-            g[1] += 1
-            vi = d.get("VehicleInfo")
-            g[2] += int(isinstance(vi, dict) and "Discontinued" in vi and vi["Discontinued"] is None)
-    expected = {(b, m, len(ids), n, a) for (b, m), (ids, n, a) in deriv.items()}
-    assert {tuple(r) for r in jobs.lead_derivative_counts(spark, root).collect()} == expected
-
     canon = Counter()
     keys = {}
     for brand, lid, doc, r in docs:
@@ -240,3 +229,26 @@ def test_document_issues(spark, root):
                     expected[(r["Brand"], r["id"], "discontinued_absent")] += 1
     got = {(r["Brand"], r["id"], r["issue"]): r["occurrences"] for r in jobs.lead_document_issues(spark, root).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lead_derivative_counts(spark, data_dir, folder):
+    """Entries come from the typed Models; the explicit-null flag from doc."""
+    root = os.path.join(data_dir, folder)
+    deriv = defaultdict(lambda: [set(), 0, 0])
+    for r in read_table(spark, root, "leads").collect():
+        doc = json.loads(r["doc"])
+        doc_models = doc.get("Models") if isinstance(doc, dict) and isinstance(doc.get("Models"), list) else []
+        for mi, m in enumerate(r["Models"] or []):
+            dm = doc_models[mi] if mi < len(doc_models) else None
+            doc_derivs = dm.get("Derivatives") if isinstance(dm, dict) else None
+            doc_derivs = doc_derivs if isinstance(doc_derivs, list) else []
+            for di, _ in enumerate(m["Derivatives"] or []):
+                dd = doc_derivs[di] if di < len(doc_derivs) else None
+                vi = dd.get("VehicleInfo") if isinstance(dd, dict) else None
+                g = deriv[(r["Brand"], m["Model"])]
+                g[0].add(r["id"])
+                g[1] += 1
+                g[2] += int(isinstance(vi, dict) and "Discontinued" in vi and vi["Discontinued"] is None)
+    expected = {(b, m, len(ids), n, a) for (b, m), (ids, n, a) in deriv.items()}
+    assert {tuple(r) for r in jobs.lead_derivative_counts(spark, root).collect()} == expected
