@@ -48,8 +48,8 @@ def _layout(spark: SparkSession, root: str) -> IdLayout:
     return plan_layout(_raw(spark, root), "row_id")
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_catalog(_raw(spark, root), _known(spark, root), _layout(spark, root))
+def _clean(spark: SparkSession, root: str, layout: IdLayout | None = None) -> DataFrame:
+    return C.clean_catalog(_raw(spark, root), _known(spark, root), layout or _layout(spark, root))
 
 
 # ---- cleaning steps -------------------------------------------------------
@@ -199,7 +199,7 @@ def known_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
 # ---- normalized tables ----------------------------------------------------
 
 
-def _clean_once(spark: SparkSession, root: str) -> DataFrame:
+def _clean_once(spark: SparkSession, root: str, layout: IdLayout | None = None) -> DataFrame:
     """The cleaned catalog, written once as a reliable checkpoint.
 
     Jobs that read the cleaned catalog in several branches (the four tables,
@@ -208,11 +208,12 @@ def _clean_once(spark: SparkSession, root: str) -> DataFrame:
     re-reads it rather than re-running the cleaning.
     """
     checkpoint_root(spark)
-    return _clean(spark, root).checkpoint()
+    return _clean(spark, root, layout).checkpoint()
 
 
 def _tables(spark: SparkSession, root: str, keys: str) -> M.ModelTables:
-    return M.normalize(_clean_once(spark, root), keys=keys, layout=_layout(spark, root))
+    layout = _layout(spark, root)
+    return M.normalize(_clean_once(spark, root, layout), keys=keys, layout=layout)
 
 
 def dim_brands(spark: SparkSession, root: str) -> DataFrame:
