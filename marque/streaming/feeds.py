@@ -1,6 +1,10 @@
 """Streaming views of the request feed: windowed counts, deduplication,
 sessions per sending system, and watermarked counts.
 
+Sessions are merged as time intervals per source in time buckets
+(:mod:`marque.operators.intervals`), so a source sending a large share of
+the requests is not handled by one task.
+
 Late rows are part of this feed (some arrive up to two days behind their
 neighbours). Jobs that must count late rows in their own window write
 per-batch partial aggregates that are combined on read; the watermarked job
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
+from marque.operators.intervals import merge_intervals
 from marque.streaming.runner import read_batches, run_until_done, write_batch
 
 WINDOW = "5 minutes"
@@ -190,16 +195,21 @@ def deduplicated_feed(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- sessions per source -----------------------------------------------
 
 
+def _gap():
+    return F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+
+
 def session_partials(batch: DataFrame) -> DataFrame:
-    """Sessions of one batch: per source, runs of rows less than the gap apart."""
-    sessions = batch.groupBy(
-        "source", F.session_window("received_at", f"{SESSION_GAP_MINUTES} minutes").alias("_s")
-    ).agg(
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("last_at"),
-        F.count(F.lit(1)).alias("requests"),
+    """Sessions of one batch: per source, runs of rows less than the gap
+    apart. Each row is the interval [received_at, received_at + gap)."""
+    events = batch.select(
+        "source",
+        F.col("received_at").alias("first_at"),
+        (F.col("received_at") + _gap()).alias("_end"),
+        F.lit(1).cast("bigint").alias("requests"),
     )
-    return sessions.select("source", "first_at", "last_at", "requests")
+    merged = merge_intervals(events, "source", "first_at", "_end", "requests")
+    return merged.select("source", "first_at", (F.col("_end") - _gap()).alias("last_at"), "requests")
 
 
 def source_sessions(stream: DataFrame, out_dir: str) -> None:
@@ -217,25 +227,17 @@ def merged_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
     A partial session spans [first_at, last_at + gap); two merge when their
     spans overlap, which is exactly the gap rule for the rows inside them.
-    Spark's session window with a per-row gap does the merging.
     """
     parts = read_batches(spark, posixpath.join(out_dir, "session_partials"), SESSION_PARTIAL_SCHEMA)
     if parts is None:
         parts = spark.createDataFrame([], SESSION_PARTIAL_SCHEMA)
-    gap_seconds = (
-        F.unix_micros(F.col("last_at")) - F.unix_micros(F.col("first_at"))
-    ) / 1_000_000 + SESSION_GAP_MINUTES * 60
-    gap = F.concat(gap_seconds.cast("long").cast("string"), F.lit(" seconds"))
-    merged = parts.groupBy("source", F.session_window("first_at", gap).alias("_s")).agg(
-        F.min("first_at").alias("session_start"),
-        F.max("last_at").alias("_last"),
-        F.sum("requests").cast("bigint").alias("requests"),
-    )
+    spans = parts.select("source", "first_at", (F.col("last_at") + _gap()).alias("_end"), "requests")
+    merged = merge_intervals(spans, "source", "first_at", "_end", "requests")
     return merged.select(
         "source",
-        "session_start",
-        (F.col("_last") + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")).alias("session_end"),
-        "requests",
+        F.col("first_at").alias("session_start"),
+        F.col("_end").alias("session_end"),
+        F.col("requests").cast("bigint").alias("requests"),
     )
 
 
