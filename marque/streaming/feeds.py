@@ -142,11 +142,17 @@ def _best_row_keeper():
             best = order_key(pd.Timestamp(r), src, body if has_body else None)
         winner = None
         for frame in frames:
-            for r, src, body in zip(frame["received_at"], frame["source"], frame["body"]):
-                body = None if body is None or (isinstance(body, float) and pd.isna(body)) else body
-                candidate = order_key(pd.Timestamp(r), src, body)
-                if best is None or candidate < best:
-                    best, winner = candidate, (r, src, body)
+            if frame.empty:
+                continue
+            # the frame's own best row, found by a vectorized sort
+            ranked = frame.assign(_has_body=frame["body"].notna()).sort_values(
+                ["received_at", "source", "_has_body", "body"], kind="mergesort", na_position="first"
+            )
+            top = ranked.iloc[0]
+            body = top["body"] if top["_has_body"] else None
+            candidate = order_key(pd.Timestamp(top["received_at"]), top["source"], body)
+            if best is None or candidate < best:
+                best, winner = candidate, (top["received_at"], top["source"], body)
         if winner is not None:
             r, src, body = winner
             state.update((pd.Timestamp(r).to_pydatetime(), src, body is not None, body))
