@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: lead ingestion, request-feed views and
+incremental cleaning."""
