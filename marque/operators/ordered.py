@@ -57,7 +57,10 @@ def plan_layout(
     if not n:
         return IdLayout(0, 0, 0)
     if target_rows is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        try:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+        except Exception:
+            cores = int(df.sparkSession.conf.get("spark.default.parallelism", "8"))
         target_rows = min(max_rows, max(1 << 12, n // (4 * cores)))
     span = hi - lo + 1
     ids_per_bucket = target_rows * span / n

@@ -42,12 +42,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster it must be set, since a machine-local folder would not survive
     the loss of an executor.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        return root
+    root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="marque-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 

@@ -97,8 +97,13 @@ def spread_rows(df: DataFrame) -> DataFrame:
     of its per-row work in a single task. The round-robin shuffle is only
     paid in that small case.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) keep the scan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
