@@ -10,6 +10,7 @@ write their own tables.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 
 from marque import jobs, runs
@@ -29,6 +30,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--keys", default="name", choices=["name", "path"])
     parser.add_argument("--name", help="job name for 'query'")
+    parser.add_argument("--brand", help="brand argument of the lead jobs that take one")
+    parser.add_argument("--model", help="model argument of the lead jobs that take one")
+    parser.add_argument("--cutoff", help="cutoff date text of the jobs that take one")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
@@ -54,7 +58,13 @@ def main(argv: list[str] | None = None) -> None:
     else:
         if not args.name or not hasattr(jobs, args.name) or args.name.startswith("_"):
             parser.error("--name must name a job in marque.jobs")
-        result = getattr(jobs, args.name)(spark, args.tables)
+        job = getattr(jobs, args.name)
+        accepted = inspect.signature(job).parameters
+        given = {k: getattr(args, k) for k in ("brand", "model", "cutoff") if getattr(args, k) is not None}
+        unknown = sorted(set(given) - set(accepted))
+        if unknown:
+            parser.error(f"{args.name} takes no {', '.join(unknown)}")
+        result = job(spark, args.tables, **given)
         result.write.mode("errorifexists").parquet(runs.versioned(args.out, runs.new_version()))
 
 
