@@ -1,11 +1,10 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
-
-Nodes are linked through shared "items" (an item is a hub joining every
-node that has it). Each round gives every item the smallest label among its
-nodes, then every node the smallest label among its items, until no label
-changes. Both steps are aggregates with a ``min`` that combines before the
-shuffle, so an item shared by a huge number of nodes stays cheap. The
-labels are checkpointed each round to keep the plan short.
+"""Connected components by alternating large-star and small-star steps.
+
+Each round rewires every link towards the smallest neighbour it can see, so
+that a chain of n nodes becomes a star in about log(n) rounds. All steps are
+equi-joins and ``min`` aggregates that combine before the shuffle; a node
+with very many links is a skewed join key, which adaptive execution splits.
+Links are checkpointed each round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -16,31 +15,56 @@ from pyspark.sql import functions as F
 from marque.session import checkpoint_root
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
-    """Label each node with the smallest node of its component.
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("_m"))
+    return both.join(smallest, "a").where(F.col("b") > F.col("a")).select(
+        F.col("b").alias("a"), F.least("a", "_m").alias("b")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("_m"))
+    moved = links.join(smallest, "a").where(F.col("b") != F.col("_m")).select(
+        F.col("b").alias("a"), F.col("_m").alias("b")
+    )
+    return moved.union(smallest.select("a", F.col("_m").alias("b"))).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
 
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``item``.
-    Nodes must be orderable (a struct orders field by field). Returns
-    (node, label).
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label each node with the smallest node it can reach.
+
+    ``nodes`` has one column ``node``; ``links`` has columns ``a`` and ``b``
+    of the same orderable type (a struct orders field by field). The order of
+    a pair, repeated pairs and self-links do not matter. Returns
+    (node, label); a node without links is its own label.
     """
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    links = edges.select("node", "item").distinct().checkpoint()
-    for _ in range(max_rounds):
-        per_item = links.join(labels, "node").groupBy("item").agg(F.min("label").alias("_l"))
-        per_node = links.join(per_item, "item").groupBy("node").agg(F.min("_l").alias("_l"))
-        updated = (
-            labels.join(per_node, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("_l", "label")).alias("label"),
-                F.coalesce(F.col("_l") < F.col("label"), F.lit(False)).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        labels = updated.select("node", "label")
-        if updated.where("_changed").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    before, now = None, _fingerprint(links)
+    while now != before and now[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, now = now, _fingerprint(links)
+    labels = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def links_through_items(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join all nodes of an item, given (node, item) rows.
+
+    Each node is linked to the smallest node of the item only, so an item
+    with n nodes gives n links and not one for each pair.
+    """
+    hubs = members.groupBy("item").agg(F.min("node").alias("b"))
+    return members.join(hubs, "item").select(F.col("node").alias("a"), "b")

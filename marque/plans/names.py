@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marque.operators.components import connected_components
+from marque.operators.components import connected_components, links_through_items
 
 
 def model_name_clusters(clean: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def model_name_clusters(clean: DataFrame) -> DataFrame:
     named = clean.where(F.col("Brand").isNotNull() & F.col("Model").isNotNull())
     node = F.struct(F.col("Brand"), F.col("Model")).alias("node")
     nodes = named.select(node).distinct()
-    edges = named.where(F.col("Derivative").isNotNull()).select(
+    members = named.where(F.col("Derivative").isNotNull()).select(
         node, F.col("Derivative").alias("item")
     )
-    labels = connected_components(nodes, edges)
+    labels = connected_components(nodes, links_through_items(members))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node.Brand").alias("Brand"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +22,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # lineage cuts go once nothing refers to them any more
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         # streaming state (seen request ids, windows) lives in RocksDB on
         # local disk instead of the executor heap
@@ -35,28 +36,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for streaming state, stream outputs and lineage cuts.
 
-    Streaming checkpoints, stream outputs and lineage cuts live under it. In
-    local mode an unset folder is replaced by a fresh temporary one; on a
-    cluster it must be set, since a machine-local folder would not survive
-    the loss of an executor.
+    It is the one that ``spark.checkpoint.dir`` names. Where that is unset, a
+    folder under the session's warehouse takes its place, which every
+    executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
     except Exception:
         sc = None
-    if sc is None:
-        if not root:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        return root
-    root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="marque-")
-    if not sc.getCheckpointDir():
+    if sc is not None:
+        root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = root or posixpath.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "_work")
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
