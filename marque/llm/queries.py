@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.llm import passages, simhash
+from marque.llm import exact, packing, passages, secrets, simhash, warc
 from marque.llm.text import read_documents
+from marque.session import new_work_dir
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +25,30 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint of each document and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_documents(spark, root))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def group_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For each document the one that stays of all with its text."""
+    groups = exact.group_copies(read_documents(spark, root).select("doc_id", "text"))
+    return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    found = secrets.find_secrets(read_documents(spark, root).select("doc_id", "text"))
+    kinds = F.array(*(F.lit(rule.kind) for rule in secrets.RULES))
+    names = F.transform("secrets", lambda s: F.concat_ws(":", F.get(kinds, s["rule"]), s["start"], s["stop"]))
+    counts = [F.size(F.filter("secrets", lambda s, n=n: s["rule"] == n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(secrets.RULES)]
+    return found.select("doc_id", *counts, F.array_join(names, ",").alias("spans")).withColumn("base_sha256", F.sha2("spans", 256))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The training sequence and place of each piece of each document."""
+    return packing.pack_report(read_documents(spark, root))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"), path)
+    return warc.read_archives(spark, path).drop("payload", "url")
