@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from marque.session import new_work_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. Each partition has a store of its own, mostly a small one,
+#: which should not reserve disk space ahead.
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_white_space(text: Column) -> Column:
@@ -41,8 +45,9 @@ def track_copies(arrivals: DataFrame, state: str, out: str) -> None:
         F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"), "file")).alias("keep"),
         F.count(F.lit(1)).alias("group_size"),
     )
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STORE}
+    for key, value in _STORE.items():
+        spark.conf.set(key, value)
     try:
         (
             entries.writeStream.outputMode("update")
@@ -53,7 +58,8 @@ def track_copies(arrivals: DataFrame, state: str, out: str) -> None:
             .awaitTermination()
         )
     finally:
-        spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def group_copies(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.llm import exact, packing, passages, secrets, simhash, warc
+from marque.llm import exact, html, packing, passages, rules, secrets, simhash, warc
 from marque.llm.text import read_documents
 from marque.session import new_work_dir
 
@@ -52,3 +52,13 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "archives")
     warc.write_archives(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"), path)
     return warc.read_archives(spark, path).drop("payload", "url")
+
+
+def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    return rules.apply_quality_rules(read_documents(spark, root))
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of each page."""
+    return html.extract_text(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"))
