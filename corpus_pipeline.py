@@ -1,3 +1,73 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes (spark, docs, root) and returns a DataFrame, which is written
+and read again as the next stage's documents. All but the last return the
+columns of the documents they got. ``root`` is the folder of the tables.
+
+Rows without ``doc_id`` pass the stages that remove documents, since nothing
+can name them; they are searched for secrets and packed like all others.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marque.llm.exact import group_copies
+from marque.llm.packing import pack_report
+from marque.llm.quality import judge_quality
+from marque.llm.secrets import find_secrets, redact
+from marque.llm.simhash import near_duplicate_groups
+from marque.llm.text import read_documents
+from marque.session import new_work_dir
+
+
+def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``removed``."""
+    return docs.join(removed.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Remove the documents that the quality classifier rejects."""
+    return _without(docs, judge_quality(docs).where("not kept"))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each text, white space aside."""
+    return _without(docs, group_copies(docs).where("not kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the first document of each group of near duplicates."""
+    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Put a mark in place of each secret; ``n_chars`` follows the new text."""
+    clean = redact(find_secrets(docs))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select([c for c in docs.columns if c in clean.columns])
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Assign each piece of each document to a training sequence."""
+    return pack_report(docs)
+
+
+STAGES = [
+    ("quality classifier", drop_low_quality),
+    ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
+    ("secret scans", redact_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table under ``root``."""
+    work, docs = new_work_dir(spark, "corpus"), read_documents(spark, root)
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, root).write.parquet(f"{work}/{number}")
+        docs = spark.read.parquet(f"{work}/{number}")
+    return docs

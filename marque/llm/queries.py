@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.llm import exact, html, packing, passages, rules, secrets, simhash, warc
+from marque.llm import exact, html, packing, passages, quality, rules, secrets, simhash, warc
 from marque.llm.text import read_documents
 from marque.session import new_work_dir
 
@@ -62,3 +62,8 @@ def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of each page."""
     return html.extract_text(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of low quality, and whether it stays."""
+    return quality.judge_quality(read_documents(spark, root))
