@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marque.session import new_work_dir
+
 MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
 
 #: Equal payloads are stored once from this number of bytes.
@@ -34,8 +36,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html")).withColumns(
         {"size": F.octet_length("html"), "digest": F.sha2("html", 256)}
     )
-    stored = pages.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("original"))
-    refers = F.when(F.col("original") != F.col("page_id"), F.col("original"))
+    large = pages.where(F.col("size") >= REVISIT_BYTES).select("page_id", "digest")
+    revisits = large.join(large.groupBy("digest").agg(F.max("page_id").alias("original")), "digest").where("page_id != original")
+    # as a table its size is known, and a small one spares the pages a shuffle
+    revisits.distinct().write.parquet(table := new_work_dir(pages.sparkSession, "revisits"))
+    revisits, refers = pages.sparkSession.read.parquet(table), F.col("original")
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(END))
     block = F.when(refers.isNull(), F.concat(head, "html")).otherwise(head)
     address = F.regexp_replace("url", r"[\x00-\x20]", "")
@@ -52,24 +57,31 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     ]
     header = F.concat_ws("\r\n", *(F.concat(F.lit(f"{name}: "), value) for name, value in fields))
     record = F.concat(F.lit(MAGIC), header, F.lit(END), block)
-    pages.join(stored, "digest", "left").select(record).write.option("lineSep", END).text(path)
+    pages.join(revisits, ["page_id", "digest"], "left").select(record).write.option("lineSep", END).text(path)
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Each part that follows a magic, with its place in its file.
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    """What follows each magic in the files under ``path``, and where it was read.
 
-    ``at`` is the offset of the part, ``next`` that of its successor by its
-    header, and ``run`` the number of earlier parts in the file that do not
-    end where the next begins."""
-    parts = spark.read.option("lineSep", MAGIC).text(path).select(
+    The files are listed once here, so ``order`` numbers the parts alike each
+    time the result is used."""
+    return spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order"), "value",
     )
+
+
+def _candidates(parts: DataFrame) -> DataFrame:
+    """Each part as a candidate for a record, without its text.
+
+    ``at`` is its offset in the file, ``next`` that of its successor by its
+    header, and ``run`` the number of earlier parts in the file that do not
+    end where the next begins; ``jumps`` is 1 for those."""
     size = F.octet_length("value") + len(MAGIC)
     head = F.substring_index("value", END, 1)
     says = F.regexp_extract(head, r"(?i)(?:^|\n)content-length:\s*(\d+)", 1).try_cast("long")
     length = F.octet_length(head) + 2 * len(END) + len(MAGIC) + says
-    parts = parts.withColumns({"size": size, "length": length, "jumps": (~length.eqNullSafe(size)).cast("int")})
+    parts = parts.select("file", "block", "order", size.alias("size"), length.alias("length")).withColumn("jumps", (~F.col("length").eqNullSafe(F.col("size"))).cast("int"))
     # running totals within each block of a file, and over the blocks before it
     earlier = Window.partitionBy("file", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,7 +91,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     total = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
     return (
         parts.withColumns({"at": total("size"), "run": total("jumps")}).join(blocks, ["file", "block"])
-        .select("file", (F.col("at") + F.col("block_size")).alias("at"), (F.col("run") + F.col("block_jumps")).alias("run"), "jumps", "length", "value")
+        .select("file", "order", (F.col("at") + F.col("block_size")).alias("at"), (F.col("run") + F.col("block_jumps")).alias("run"), "jumps", "length")
         .withColumn("next", F.col("at") + F.col("length"))
     )
 
@@ -110,16 +122,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     that its headers state. Records behind a damaged one, from which no
     pointer leads on, are not returned.
     """
-    parts = _candidates(spark, path).checkpoint()
-    runs = _reached_runs(parts.drop("value"))
-    reached = parts.join(runs, ["file", "run"], "left").withColumn("reached", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
-    # parts without a true record of their own belong to the jumping record before them
+    parts = _parts(spark, path)
+    places = _candidates(parts).checkpoint()
+    reached = places.join(_reached_runs(places), ["file", "run"], "left").withColumn("reached", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
+    # parts that are no record belong to the jumping record before them
     owner = F.last(F.when(F.col("reached"), F.col("at")), True).over(Window.partitionBy("file").orderBy("at"))
-    split = reached.where("not reached or jumps = 1").withColumn("owner", owner).where("owner is not null")
-    joined = split.groupBy("file", "owner").agg(
+    split = reached.where("not reached or jumps = 1").select("order", "at", F.struct("file", owner).alias("owner"), owner.isNotNull().alias("owned"))
+    split.write.parquet(table := new_work_dir(spark, "split-records"))
+    split = spark.read.parquet(table)
+    joined = parts.join(split.where("owned"), "order").groupBy("owner").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"]), MAGIC).alias("value")
     )
-    whole = reached.where("reached and jumps = 0").select("value").union(joined.select("value"))
+    whole = parts.join(split, "order", "left_anti").select("value").union(joined.select("value"))
     head = F.substring_index("value", END, 1)
     records = whole.select(head.alias("head"), F.substr("value", F.length(head) + len(END) + 1).alias("block"))
     http = F.substring_index("block", END, 1)
