@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.llm import exact, html, packing, passages, quality, rules, secrets, simhash, warc
+from marque.llm import exact, html, packing, passages, pieces, quality, rules, secrets, simhash, warc
 from marque.llm.text import read_documents
 from marque.session import new_work_dir
 
@@ -67,3 +67,9 @@ def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of low quality, and whether it stays."""
     return quality.judge_quality(read_documents(spark, root))
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece tokens of each document and the digest of the text they decode to."""
+    tokens = pieces.encode(read_documents(spark, root))
+    return tokens.select("doc_id", "ids", F.sha2(pieces.decoded(F.col("ids")), 256).alias("decoded_sha256"))
