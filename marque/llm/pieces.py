@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import pandas as pd
@@ -36,13 +37,18 @@ def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _fold(word: Column, edges: Column) -> Column:
     """Token ids of ``word`` from the edges (rank, start, stop, id) of its lattice."""
 
     def merge(cuts: Column, _: Column) -> Column:
         joins_two = lambda e: F.coalesce(F.get(cuts, F.array_position(cuts, e["start"]).cast("int") + 1) == e["stop"], F.lit(False))
         best = F.array_min(F.filter(edges, lambda e: F.array_contains(cuts, e["start"]) & joins_two(e)))
-        return F.when(best.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= best["start"]) | (c >= best["stop"])))
+        return _with(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= b["start"]) | (c >= b["stop"]))))
 
     def ids(start: Column, stop: Column) -> Column:
         found = F.filter(edges, lambda e: (e["start"] == start) & (e["stop"] == stop))
@@ -51,9 +57,12 @@ def _fold(word: Column, edges: Column) -> Column:
         as_bytes = F.transform(F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)), lambda i: F.conv(F.substr(code, i, F.lit(2)), 16, 10).cast("int") + 3)
         return F.when(F.size(found) > 0, F.transform(found, lambda e: e["id"])).otherwise(as_bytes)
 
-    cuts = F.aggregate(F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(0), F.length(word)), merge)
-    spans = F.arrays_zip(F.slice(cuts, 1, F.size(cuts) - 1).alias("start"), F.slice(cuts, 2, F.size(cuts) - 1).alias("stop"))
-    return F.flatten(F.transform(spans, lambda s: ids(s["start"], s["stop"])))
+    def path(cuts: Column) -> Column:
+        last = F.size(cuts) - 1
+        spans = F.arrays_zip(F.slice(cuts, F.lit(1), last).alias("start"), F.slice(cuts, F.lit(2), last).alias("stop"))
+        return F.flatten(F.transform(spans, lambda s: ids(s["start"], s["stop"])))
+
+    return _with(F.aggregate(F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(0), F.length(word)), merge), path)
 
 
 def encode_words(words: DataFrame, model: str) -> DataFrame:
