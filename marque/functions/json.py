@@ -74,6 +74,11 @@ def scalar_text(value: Column, path: str, allow_bool: bool) -> Column:
     )
 
 
+def _plain_numbers(text: Column) -> Column:
+    """JSON text with whole numbers written without ``.0``, strings untouched."""
+    return F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|(?<=[\[:,]|^)(-?\d+)\.0(?![\dE])', "$1$2")
+
+
 def canonical_without(value: Column, drop_key: str) -> Column:
     """Canonical JSON text of an object without one top-level key.
 
@@ -82,7 +87,6 @@ def canonical_without(value: Column, drop_key: str) -> Column:
     canonical text.
     """
     as_map = F.try_variant_get(value, "$", "map<string,variant>")
-    return F.coalesce(
-        F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit(drop_key))),
-        F.to_json(value),
+    return _plain_numbers(
+        F.coalesce(F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit(drop_key))), F.to_json(value))
     )

@@ -1,20 +1,8 @@
-"""Join helpers: size-checked broadcast and null-safe equi-joins."""
+"""Null-safe equi-joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count broadcast to every task when only a bound on rows is
-# known. Wider sides use a shuffle join, with AQE handling skew.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``row_bound`` (a proven upper bound on the
-    rows of ``df``) is within ``limit``; otherwise leave the join to Spark."""
-    return F.broadcast(df) if row_bound <= limit else df
-
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner"

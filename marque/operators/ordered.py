@@ -16,8 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marque.operators.joins import sized_broadcast
-
 _BUCKET = "_bucket"
 
 
@@ -106,7 +104,7 @@ def fill_nulls_in_order(
         Window.unboundedPreceding, Window.currentRow
     )
     filled = keyed.withColumn("_fwd", F.last(value, ignorenulls=True).over(in_bucket)).join(
-        sized_broadcast(carries, layout.buckets), _BUCKET, "left"
+        carries, _BUCKET, "left"
     )
     forward = F.coalesce(F.col("_fwd"), F.col("_carry"))
     if direction_col:
@@ -152,7 +150,7 @@ def dense_keys(
         "_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order_cols))
     )
     return (
-        numbered.join(sized_broadcast(offsets, layout.buckets), _BUCKET, "left")
+        numbered.join(offsets, _BUCKET, "left")
         .withColumn(key_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop(_BUCKET, "_rn", "_offset")
     )

@@ -33,14 +33,11 @@ from marque.operators.ordered import IdLayout, fill_nulls_in_order, plan_layout
 CATALOG_TEXT = ["Brand", "Model", "Derivative", "Introduced", "Discontinued"]
 CLEAN_COLUMNS = CATALOG_TEXT + ["Package"]
 
-# Known-brand lists up to this size are inlined as a hashed IN set; a longer
-# list is joined instead.
-KNOWN_BRANDS_INLINE_LIMIT = 100_000
-
 
 @dataclass(frozen=True)
 class KnownBrands:
-    """The job parameter ``known_brands``: exact brand spellings."""
+    """The job parameter ``known_brands``: exact brand spellings, given as a
+    short list or as a table, which is joined."""
 
     values: tuple[str, ...] | None = None
     table: DataFrame | None = None
@@ -48,9 +45,6 @@ class KnownBrands:
     @staticmethod
     def from_table(known: DataFrame, column: str = "brand") -> "KnownBrands":
         distinct = known.select(F.col(column).alias("_known")).where("_known IS NOT NULL").distinct()
-        probe = distinct.limit(KNOWN_BRANDS_INLINE_LIMIT + 1).collect()
-        if len(probe) <= KNOWN_BRANDS_INLINE_LIMIT:
-            return KnownBrands(values=tuple(r["_known"] for r in probe))
         return KnownBrands(table=distinct)
 
     @staticmethod

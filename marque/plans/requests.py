@@ -95,6 +95,13 @@ def _keyed_elements(elements: DataFrame) -> DataFrame:
     )
 
 
+def claimed_keys(requests: DataFrame) -> DataFrame:
+    """(Brand, id) of all elements with a usable Brand, stored or not: the
+    first element with a key claims it even if its own request fails."""
+    keyed = _keyed_elements(_elements(request_copies(requests)))
+    return keyed.select("Brand", F.col("_eff_id").alias("id")).distinct()
+
+
 def conflicts(elements: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Elements whose (Brand, effective id) is stored or claimed earlier.
 

@@ -33,9 +33,6 @@ from marque.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger("marque")
 
-# completion times logged by name; the full list is written as a table
-LOGGED_COMPLETION_TIMES = 20
-
 
 def new_version() -> int:
     """A version number that grows with time (milliseconds since the epoch)."""
@@ -59,7 +56,6 @@ class CleaningReport:
 
     footer_rows_total: float
     completion_times: int
-    first_completion_times: list[str]
     duplicate_rows: int
     missing_by_column: dict[str, int]
 
@@ -87,10 +83,6 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
     total = A.footer_rows_total(raw).first()["total"]
     times = A.footer_completion_times(raw)
     times.write.mode("errorifexists").parquet(versioned(posixpath.join(out, "completion_times"), version))
-    first_times = [
-        r["completion_time"]
-        for r in times.orderBy("first_row_id").limit(LOGGED_COMPLETION_TIMES).collect()
-    ]
     n_times = times.count()
     duplicates = C.duplicate_row_count(repaired).first()["duplicate_rows"]
     deduped = C.drop_duplicate_rows(repaired)
@@ -103,10 +95,9 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
     else:
         cleaned.write.mode("errorifexists").parquet(target)
 
-    report = CleaningReport(total, n_times, first_times, duplicates, missing)
+    report = CleaningReport(total, n_times, duplicates, missing)
     log.info("footer rows total: %s", report.footer_rows_total)
-    for t in report.first_completion_times:
-        log.info("completion time: %s", t)
+    log.info("completion times: %d, listed in %s", n_times, posixpath.join(out, "completion_times"))
     log.info("duplicate rows: %d", report.duplicate_rows)
     if report.any_missing:
         log.warning("missing values remain: %s", report.missing_by_column)

@@ -24,7 +24,7 @@ def create_lead_table(spark: SparkSession, database: str, table: str, location:
 def append_leads(documents: DataFrame, database: str, table: str) -> None:
     """Insert documents into their Brand partitions; existing rows are never
     changed. Rows are clustered by Brand first, so each partition gets few
-    files."""
+    files; a brand with very many rows is split over tasks."""
     target = f"`{database}`.`{table}`"
     columns = documents.sparkSession.table(target).columns
-    documents.repartition("Brand").select(*columns).write.insertInto(target, overwrite=False)
+    documents.hint("rebalance", "Brand").select(*columns).write.insertInto(target, overwrite=False)

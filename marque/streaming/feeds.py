@@ -17,8 +17,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from marque.operators.intervals import merge_intervals
 from marque.streaming.runner import read_batches, run_until_done, write_batch
@@ -110,78 +109,25 @@ def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- first arrival per request id -----------------------------------------
 
 
-_BEST_STATE = StructType(
-    [
-        StructField("received_at", TimestampType()),
-        StructField("source", StringType()),
-        StructField("has_body", BooleanType()),
-        StructField("body", StringType()),
-    ]
-)
-
-
-def _best_row_keeper():
-    """The per-request-id state function, built as a local function so that
-    it ships to the Python workers by value and needs no installed package.
-    """
-
-    def keep_best(key, frames, state):
-        """Emit a row only when it beats every row seen before for its id.
-
-        Order: smallest received_at, then smallest source, then a null body
-        before any body, then the smallest body.
-        """
-        import pandas as pd
-
-        def order_key(received_at, source, body):
-            return (received_at, source, body is not None, body if body is not None else "")
-
-        best = None
-        if state.exists:
-            r, src, has_body, body = state.get
-            best = order_key(pd.Timestamp(r), src, body if has_body else None)
-        winner = None
-        for frame in frames:
-            if frame.empty:
-                continue
-            # the frame's own best row, found by a vectorized sort
-            ranked = frame.assign(_has_body=frame["body"].notna()).sort_values(
-                ["received_at", "source", "_has_body", "body"], kind="mergesort", na_position="first"
-            )
-            top = ranked.iloc[0]
-            body = top["body"] if top["_has_body"] else None
-            candidate = order_key(pd.Timestamp(top["received_at"]), top["source"], body)
-            if best is None or candidate < best:
-                best, winner = candidate, (top["received_at"], top["source"], body)
-        if winner is not None:
-            r, src, body = winner
-            state.update((pd.Timestamp(r).to_pydatetime(), src, body is not None, body))
-            yield pd.DataFrame(
-                {"request_id": [key[0]], "received_at": [r], "source": [src], "body": [body]}
-            )
-
-    return keep_best
-
-
 def first_arrivals(stream: DataFrame, out_dir: str) -> None:
     """Keep the earliest row of every request id, across restarts.
 
-    A custom stateful operator holds the best row per request id in the
-    checkpointed state store and emits a row only when a better one arrives,
-    so a retry or repeat of a seen request id never passes again. Built-in
-    deduplication keeps the first arrival instead, which is not always the
-    earliest row by received_at.
+    A streaming aggregate holds the best row of each id: smallest received_at,
+    then smallest source, then a null body before any body, then the smallest
+    body. Each row carries the time of its micro-batch, so an id passes only
+    when its best row came with the latest batch that held the id; a retry or
+    repeat of a seen request never passes again.
     """
-    best = stream.groupBy("request_id").applyInPandasWithState(
-        _best_row_keeper(),
-        outputStructType=FIRST_ARRIVAL_SCHEMA,
-        stateStructType=_BEST_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    seen = stream.withColumn("_batch_time", F.current_timestamp())
+    row = F.struct("received_at", "source", F.col("body").isNotNull().alias("has_body"), "body", "_batch_time")
+    best = (
+        seen.groupBy("request_id").agg(F.min(row).alias("_best"), F.max("_batch_time").alias("_latest"))
+        .where(F.col("_best._batch_time") == F.col("_latest"))
+        .select("request_id", "_best.received_at", "_best.source", "_best.body")
     )
     table = posixpath.join(out_dir, "first_arrivals")
     query = _start(
-        best.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch(b, table, i)),
+        best.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, table, i)),
         posixpath.join(out_dir, "checkpoint"),
     )
     run_until_done(query)

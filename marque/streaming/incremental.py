@@ -6,16 +6,15 @@ Files arrive in row_id order. Two streams do the work:
    last brand of earlier batches carried in (one row per batch in
    ``carry``), and reduced to the first of its equal rows. The rows are
    written with a SHA-256 key of their six cleaned text columns
-   (``repaired``).
-2. A second stream reads those rows one file at a time and drops every key
-   it has seen before, with Spark's streaming deduplication (state in the
-   checkpointed state store), so the work per batch does not grow with the
-   rows already cleaned. Files are read oldest first, so the row kept for a
-   key is the earliest one, as in the batch job.
-
-Rows before the first brand of the whole feed take the next brand within
-their batch. Both streams write each batch id once and restart from their
-checkpoints: a replayed batch that was already written adds nothing.
+   (``repaired``). Until the feed has brought a brand, rows are held back in
+   ``held``; the first brand then fills them as in the batch job.
+2. A second stream keeps the first row of each key in a streaming aggregate
+   and passes on those that no earlier batch has written. All new files go
+   through it at once, and its work does not grow with the rows already
+   cleaned.
+
+Both streams write each batch id once and restart from their checkpoints: a
+replayed batch that was already written adds nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from marque.operators.ordered import plan_layout
 from marque.plans import cleaning as C
+from marque.sources.tables import SCHEMAS
 from marque.streaming.runner import read_batches, run_until_done, write_batch
 
 CLEAN_SCHEMA = StructType(
@@ -41,7 +41,7 @@ CLEAN_SCHEMA = StructType(
         StructField("Package", StringType()),
     ]
 )
-ROWS_PER_FILE = 1_000_000
+HELD_SCHEMA = SCHEMAS["catalog_rows"]
 CARRY_SCHEMA = StructType([StructField("last_row_id", LongType()), StructField("last_brand", StringType())])
 
 
@@ -51,31 +51,35 @@ def _row_key() -> F.Column:
     return F.sha2(F.concat_ws("\u0001", *[F.concat(F.length(p).cast("string"), F.lit(":"), p) for p in parts]), 256)
 
 
+def _last_brand(spark: SparkSession, out_dir: str, batch_id: int) -> str | None:
+    """The last brand that earlier batches brought."""
+    carry = read_batches(spark, posixpath.join(out_dir, "carry"), CARRY_SCHEMA, before=batch_id)
+    return None if carry is None else carry.select(F.max_by("last_brand", "last_row_id")).first()[0]
+
+
 def clean_batch(batch: DataFrame, batch_id: int, known: C.KnownBrands, out_dir: str) -> None:
     """Clean one micro-batch of catalog rows and write its first-of-equal rows."""
     spark = batch.sparkSession
-    carry_rows = read_batches(spark, posixpath.join(out_dir, "carry"), CARRY_SCHEMA, before=batch_id)
-    batch = batch.persist()
+    carry = _last_brand(spark, out_dir, batch_id)
+    waiting = None
+    if carry is None:
+        waiting = read_batches(spark, posixpath.join(out_dir, "held"), HELD_SCHEMA, before=batch_id)
+    rows = batch if waiting is None else batch.unionByName(waiting.select(batch.columns))
+    rows = rows.persist()
     try:
-        fixed = C.fix_swapped_fields(C.prepare_rows(batch), known)
-        layout = plan_layout(fixed, "row_id")
-        filled = C.fill_brand(fixed, layout, direction_col="_dir")
-        if carry_rows is not None:
-            carry = carry_rows.select(F.max_by("last_brand", "last_row_id")).scalar()
-            # a brand from an earlier batch is nearer than any later one
-            filled = filled.withColumn(
-                "Brand",
-                F.when(F.col("_dir").isin("backward", "none"), F.coalesce(carry, F.col("Brand")))
-                .otherwise(F.col("Brand")),
-            )
-        repaired = C.clean_date_texts(C.split_packages(filled)).select("row_id", *C.CLEAN_COLUMNS)
-        repaired = repaired.persist()
-        kept = C.drop_duplicate_rows(repaired).withColumn("_key", _row_key()).persist()
-        # the second stream reads one file per trigger, so a file of about a
-        # million rows keeps its per-trigger cost small against the work
-        files = max(1, -(-kept.count() // ROWS_PER_FILE))
-        write_batch(kept, posixpath.join(out_dir, "repaired"), batch_id, files=files)
-        kept.unpersist()
+        fixed = C.fix_swapped_fields(C.prepare_rows(rows), known)
+        if carry is None and fixed.where(F.col("Brand").isNotNull()).isEmpty():
+            write_batch(batch, posixpath.join(out_dir, "held"), batch_id)
+            return
+        filled = C.fill_brand(fixed, plan_layout(fixed, "row_id"), direction_col="_dir")
+        # a brand from an earlier batch is nearer than any later one
+        filled = filled.withColumn(
+            "Brand",
+            F.when(F.col("_dir").isin("backward", "none"), F.coalesce(F.lit(carry), F.col("Brand")))
+            .otherwise(F.col("Brand")),
+        )
+        repaired = C.clean_date_texts(C.split_packages(filled)).select("row_id", *C.CLEAN_COLUMNS).persist()
+        write_batch(C.drop_duplicate_rows(repaired).withColumn("_key", _row_key()), posixpath.join(out_dir, "repaired"), batch_id)
         last = repaired.where(F.col("Brand").isNotNull()).agg(
             F.max("row_id").alias("last_row_id"),
             F.max_by("Brand", "row_id").alias("last_brand"),
@@ -83,7 +87,7 @@ def clean_batch(batch: DataFrame, batch_id: int, known: C.KnownBrands, out_dir:
         write_batch(last, posixpath.join(out_dir, "carry"), batch_id)
         repaired.unpersist()
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 REPAIRED_SCHEMA = StructType(
@@ -93,20 +97,25 @@ REPAIRED_SCHEMA = StructType(
 )
 
 
+def _write_first_rows(changed: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write the rows of keys that are new: they come after all earlier rows."""
+    table = posixpath.join(out_dir, "cleaned")
+    earlier = read_batches(changed.sparkSession, table, CLEAN_SCHEMA, before=batch_id)
+    highest = None if earlier is None else earlier.agg(F.max("row_id")).first()[0]
+    new = changed if highest is None else changed.where(F.col("row_id") > highest)
+    write_batch(C.parse_dates(new), table, batch_id)
+
+
 def keep_first_rows(spark: SparkSession, out_dir: str) -> None:
-    """Second stream: drop rows whose key an earlier file already brought."""
-    repaired = (
-        spark.readStream.schema(REPAIRED_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(posixpath.join(out_dir, "repaired", "batch_id=*"))
-    )
-    first = repaired.dropDuplicates(["_key"])
+    """Second stream: pass on the first row of each key, once."""
+    folder = posixpath.join(out_dir, "repaired")
+    if read_batches(spark, folder, REPAIRED_SCHEMA) is None:
+        return
+    repaired = spark.readStream.schema(REPAIRED_SCHEMA).parquet(posixpath.join(folder, "batch_id=*"))
+    first = repaired.groupBy("_key").agg(F.min(F.struct("row_id", *C.CLEAN_COLUMNS)).alias("_first")).select("_first.*")
     query = (
-        first.writeStream.foreachBatch(
-            lambda b, i: write_batch(
-                C.parse_dates(b.drop("_key")), posixpath.join(out_dir, "cleaned"), i
-            )
-        )
+        first.writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: _write_first_rows(b, i, out_dir))
         .option("checkpointLocation", posixpath.join(out_dir, "checkpoint_first"))
         .trigger(availableNow=True)
         .start()

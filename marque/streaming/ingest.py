@@ -2,9 +2,11 @@
 
 Request rows stream in; each micro-batch validates the bodies, splits the
 arrays into documents, checks (Brand, id) against the stored collection and
-the documents earlier batches stored, and writes:
+the keys that earlier batches claimed, and writes:
 
 * ``leads``: the accepted documents, partitioned by Brand (insert only);
+* ``claims``: every (Brand, id) of the batch, stored or not, so that the
+  outcomes do not depend on how requests fall into batches;
 * ``outcomes``: one response row per request row;
 * ``brand_counts``, ``hourly_brand_documents``, ``status_by_source``:
   per-batch partial counts, so the running totals are a cheap sum over the
@@ -36,6 +38,7 @@ STORED_DOC_SCHEMA = StructType(
         StructField("Brand", StringType()),
     ]
 )
+CLAIM_SCHEMA = StructType([StructField("Brand", StringType()), StructField("id", StringType())])
 OUTCOME_SCHEMA = StructType(
     [
         StructField("request_id", StringType()),
@@ -77,6 +80,10 @@ class IngestPaths:
     def leads(self) -> str:
         return posixpath.join(self.root, "leads")
 
+    @property
+    def claims(self) -> str:
+        return posixpath.join(self.root, "claims")
+
     @property
     def outcomes(self) -> str:
         return posixpath.join(self.root, "outcomes")
@@ -106,7 +113,7 @@ def _utc_hour(ts):
 def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: IngestPaths) -> None:
     """Process one micro-batch of request rows."""
     spark = batch.sparkSession
-    earlier = read_batches(spark, paths.leads, STORED_DOC_SCHEMA, before=batch_id)
+    earlier = read_batches(spark, paths.claims, CLAIM_SCHEMA, before=batch_id)
     keys = stored.select("Brand", "id")
     if earlier is not None:
         keys = keys.unionByName(earlier.select("Brand", "id"))
@@ -122,6 +129,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, stored: DataFrame, paths: Inge
         documents = documents.persist()
         kept += [outcomes, documents]
         write_batch(documents, paths.leads, batch_id, partition_by=["Brand"])
+        write_batch(R.claimed_keys(batch), paths.claims, batch_id)
         write_batch(outcomes, paths.outcomes, batch_id)
         write_batch(
             documents.groupBy("Brand").agg(F.count(F.lit(1)).alias("documents")),

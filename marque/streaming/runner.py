@@ -67,7 +67,9 @@ def read_batches(
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
     try:
         df = spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     if before is not None:
         df = df.where(F.col("batch_id") < before)

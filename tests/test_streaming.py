@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result, whatever the batching, and a
 restart or a replayed micro-batch adds nothing."""
 
+import datetime
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import rows_of, spark_rows
 from marque.plans import cleaning as C
 from marque.plans import requests as R
-from marque.sources.tables import read_table, stream_table
+from marque.sources.tables import SCHEMAS, read_table, stream_table
 from marque.streaming import feeds, incremental, ingest
 
 
@@ -154,3 +155,37 @@ def test_seen_request_ids_do_not_pass_again(spark):
     assert emitted.where("request_id = 'a'").count() == 1
     got = {r["request_id"]: (r["received_at"], r["source"]) for r in feeds.deduplicated_feed(spark, out).collect()}
     assert got == {"a": (t0, "s"), "b": (t0 - datetime.timedelta(minutes=1), "t")}
+
+
+def test_outcomes_do_not_depend_on_the_batches(spark, tmp_path):
+    """A key stays claimed by a request that failed, also in a later batch."""
+    schema = SCHEMAS["lead_requests"]
+    at = lambda minute: datetime.datetime(2024, 1, 1, 0, minute)
+    first = ("a", at(1), "s", '[{}, {"Brand": "B", "id": "2"}]')
+    second = ("b", at(2), "s", '[{"Brand": "B", "id": "2"}]')
+    found = []
+    for n, batches in enumerate(([[first, second]], [[first], [second]])):
+        paths = ingest.IngestPaths(str(tmp_path / f"job{n}"))
+        stored = spark.createDataFrame([], SCHEMAS["leads"])
+        for rows in batches:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"in{n}"))
+            ingest.ingest(spark.readStream.schema(schema).parquet(str(tmp_path / f"in{n}")), stored, paths)
+        found.append(sorted((r.request_id, r.status, r.reason, r.stored) for r in ingest.outcomes(spark, paths).collect()))
+        statuses = [(r.source, r.status, r.requests, r.stored) for r in ingest.status_by_source(spark, paths).collect()]
+        assert statuses == [("s", 500, 1, 0)] * 2 and ingest.hourly_brand_documents(spark, paths).collect() == []
+    assert found[0] == found[1] and [f[1] for f in found[0]] == [500, 500]
+
+
+def test_incremental_cleaning_equals_the_batch_job(spark, tmp_path):
+    """Over three batches, of which the first has no brand and rows repeat later."""
+    schema = SCHEMAS["catalog_rows"]
+    row = lambda i, brand, model: (i, "f", brand, model, "d", "2020-01-01", None)
+    batches = [[row(1, None, "m"), row(2, "NULL", "n")], [row(3, None, "m"), row(4, "B", "m"), row(5, None, "o")], [row(6, None, "o"), row(7, "C", "m"), row(8, "B", "m")]]
+    known = C.KnownBrands.of(["B", "C"])
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        incremental.clean_incrementally(spark.readStream.schema(schema).parquet(str(tmp_path / "in")), known, str(tmp_path / "out"))
+    whole = C.clean_catalog(spark.createDataFrame(sum(batches, []), schema), known)
+    columns = incremental.CLEAN_SCHEMA.fieldNames()
+    got = sorted(map(tuple, incremental.cleaned_rows(spark, str(tmp_path / "out")).collect()))
+    assert got == sorted(map(tuple, whole.select(*columns).collect())) and [g[0] for g in got] == [1, 2, 5, 7]
