@@ -261,6 +261,11 @@ def publish_brand_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.nest_documents(_clean(spark, root))
 
 
+def brand_document_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Models, derivative entries and JSON bytes of each published brand document."""
+    return D.document_sizes(publish_brand_documents(spark, root))
+
+
 def catalog_introduced_after(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """End to end: catalog derivatives that the published documents list as introduced after the cutoff."""
     return D.introduced_after_flat(_clean(spark, root), cutoff)
@@ -353,7 +358,27 @@ def lead_report(
     model: str | None = None,
 ) -> DataFrame:
     """The six standard lead queries as one tagged union."""
-    leads = _leads(spark, root)
+    return _report(spark, root, _leads(spark, root), brand, cutoff, model)
+
+
+def ingest_and_report_leads(
+    spark: SparkSession,
+    root: str,
+    brand: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    model: str | None = None,
+) -> DataFrame:
+    """Ingest the request feed, then run the six lead queries over old and new documents."""
+    new = ING.lead_rows(spark, _ingest(spark, root))
+    return _report(spark, root, _leads(spark, root).unionByName(new), brand, cutoff, model)
+
+
+def lead_ingestion_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and hour, the delay from receiving a request to storing its documents."""
+    return L.ingestion_lag(_leads(spark, root), read_table(spark, root, "lead_receipts"))
+
+
+def _report(spark: SparkSession, root: str, leads: DataFrame, brand: str | None, cutoff: str, model: str | None) -> DataFrame:
     return L.lead_report(
         leads,
         read_table(spark, root, "known_brands"),
@@ -526,6 +551,20 @@ def export_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return X.export_schema_drift(read_table(spark, root, "export_lines"))
 
 
+def clean_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned catalog of the raw export files, each row with its file and line."""
+    return clean_export_lines(read_table(spark, root, "export_lines"), _known(spark, root))
+
+
+def clean_export_lines(lines: DataFrame, known: C.KnownBrands) -> DataFrame:
+    """Parse export lines and clean their records as one catalog."""
+    raw = X.raw_catalog(lines)
+    clean = C.clean_catalog(raw.drop("line_no"), known)
+    return clean.join(raw.select("row_id", "export_file", "line_no"), "row_id").select(
+        "export_file", "line_no", *C.CLEAN_COLUMNS
+    )
+
+
 # ---- streams --------------------------------------------------------------
 
 

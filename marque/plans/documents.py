@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 from marque.functions.dates import iso_text
 
 
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """Per brand document, its models, derivative entries and bytes as compact JSON."""
+    text = F.to_json(F.struct("Brand", "Models"), {"ignoreNullFields": "false"})
+    entries = F.aggregate(
+        "Models", F.lit(0).cast("bigint"), lambda n, m: n + F.coalesce(F.size(m["Derivatives"]), F.lit(0))
+    )
+    return documents.select(
+        "Brand",
+        F.size("Models").cast("bigint").alias("models"),
+        entries.alias("derivatives"),
+        F.octet_length(text).cast("bigint").alias("json_bytes"),
+    )
+
+
 def nest_documents(clean: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One document per Brand (plus ``extra_keys``, if given).
 

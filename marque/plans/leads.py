@@ -275,3 +275,24 @@ def lead_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def ingestion_lag(leads: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per source and UTC hour of receipt, the seconds until documents were stored.
+
+    A request received several times counts from its first receipt. The 95th
+    percentile is the smallest delay that at least 95% do not exceed.
+    """
+    first = receipts.groupBy("request_id").agg(F.min(F.struct("received_at", "source")).alias("_first"))
+    received = F.col("_first.received_at")
+    delays = leads.select("request_id", "stored_at").join(first, "request_id").select(
+        F.col("_first.source").alias("source"),
+        F.timestamp_seconds(F.floor(F.unix_seconds(received) / 3600) * 3600).alias("hour_start"),
+        ((F.unix_micros("stored_at") - F.unix_micros(received)) / 1e6).alias("_delay"),
+    )
+    return delays.groupBy("source", "hour_start").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.avg("_delay").alias("avg_delay_s"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _delay)").alias("p95_delay_s"),
+        F.max("_delay").alias("max_delay_s"),
+    )

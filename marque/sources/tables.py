@@ -65,6 +65,9 @@ SCHEMAS = {
         ("Models", MODELS),
         ("doc", StringType()),
     ),
+    "lead_receipts": _schema(
+        ("request_id", StringType()), ("received_at", TimestampType()), ("source", StringType())
+    ),
     "lead_requests": _schema(
         ("request_id", StringType()),
         ("received_at", TimestampType()),

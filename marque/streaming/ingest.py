@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from marque.plans import requests as R
+from marque.sources.tables import MODELS, SCHEMAS
 from marque.streaming.runner import read_batches, run_until_done, write_batch
 
 STORED_DOC_SCHEMA = StructType(
@@ -182,6 +183,14 @@ def ingested_documents(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return docs.select("Brand", "id", "request_id", "pos", "received_at", "doc")
 
 
+def lead_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The ingested documents in the shape of the lead table, Models read from
+    the document, so that the lead queries take them like stored ones."""
+    models = F.from_json("doc", StructType([StructField("Models", MODELS)]))["Models"]
+    docs = ingested_documents(spark, paths).withColumns({"Models": models, "stored_at": F.col("received_at")})
+    return docs.select(*SCHEMAS["leads"].fieldNames())
+
+
 def outcomes(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """One outcome row per ingested request row."""
     rows = read_batches(spark, paths.outcomes, OUTCOME_SCHEMA)
