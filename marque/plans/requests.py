@@ -78,9 +78,12 @@ def _elements(copies: DataFrame) -> DataFrame:
 
 def split_documents(requests: DataFrame) -> DataFrame:
     """One row per element of each valid request array, in order."""
-    return _elements(request_copies(requests)).select(
-        "request_id", "received_at", "pos", "element", "Brand", "id"
+    value = F.col("_v")
+    parsed = requests.withColumn("_v", J.strict_json(F.col("body"))).select(
+        "request_id", "received_at", "source", F.lit(None).alias("_body_hash"), F.lit(0).alias("_copy"),
+        J.body_class(F.col("body"), value).alias("body_class"), J.array_elements(value).alias("_elements"),
     )
+    return _elements(parsed).select("request_id", "received_at", "pos", "element", "Brand", "id")
 
 
 def _keyed_elements(elements: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def keep_first_rows(spark: SparkSession, out_dir: str) -> None:
     folder = posixpath.join(out_dir, "repaired")
     if read_batches(spark, folder, REPAIRED_SCHEMA) is None:
         return
-    repaired = spark.readStream.schema(REPAIRED_SCHEMA).parquet(posixpath.join(folder, "batch_id=*"))
+    repaired = spark.readStream.schema(REPAIRED_SCHEMA).parquet(posixpath.join(folder, "batch_id=*", "attempt=*"))
     first = repaired.groupBy("_key").agg(F.min(F.struct("row_id", *C.CLEAN_COLUMNS)).alias("_first")).select("_first.*")
     query = (
         first.writeStream.outputMode("update")

@@ -1,23 +1,22 @@
 """Shared pieces of the streaming jobs.
 
-Each micro-batch writes its results to a folder named after its batch id.
-A folder whose write was committed (it holds the committer's ``_SUCCESS``
-marker) is left alone when its batch is replayed after a failure, so a
-replay adds nothing; an attempt that failed before committing left only
-the committer's temporary files, which readers skip, and the replay writes
-the batch. Nothing is ever deleted. Readers see the union of all batch
-folders.
+Each attempt to write a micro-batch goes to a folder of its own. When it is
+complete, a record of it is added to the table's commits, and readers take
+only recorded attempts. A replayed batch that has a record is left alone; one
+whose earlier attempt broke off, at whatever point, is written again, and what
+the broken attempt left is never read. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:
@@ -25,55 +24,51 @@ def batch_path(table_dir: str, batch_id: int) -> str:
     return posixpath.join(table_dir, f"batch_id={batch_id}")
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a write into ``folder`` was committed."""
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """(batch_id, attempt) of each complete write of a table; None before the first."""
     try:
-        spark.read.text(posixpath.join(folder, "_SUCCESS")).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.schema("batch_id bigint, attempt string").parquet(table_dir.rstrip("/") + "_commits")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def write_batch(
-    df: DataFrame,
-    table_dir: str,
-    batch_id: int,
-    partition_by: list[str] | None = None,
-    files: int | None = None,
+    df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None
 ) -> None:
-    """Write one micro-batch's rows once; a replay of a committed batch is a no-op.
+    """Write one micro-batch's rows once; a replay of a recorded batch is a no-op.
 
-    By default rows pass through AQE's rebalance: clustered by the partition
-    columns (so a partition value gets few files, and a hot one is split
-    across tasks), and small outputs are coalesced into few files. ``files``
-    asks for exactly that many files instead.
+    Rows pass through AQE's rebalance: clustered by the partition columns (so
+    a partition value gets few files, and a hot one is split across tasks),
+    and small outputs are coalesced into few files.
     """
-    target = batch_path(table_dir, batch_id)
-    if committed(df.sparkSession, target):
+    spark = df.sparkSession
+    commits = _commits(spark, table_dir)
+    if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
         return
-    cols = list(partition_by or [])
-    shaped = df.repartition(files) if files else df.hint("rebalance", *cols)
-    writer = shaped.write.mode("append")
+    cols, attempt = list(partition_by or []), uuid.uuid4().hex
+    writer = df.hint("rebalance", *cols).write
     if cols:
         writer = writer.partitionBy(*cols)
-    writer.parquet(target)
+    writer.parquet(posixpath.join(batch_path(table_dir, batch_id), f"attempt={attempt}"))
+    record = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+    record.coalesce(1).write.mode("append").parquet(table_dir.rstrip("/") + "_commits")
 
 
 def read_batches(
     spark: SparkSession, table_dir: str, schema: StructType, before: int | None = None
 ) -> DataFrame | None:
-    """All batch folders of a table (only those before ``before``, if given),
-    read with an explicit schema; None while the table has no batch yet."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    try:
-        df = spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+    """The rows of all recorded batches of a table (only those before
+    ``before``, if given), read with an explicit schema; None while there are none."""
+    commits = _commits(spark, table_dir)
+    if commits is None:
         return None
     if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+        commits = commits.where(F.col("batch_id") < before)
+    places = [StructField("batch_id", LongType(), True), StructField("attempt", StringType(), True)]
+    rows = spark.read.schema(StructType(list(schema.fields) + places)).option("basePath", table_dir).parquet(table_dir)
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_until_done(query: StreamingQuery) -> None:

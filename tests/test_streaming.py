@@ -7,12 +7,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from compare import rows_of, spark_rows
 from marque.plans import cleaning as C
 from marque.plans import requests as R
 from marque.sources.tables import SCHEMAS, read_table, stream_table
 from marque.streaming import feeds, incremental, ingest
+from marque.streaming.runner import read_batches, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +43,7 @@ def test_ingestion_equals_batch(spark, landed):
         spark_rows(docs.select("Brand", "id", "request_id", "pos"))
     assert spark_rows(ingest.outcomes(spark, paths)) == spark_rows(
         outcomes.select(*ingest.OUTCOME_SCHEMA.fieldNames()))
-    batches = {r[0] for r in ingest.ingested_documents(spark, paths).select(F.input_file_name()).collect()}
-    assert len(batches) > 1
+    assert spark.read.parquet(paths.leads).select("batch_id").distinct().count() > 1
 
     before = ingest.ingested_documents(spark, paths).count()
     ingest.ingest(stream_table(spark, root, "lead_requests"), stored, paths)
@@ -189,3 +190,14 @@ def test_incremental_cleaning_equals_the_batch_job(spark, tmp_path):
     columns = incremental.CLEAN_SCHEMA.fieldNames()
     got = sorted(map(tuple, incremental.cleaned_rows(spark, str(tmp_path / "out")).collect()))
     assert got == sorted(map(tuple, whole.select(*columns).collect())) and [g[0] for g in got] == [1, 2, 5, 7]
+
+
+def test_what_a_broken_attempt_left_is_never_read(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), StructType([StructField("n", LongType())])
+    rows = spark.range(3).withColumnRenamed("id", "n")
+    rows.write.parquet(f"{table}/batch_id=0/attempt=broken")
+    assert read_batches(spark, table, schema) is None
+    for _ in range(2):
+        write_batch(rows, table, 0)
+    assert sorted(r.n for r in read_batches(spark, table, schema).collect()) == [0, 1, 2]
+    assert read_batches(spark, table, schema, before=0).isEmpty()
