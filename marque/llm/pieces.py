@@ -6,20 +6,31 @@ which a higher-order aggregate folds into one path. The scores of a BPE model
 are the order of its merges and no likelihoods, so the fold takes the edge
 with the best score that joins two neighbours until none is left, where a
 unigram model would add up scores. The result equals the library's.
+
+Words are cut further where no piece holds both neighbours. A task notes a
+chunk of texts as numbers into a list of the chunk's distinct words, so each
+word travels once for a chunk and not for each place where it stands.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
-from functools import lru_cache
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marque.llm.text import chunks, utf8
+from marque.session import new_work_dir
+
 #: Stands for a space in pieces.
 MARK = "▁"
 
@@ -31,6 +42,8 @@ LONG_WORD = 64
 
 _EDGES = "array<struct<rank:float,start:int,stop:int,id:int>>"
 
+_CHUNKS = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
+
 
 @lru_cache(1)
 def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
@@ -45,10 +58,17 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def _fold(word: Column, edges: Column) -> Column:
     """Token ids of ``word`` from the edges (rank, start, stop, id) of its lattice."""
 
-    def merge(cuts: Column, _: Column) -> Column:
-        joins_two = lambda e: F.coalesce(F.get(cuts, F.array_position(cuts, e["start"]).cast("int") + 1) == e["stop"], F.lit(False))
-        best = F.array_min(F.filter(edges, lambda e: F.array_contains(cuts, e["start"]) & joins_two(e)))
-        return _with(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= b["start"]) | (c >= b["stop"]))))
+    def merge(state: Column, _: Column) -> Column:
+        # an edge with one cut inside joins two neighbours
+        best = F.array_min(F.filter(state["edges"], lambda e: e["cuts"] == 1))
+        return _with(best, lambda b: F.when(b.isNull(), state).otherwise(F.struct(
+            F.filter(state["cuts"], lambda c: (c <= b["start"]) | (c >= b["stop"])).alias("cuts"),
+            F.transform(F.filter(state["edges"], lambda e: beside(e, b) | around(e, b)), lambda e: edge(e, e["cuts"] - around(e, b).cast("int"))).alias("edges"),
+        )))
+
+    beside = lambda e, b: (e["stop"] <= b["start"]) | (e["start"] >= b["stop"])
+    around = lambda e, b: (e["start"] <= b["start"]) & (e["stop"] >= b["stop"]) & (e["id"] != b["id"])
+    edge = lambda e, cuts: F.struct(e["rank"].alias("rank"), e["start"].alias("start"), e["stop"].alias("stop"), e["id"].alias("id"), cuts.alias("cuts"))
 
     def ids(start: Column, stop: Column) -> Column:
         found = F.filter(edges, lambda e: (e["start"] == start) & (e["stop"] == stop))
@@ -62,7 +82,9 @@ def _fold(word: Column, edges: Column) -> Column:
         spans = F.arrays_zip(F.slice(cuts, F.lit(1), last).alias("start"), F.slice(cuts, F.lit(2), last).alias("stop"))
         return F.flatten(F.transform(spans, lambda s: ids(s["start"], s["stop"])))
 
-    return _with(F.aggregate(F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(0), F.length(word)), merge), path)
+    joining = F.transform(F.filter(edges, lambda e: e["stop"] - e["start"] > 1), lambda e: edge(e, e["stop"] - e["start"] - 1))
+    start = F.struct(F.sequence(F.lit(0), F.length(word)).alias("cuts"), joining.alias("edges"))
+    return _with(F.aggregate(F.sequence(F.lit(1), F.length(word)), start, merge, lambda state: state["cuts"]), path)
 
 
 def encode_words(words: DataFrame, model: str) -> DataFrame:
@@ -75,6 +97,7 @@ def encode_words(words: DataFrame, model: str) -> DataFrame:
     starts = short.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     parts = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(F.length("word"), F.col("start") + longest))).alias("stop"))
     edges = parts.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("stop") - F.col("start"))).join(pieces, "piece", "left")
+    edges = edges.where("id is not null or stop = 1")  # one row at least for each word
     lattices = edges.groupBy("word").agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("rank", "start", "stop", "id"))).cast(_EDGES).alias("edges"))
 
     @F.pandas_udf("array<int>")
@@ -87,6 +110,56 @@ def encode_words(words: DataFrame, model: str) -> DataFrame:
     )
 
 
+class WordNumbers(dict):
+    """The numbers of the parts of each word, which are cut where no piece of
+    the model holds both neighbours. ``parts`` has all parts by number."""
+
+    def __init__(self, neighbours: frozenset[str]):
+        self.neighbours, self.parts = neighbours, {}
+
+    def __missing__(self, word: str) -> list[int]:
+        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours), len(word)]
+        self[word] = numbers = [self.parts.setdefault(word[a:b], len(self.parts)) for a, b in zip(cuts, cuts[1:])]
+        return numbers
+
+
+@lru_cache(1)
+def neighbours(model: str) -> frozenset[str]:
+    """All pairs of neighbouring characters in the model's pieces."""
+    library = load_model(model)
+    return frozenset(piece[i : i + 2] for piece in map(library.id_to_piece, range(library.vocab_size())) for i in range(len(piece) - 1))
+
+
+def _number_words(batches: Iterable[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    find, pack = re.compile(WORD).findall, zstandard.ZstdCompressor().compress
+    for doc_ids, texts in chunks(batches):
+        numbers, sizes, codes = WordNumbers(neighbours(model)), [], []
+        for text in texts:
+            words = find(MARK + text.decode("utf-8", "replace").replace(" ", MARK)) if text else []
+            codes.append(np.array([n for word in words for n in numbers[word]], "<u4"))
+            sizes.append(len(codes[-1]))
+        # the first bytes of all numbers, then the second: mostly zeros, which pack well
+        planes = np.concatenate(codes).view("u1").reshape(-1, 4).T.tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip((doc_ids, sizes, pack(planes), list(numbers.parts)), _CHUNKS)], schema=_CHUNKS)
+
+
+def _number_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for doc_ids, sizes, codes, tokens in zip(*batch.columns):
+            codes = np.frombuffer(unpack(codes.as_py()), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
+            ends = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
+            if len(codes):
+                lengths = tokens.values.value_lengths().to_numpy()
+                starts, lengths = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
+                after = np.concatenate([[0], np.cumsum(lengths)])
+                places = np.arange(after[-1]) + np.repeat(starts - after[:-1], lengths)
+                ids, ends = tokens.values.flatten().to_numpy()[places], after[ends]
+            else:
+                ids = np.zeros(0, np.int32)
+            yield pa.RecordBatch.from_pydict({"doc_id": doc_ids.values, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
+
+
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, ids) with the SentencePiece token ids of each text of ``docs``.
 
@@ -96,12 +169,16 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     ignored.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    marked = F.when(F.length("text") > 0, F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK))))
-    docs = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(marked, F.lit(WORD), F.lit(0)).alias("words"))
-    places = docs.select("doc_id", "row", F.posexplode_outer("words").alias("place", "word"))
-    known = encode_words(places.select("word").where("word is not null").distinct(), model)
-    found = places.join(known, "word", "left").groupBy("doc_id", "row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("found"))
-    return found.select("doc_id", F.flatten(F.filter(F.transform("found", lambda f: f["ids"]), lambda x: x.isNotNull())).alias("ids"))
+    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()).mapInArrow(
+        partial(_number_words, model=model), "doc_ids array<long>, sizes array<int>, codes binary, words array<string>"
+    )
+    table = new_work_dir(docs.sparkSession, "numbered-words")
+    numbered.select(F.monotonically_increasing_id().alias("chunk"), "*").write.option("compression", "zstd").parquet(table)
+    numbered = docs.sparkSession.read.parquet(table)
+    places = numbered.select("chunk", F.posexplode("words").alias("place", "word"))
+    known = encode_words(places.select("word").distinct(), model)
+    tokens = places.join(known, "word").groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("place", "ids")))["ids"].alias("tokens"))
+    return numbered.join(tokens, "chunk", "left").select("doc_ids", "sizes", "codes", "tokens").mapInArrow(_number_tokens, "doc_id long, ids array<int>")
 
 
 def decoded(ids: Column, model: str | None = None) -> Column:
