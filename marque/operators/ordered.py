@@ -125,17 +125,21 @@ def dense_keys(
     order_cols: list[str],
     key_col: str,
     layout: IdLayout,
+    width: Column | None = None,
 ) -> DataFrame:
     """Number rows 1..n without gaps in the order of ``order_cols``.
 
+    With ``width`` a row takes that many numbers and gets the first of them.
+
     ``order_cols[0]`` must be an id distributed like the layout's ids (for
     example the first row id of each distinct entity); later columns break
     ties. Rows are numbered inside their bucket and shifted by the row count
     of all earlier buckets.
     """
+    width = F.lit(1) if width is None else width
     keyed = df.withColumn(_BUCKET, layout.bucket(F.col(order_cols[0]))).repartition(_BUCKET)
     counts = df.groupBy(layout.bucket(F.col(order_cols[0])).alias(_BUCKET)).agg(
-        F.count(F.lit(1)).alias("_n")
+        F.sum(width).alias("_n")
     )
     offsets = counts.select(
         _BUCKET,
@@ -146,9 +150,10 @@ def dense_keys(
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = keyed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order_cols))
+    so_far = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    numbered = keyed.withColumn("_rn", F.sum(width).over(so_far) - width + 1)
     return (
         numbered.join(offsets, _BUCKET, "left")
         .withColumn(key_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))

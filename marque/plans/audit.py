@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from marque.functions import text as T
 from marque.functions.dates import parse_iso_date
+from marque.operators.joins import null_safe_join
 from marque.operators.ordered import IdLayout
 from marque.plans import cleaning as C
 
@@ -139,16 +140,16 @@ def catalog_quality_report(
         F.count_if(body & bad_intro).cast("bigint").alias("bad_introduced"),
         F.count_if(body & bad_disc).cast("bigint").alias("bad_discontinued"),
     )
-    repaired = C.repaired_rows(raw, known, layout)
-    kept = C.drop_duplicate_rows(repaired.select("row_id", *C.CLEAN_COLUMNS)).select(
-        F.col("row_id").alias("_kept_id")
-    )
-    removed = (
-        repaired.join(kept, repaired["row_id"] == kept["_kept_id"], "left_anti")
+    # the first row of equal ones stays; all other data rows of a file are duplicates
+    kept = (
+        C.repaired_rows(raw, known, layout)
+        .groupBy(*C.CLEAN_COLUMNS)
+        .agg(F.min_by("export_file", "row_id").alias("export_file"))
         .groupBy("export_file")
-        .agg(F.count(F.lit(1)).alias("duplicate_rows"))
+        .agg(F.count(F.lit(1)).alias("_kept"))
     )
-    return per_file.join(removed, "export_file", "left").select(
+    removed = F.col("total_rows") - F.col("footer_rows") - F.coalesce("_kept", F.lit(0))
+    return null_safe_join(per_file, kept, ["export_file"], "left").select(
         "export_file",
         "total_rows",
         "footer_rows",
@@ -156,7 +157,7 @@ def catalog_quality_report(
         "swapped_rows",
         "bad_introduced",
         "bad_discontinued",
-        F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        removed.cast("bigint").alias("duplicate_rows"),
     )
 
 

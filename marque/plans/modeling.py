@@ -17,12 +17,14 @@ All joins treat null as equal to null.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marque.operators.joins import null_safe_join
 from marque.operators.ordered import IdLayout, dense_keys, plan_layout
+from marque.session import checkpoint_root
 
 NAME_COLUMNS = ["Brand", "Model", "Derivative"]
 
@@ -37,14 +39,6 @@ def _firsts(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.min("row_id").alias("first_row_id"))
 
 
-@dataclass
-class ModelTables:
-    brands: DataFrame
-    models: DataFrame
-    derivatives: DataFrame
-    vehicle_info: DataFrame
-
-
 def dim_brands(cars: DataFrame, layout: IdLayout) -> DataFrame:
     """(BrandID, Brand, first_row_id): one row per distinct brand."""
     return dense_keys(_firsts(cars, ["Brand"]), ["first_row_id"], "BrandID", layout)
@@ -61,8 +55,16 @@ def dim_derivatives_by_name(cars: DataFrame, models: DataFrame, layout: IdLayout
     """(DerivativeID, Derivative, ModelID, first_row_id): distinct (Model,
     Derivative) pairs matched to every model with that name."""
     pairs = _firsts(cars, ["Model", "Derivative"])
-    matched = null_safe_join(pairs, models.select("Model", "ModelID"), ["Model"], "left")
-    return dense_keys(matched, ["first_row_id", "ModelID"], "DerivativeID", layout)
+    sizes = models.groupBy("Model").agg(F.count(F.lit(1)).alias("_models"))
+    # numbered before the fan-out: a pair takes one key for each of its models
+    keyed = dense_keys(
+        null_safe_join(pairs, sizes, ["Model"]), ["first_row_id"], "_first_key", layout, F.col("_models")
+    )
+    place = F.row_number().over(Window.partitionBy("Model").orderBy("ModelID"))
+    matched = null_safe_join(keyed, models.select("Model", "ModelID", place.alias("_place")), ["Model"])
+    return matched.withColumn("DerivativeID", F.col("_first_key") + F.col("_place") - 1).drop(
+        "_models", "_first_key", "_place"
+    )
 
 
 def vehicle_info_by_name(cars: DataFrame, derivatives: DataFrame) -> DataFrame:
@@ -96,21 +98,44 @@ def vehicle_info_by_path(cars: DataFrame, derivatives: DataFrame) -> DataFrame:
     ).select("DerivativeID", "Introduced", "Discontinued", "first_row_id")
 
 
+@dataclass
+class ModelTables:
+    """The four tables of ``cars``, each planned when first asked for.
+
+    Tables that others take keys from are written once as checkpoints, so no
+    later table computes them again.
+    """
+
+    cars: DataFrame
+    layout: IdLayout
+    by_path: bool
+
+    @cached_property
+    def brands(self) -> DataFrame:
+        return dim_brands(self.cars, self.layout).checkpoint()
+
+    @cached_property
+    def models(self) -> DataFrame:
+        return dim_models(self.cars, self.brands, self.layout).checkpoint()
+
+    @cached_property
+    def derivatives(self) -> DataFrame:
+        build = dim_derivatives_by_path if self.by_path else dim_derivatives_by_name
+        return build(self.cars, self.models, self.layout).checkpoint()
+
+    @cached_property
+    def vehicle_info(self) -> DataFrame:
+        build = vehicle_info_by_path if self.by_path else vehicle_info_by_name
+        return build(self.cars, self.derivatives)
+
+
 def normalize(clean: DataFrame, keys: str = "name", layout: IdLayout | None = None) -> ModelTables:
     """Build the four tables in the given key mode (``name`` or ``path``)."""
-    cars = model_input(clean)
-    layout = layout or plan_layout(cars, "row_id")
-    brands = dim_brands(cars, layout)
-    models = dim_models(cars, brands, layout)
-    if keys == "name":
-        derivatives = dim_derivatives_by_name(cars, models, layout)
-        info = vehicle_info_by_name(cars, derivatives)
-    elif keys == "path":
-        derivatives = dim_derivatives_by_path(cars, models, layout)
-        info = vehicle_info_by_path(cars, derivatives)
-    else:
+    if keys not in ("name", "path"):
         raise ValueError(f"keys must be 'name' or 'path', not {keys!r}")
-    return ModelTables(brands, models, derivatives, info)
+    checkpoint_root(clean.sparkSession)
+    cars = model_input(clean)
+    return ModelTables(cars, layout or plan_layout(cars, "row_id"), keys == "path")
 
 
 TAGGED_SCHEMA = (
