@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marque.operators.components import connected_components, links_through_items
+from marque.operators.joins import null_safe_join
 
 
 def model_name_clusters(clean: DataFrame) -> DataFrame:
@@ -55,14 +56,15 @@ def brand_scores(train: DataFrame, rows: DataFrame, smoothing: float = 0.01) ->
     """
     by_model = _name_votes(train, "Model")
     by_deriv = _name_votes(train, "Derivative")
-    cand = (
-        rows.join(by_model, "Model").select("row_id", "Brand")
-        .unionByName(rows.join(by_deriv, "Derivative").select("row_id", "Brand"))
+    # far fewer than rows: each pair of names is scored once
+    names = rows.select("Model", "Derivative").distinct()
+    candidates = (
+        names.join(by_model, "Model").select("Model", "Derivative", "Brand")
+        .unionByName(names.join(by_deriv, "Derivative").select("Model", "Derivative", "Brand"))
         .distinct()
     )
     scored = (
-        cand.join(rows, "row_id")
-        .join(by_model, ["Model", "Brand"], "left")
+        candidates.join(by_model, ["Model", "Brand"], "left")
         .join(by_deriv, ["Derivative", "Brand"], "left")
         .withColumn(
             "_score",
@@ -70,12 +72,12 @@ def brand_scores(train: DataFrame, rows: DataFrame, smoothing: float = 0.01) ->
             + F.log(F.coalesce("_p_Derivative", F.lit(0.0)) + smoothing),
         )
     )
-    best = scored.groupBy("row_id").agg(
+    best = scored.groupBy("Model", "Derivative").agg(
         F.max_by("Brand", F.struct("_score", "Brand")).alias("predicted_brand"),
         F.max("_score").alias("_best"),
         F.sum(F.exp("_score")).alias("_mass"),
     )
-    return best.select(
+    return null_safe_join(rows, best, ["Model", "Derivative"]).select(
         "row_id", "predicted_brand", (F.exp("_best") / F.col("_mass")).alias("confidence")
     )
 
