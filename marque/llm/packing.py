@@ -26,6 +26,9 @@ from marque.session import new_work_dir
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens that stand for their whole name wherever it occurs in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: Pieces that are packed together in one task.
 GROUP_PIECES = 100_000
 
@@ -34,11 +37,10 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
 
 @lru_cache(1)
 def tokenizer(ranks: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a rank file. Names of special tokens
-    in a text are ordinary text."""
+    """The byte-level BPE tokenizer of a rank file, with ``SPECIAL_TOKENS``."""
     with open(ranks, "rb") as lines:
         pairs = map(bytes.split, lines)
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={b64decode(a): int(b) for a, b in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
 def _cut(batches: Iterable[pa.RecordBatch], ranks: str, end: int, capacity: int) -> Iterator[pa.RecordBatch]:
@@ -46,7 +48,7 @@ def _cut(batches: Iterable[pa.RecordBatch], ranks: str, end: int, capacity: int)
     for doc_ids, texts in chunks(batches, 1 << 20):
         rows = []
         for doc_id, text in zip(doc_ids, texts):
-            ids = np.append(encode(text.decode("utf-8", "replace"), disallowed_special=()), end).astype("<u4")
+            ids = np.append(encode(text.decode("utf-8", "replace"), allowed_special="all"), end).astype("<u4")
             stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             rows += [(doc_id, n, max(0, stop - capacity), min(stop, capacity), ids[max(0, stop - capacity) : stop].tobytes()) for n, stop in enumerate(stops)]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)

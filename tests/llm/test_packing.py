@@ -20,7 +20,6 @@ def test_round_trip(spark):
     rows += [(100, None), (None, "no id"), (None, "no id"), (101, " " * 5000 + "x" * 5000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int")
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = tokenized_pieces(docs, RANKS, capacity=256)
     places = place_pieces(pieces, 256)
     sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packed_sequences(pieces, places).collect()}
@@ -37,6 +36,13 @@ def test_round_trip(spark):
     assert found == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in rows if i is not None}
 
 
+def test_special_tokens_inside_a_text_are_single_ids(spark):
+    text = "Ends with  <|endoftext|><|endoftext|> x<|endoftext|"  # made up for the test
+    ids = np.frombuffer(tokenized_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS).first().ids, "<u4").tolist()
+    assert ids.count(50256) == 2
+    assert ids == Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.array(random.Random(8).choices(range(1, 101), k=2000))
     sequences, offsets = best_fit(lengths, 100)
