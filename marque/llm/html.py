@@ -22,6 +22,9 @@ HIDDEN = set("head script style template noscript iframe object svg math audio v
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = PARAGRAPHS | set("html body div section article aside header footer main nav address form fieldset li dt dd tr caption figcaption details summary option legend".split())
 
+#: What may stand in a head. Any other start tag ends it, as text does.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
+
 #: A start tag ends an open element of these names, looked for up to the named container.
 CLOSES = {
     **dict.fromkeys(BLOCKS - set("html body li dt dd tr caption option legend summary figcaption".split()), ({"p"}, {"td", "th", "li", "table", "button"})),
@@ -55,6 +58,8 @@ class TreeBuilder(HTMLParser):
         self.open = [self.made[0]]
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         ends, within = CLOSES.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1) if ends else ():
             if self.open[depth].tag in within:
@@ -72,6 +77,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # of all others HTML ignores the slash
+            self.open.pop()
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, 0, -1):
@@ -82,6 +89,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
+            self.open.pop()
         data = re.sub(r"[\x1c-\x1f]", " ", data)
         if self.open[-1].pre:
             self.open[-1].parts.append(data.replace("\n", BREAK).replace(" ", SPACE))

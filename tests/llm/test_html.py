@@ -10,6 +10,16 @@ def test_blocks_and_hidden_parts():
     assert visible_text(page) == "Home\n\nÜber uns\n\nOne bold line\nnext\n\nTwo & three\n\nFour"
 
 
+def test_head_without_end_tag():
+    assert visible_text("<html><head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<head>\n<meta charset=utf-8><script>x</script>\nHello <b>you</b>") == "Hello you"
+    assert visible_text("<head><noscript><img src=x></noscript><style>p{}</style></head>Hello") == "Hello"
+
+
+def test_self_closed_drawings_and_formulas():
+    assert visible_text("<p>a <svg/>b <math />c <svg><path/><text>no</text></svg>d</p>") == "a b c d"
+
+
 def test_lists():
     assert visible_text("<ul><li>a<li>b<ol><li>x<li>y</ol></ul>z") == "- a\n- b\n  1. x\n  2. y\n\nz"
 
