@@ -25,13 +25,19 @@ BLOCKS = PARAGRAPHS | set("html body div section article aside header footer mai
 #: What may stand in a head. Any other start tag ends it, as text does.
 IN_HEAD = set("base link meta noframes noscript script style template title".split())
 
+#: Rows and cells in these, other than a table, are no part of the table around them.
+TABLES = set("table template noscript iframe svg math".split())
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+ROW_HOLDERS = ROW_GROUPS | TABLES
+CELL_HOLDERS = ROW_HOLDERS | {"tr"}
+
 #: A start tag ends an open element of these names, looked for up to the named container.
 CLOSES = {
     **dict.fromkeys(BLOCKS - set("html body li dt dd tr caption option legend summary figcaption".split()), ({"p"}, {"td", "th", "li", "table", "button"})),
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "option": ({"option"}, {"select"}), "tr": ({"tr", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "body": ({"head"}, set()), **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, {"table"})),
+    "option": ({"option"}, {"select"}), "tr": ({"tr", "caption"}, ROW_HOLDERS),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, CELL_HOLDERS)),
+    "body": ({"head"}, set()), **dict.fromkeys(ROW_GROUPS, (ROW_GROUPS | {"caption"}, TABLES)),
 }
 
 #: Stand for edges of lines and paragraphs, which fall together, for breaks and
@@ -63,6 +69,8 @@ class TreeBuilder(HTMLParser):
         ends, within = CLOSES.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1) if ends else ():
             if self.open[depth].tag in within:
+                if tag in ROW_GROUPS | {"tr", "td", "th"}:  # parts of a table end all that stands between them
+                    del self.open[depth + 1 :]
                 break
             if self.open[depth].tag in ends:
                 del self.open[depth:]
@@ -92,7 +100,8 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
             self.open.pop()
         data = re.sub(r"[\x1c-\x1f]", " ", data)
-        if self.open[-1].pre:
+        between_cells = self.open[-1].tag in CELL_HOLDERS and not data.strip(" \t\n\f\r")
+        if self.open[-1].pre and not between_cells:
             self.open[-1].parts.append(data.replace("\n", BREAK).replace(" ", SPACE))
         else:
             self.open[-1].parts.append(re.sub(r"[ \t\n\f\r]+", " ", data))
@@ -114,7 +123,7 @@ def _table(rows: list[list[str]]) -> str:
 
 def _render(element: Element) -> None:
     """Set the text of an element whose parts have theirs."""
-    tag, number, texts = element.tag, 0, []
+    tag, number, texts, cells = element.tag, 0, [], []
     for part in element.parts:
         if isinstance(part, str):
             texts.append(part)
@@ -126,19 +135,18 @@ def _render(element: Element) -> None:
             mark = f"{number}. " if tag == "ol" else "- "
             texts.append(LINE + mark + _lines(part.text).replace("\n\n", "\n").replace("\n", LINE + 2 * SPACE) + LINE)
         elif part.tag in ("td", "th") and tag == "tr":
-            element.rows.append(" ".join(_lines(part.text).replace(SPACE, " ").split()))
-        elif part.tag == "tr" and part.rows:
-            element.rows.append(part.rows)
-        elif part.tag in ("thead", "tbody", "tfoot") and tag == "table":
+            cells.append(" ".join(_lines(part.text).replace(SPACE, " ").split()))
+        else:  # text between cells stands before the table
             element.rows += part.rows
             texts.append(part.text)
-        else:
-            texts.append(part.text)
+    if cells:
+        element.rows.insert(0, cells)
     text = "".join(texts)
     if tag == "br":
         text = BREAK
-    elif element.rows and tag not in ("tr", "thead", "tbody", "tfoot"):
+    elif element.rows and tag not in ROW_GROUPS | {"tr"}:
         text += LINE + _table(element.rows) + LINE
+        element.rows = []
     edge = PARAGRAPH if tag in PARAGRAPHS else LINE if tag in BLOCKS else ""
     element.text = edge + text + edge
     element.parts = []

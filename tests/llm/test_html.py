@@ -29,6 +29,16 @@ def test_tables_are_aligned():
     assert visible_text(page) == "Name   Size\nAlpha  1\nB      22"
 
 
+def test_tables_keep_text_in_odd_places():
+    assert visible_text("<table><tr><td>a</td><form><td>b</td></form></tr><tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert visible_text("<table><form><tbody><tr><td>a<td>b</tbody></form></table>") == "a  b"
+    assert visible_text("<table><tr><td>a<tbody><tr><td>b</table>") == "a\nb"
+    assert visible_text("<table><tr>note<td>a</td><div>more</div></tr></table>") == "note\nmore\na"
+    assert visible_text("<div><tbody><tr><td>a</td></tr></tbody></div>") == "a"
+    assert visible_text("<table><tbody><template><tr><td>no</td></tr></template><tr><td>a<noscript><td>no</noscript></table>") == "a"
+    assert visible_text("<pre><table>\n<tr>\n  <td>a</td>\n</tr></table></pre>") == "a"
+
+
 def test_pre_keeps_its_lines():
     assert visible_text("<p>a</p><pre>x\n  y</pre>") == "a\n\nx\n  y"
 
