@@ -4,13 +4,13 @@ Each stage takes (spark, docs, root) and returns a DataFrame, which is written
 and read again as the next stage's documents. All but the last return the
 columns of the documents they got. ``root`` is the folder of the tables.
 
-Rows without ``doc_id`` pass the stages that remove documents, since nothing
-can name them; they are searched for secrets and packed like all others.
+The stages that remove documents decide for each row, whether its ``doc_id``
+is missing or repeated or not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marque.llm.exact import group_copies
@@ -22,24 +22,49 @@ from marque.llm.text import read_documents
 from marque.session import new_work_dir
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``removed``."""
-    return docs.join(removed.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number ``_row`` for each row, and (doc_id, text) with that number as ``doc_id``.
+
+    They are written once, so that a row has the same number in every read."""
+    table = new_work_dir(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(table)
+    rows = docs.sparkSession.read.parquet(table)
+    return rows, rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The rows in ``groups`` (_row, group) other than the first of each group.
+
+    The first is the least by ``order``, then by ``doc_id``, nulls last."""
+    rank = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "_row")
+    members = rows.select("_row", rank.alias("rank")).join(groups, "_row")
+    first = members.groupBy("group").agg(F.min("rank").alias("rank")).select("rank._row")
+    return groups.join(first, "_row", "left_anti")
+
+
+def _without(rows: DataFrame, removed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``rows`` without those whose ``_row`` is in ``removed``."""
+    return rows.join(removed.select("_row"), "_row", "left_anti").select(columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove the documents that the quality classifier rejects."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    rows, texts = _numbered(docs)
+    return _without(rows, judge_quality(texts).where("not kept").withColumnRenamed("doc_id", "_row"), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each text, white space aside."""
-    return _without(docs, group_copies(docs).where("not kept"))
+    """Keep one document of each text, white space aside: the longest, then the first."""
+    rows, texts = _numbered(docs)
+    groups = group_copies(texts).where("group_size > 1").selectExpr("doc_id _row", "keep_id group")
+    return _without(rows, _all_but_first(rows, groups, -F.length(F.coalesce("text", F.lit("")))), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    rows, texts = _numbered(docs)
+    groups = near_duplicate_groups(texts).selectExpr("doc_id _row", "component_id group")
+    return _without(rows, _all_but_first(rows, groups), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
