@@ -82,9 +82,10 @@ def _compare_cells(table: pa.Table, distance: int) -> pa.Table:
     edges = np.flatnonzero(np.r_[True, (np.diff(groups) != 0) | (np.diff(keys) != 0), True])
     links = []
     for start, stop in zip(edges[:-1][np.diff(edges) > 1], edges[1:][np.diff(edges) > 1]):
-        links += [(nodes[start + a], nodes[start + b]) for a, b in joining_links(prints[start:stop], distance)]
-    a, b = zip(*links) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        links += [(start + a, start + b) for a, b in joining_links(prints[start:stop], distance)]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    prints = prints.view(np.int64)
+    return pa.table({"a": nodes[a], "a_print": prints[a], "b": nodes[b], "b_print": prints[b]})
 
 
 def bit_masks(distance: int, count: int) -> list[int]:
@@ -121,7 +122,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
     cells = nodes.select(
         "*", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("groups", "key")
     ).withColumn("bucket", F.pmod(F.xxhash64("groups", "key"), F.lit(1 + count * len(masks) // BUCKET_ROWS)))
-    links = cells.groupBy("bucket").applyInArrow(lambda t: _compare_cells(t, distance), "a long, b long")
-    labels = connected_components(nodes.select("node"), links)
-    named = nodes.join(labels, "node").select("fingerprint", F.col("label").alias("component_id"))
+    links = cells.groupBy("bucket").applyInArrow(lambda t: _compare_cells(t, distance), "a long, a_print long, b long, b_print long")
+    # an id may stand for several fingerprints, which only links join
+    both = lambda node, fingerprint: F.struct(F.col(node).alias("id"), F.col(fingerprint).alias("fingerprint"))
+    labels = connected_components(
+        nodes.select(both("node", "fingerprint").alias("node")), links.select(both("a", "a_print").alias("a"), both("b", "b_print").alias("b"))
+    )
+    named = labels.select("node.fingerprint", F.col("label.id").alias("component_id"))
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

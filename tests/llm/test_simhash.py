@@ -75,5 +75,11 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_an_id_with_several_texts(spark):
+    rows = [(7, "a b c"), (7, "x y z"), (7, "k l m"), (9, "x y z"), (3, "k l m")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (7, 3), (7, 7), (7, 7), (9, 7)]
+
+
 def test_fingerprint_of_few_words():
     assert fingerprint(b"") == 0 and fingerprint(b"A b") % 2**64 == xxh64_intdigest(b"a b", 42)
