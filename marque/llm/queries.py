@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.llm import exact, html, packing, passages, pieces, quality, rules, secrets, simhash, warc
+from marque.llm import conversations, embeddings, exact, html, packing, passages, pieces, quality, rules, secrets, simhash, warc
 from marque.llm.text import read_documents
 from marque.session import new_work_dir
 
@@ -73,3 +73,14 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece tokens of each document and the digest of the text they decode to."""
     tokens = pieces.encode(read_documents(spark, root))
     return tokens.select("doc_id", "ids", F.sha2(pieces.decoded(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near copies of each embedding, its group, and whether it stands for the group."""
+    groups = embeddings.near_vector_groups(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def audit_conversations(turns: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that repair it and the digest of the result."""
+    return conversations.report_repairs(conversations.repair_conversations(turns))
