@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.llm import conversations, embeddings, exact, html, packing, passages, pieces, quality, rules, secrets, simhash, warc
+from marque.llm import conversations, embeddings, exact, html, packing, passages, periods, pieces, quality, rules, secrets, simhash, warc
 from marque.llm.text import read_documents
 from marque.session import new_work_dir
 
@@ -84,3 +84,17 @@ def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def audit_conversations(turns: DataFrame) -> DataFrame:
     """Faults of each conversation, the cheapest edits that repair it and the digest of the result."""
     return conversations.report_repairs(conversations.repair_conversations(turns))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the longest and
+    the digests of all of them and of the text without their repeats."""
+    found = periods.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
