@@ -57,21 +57,37 @@ def array_elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def number_text(value: Column, kind: Column) -> Column:
+    """A VARIANT number in plain decimal digits, without exponent or needless zeros."""
+    digits = F.format_string("%.340f", F.try_variant_get(value, "$", "double"))
+    plain = F.rtrim(F.rtrim(digits, F.lit("0")), F.lit("."))
+    return F.when(kind.isin("DOUBLE", "FLOAT"), F.when(plain == "-0", "0").otherwise(plain)).otherwise(F.to_json(value))
+
+
 def scalar_text(value: Column, path: str, allow_bool: bool) -> Column:
     """Text of a string, number (or boolean) property; null for anything else.
 
-    A string gives its value, a number its JSON text. Objects, arrays, JSON
-    null and absent properties give null.
+    A string gives its value, a number its plain digits, a boolean its JSON text.
+    Objects, arrays, JSON null and absent properties give null.
     """
     prop = F.try_variant_get(value, path, "variant")
     kind = F.schema_of_variant(prop)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    if allow_bool:
-        numeric = numeric | (kind == "BOOLEAN")
-    return (
-        F.when(kind == "STRING", F.try_variant_get(prop, "$", "string"))
-        .when(numeric, F.to_json(prop))
+    text = F.when(kind == "STRING", F.try_variant_get(prop, "$", "string")).when(
+        kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), number_text(prop, kind)
     )
+    return text.when(kind == "BOOLEAN", F.to_json(prop)) if allow_bool else text
+
+
+def text_value(text: Column) -> Column:
+    """A text as a VARIANT string."""
+    return F.try_variant_get(F.parse_json(F.to_json(F.array(text))), "$[0]", "variant")
+
+
+def with_property(value: Column, key: str, new: Column) -> Column:
+    """The VARIANT object ``value`` with the property ``key`` set to the VARIANT ``new``."""
+    members = F.try_variant_get(value, "$", "map<string,variant>")
+    others = F.map_filter(members, lambda name, _: name != F.lit(key))
+    return F.parse_json(F.to_json(F.map_concat(others, F.create_map(F.lit(key), new))))
 
 
 def _plain_numbers(text: Column) -> Column:

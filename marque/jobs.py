@@ -18,6 +18,7 @@ from marque.plans import analytics as AN
 from marque.plans import audit as A
 from marque.plans import cleaning as C
 from marque.plans import documents as D
+from marque.plans import lead_edits as LE
 from marque.plans import leads as L
 from marque.plans import modeling as M
 from marque.plans import names as NM
@@ -25,6 +26,7 @@ from marque.plans import requests as R
 from marque.plans import snapshot as SN
 from marque.session import checkpoint_root, new_work_dir
 from marque.sources import export_csv as X
+from marque.sources import lead_store
 from marque.sources.tables import read_table, stream_table
 from marque.streaming import feeds as FD
 from marque.streaming import incremental as INC
@@ -253,6 +255,14 @@ def preview_tables(spark: SparkSession, root: str) -> DataFrame:
     return M.preview(_tables(spark, root, "name"))
 
 
+def update_model_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The model tables of the prior snapshot brought up to date with the newly
+    cleaned catalog, every key kept, as one tagged union."""
+    old = M.normalize(read_table(spark, root, "catalog_snapshot"), keys="path")
+    layout = _layout(spark, root)
+    return M.tagged_tables(M.update_tables(M.table_shapes(old), _clean_once(spark, root, layout), layout))
+
+
 # ---- brand documents ------------------------------------------------------
 
 
@@ -275,12 +285,7 @@ def catalog_introduced_after(spark: SparkSession, root: str, cutoff: str = DEFAU
 
 
 def _leads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "leads")
-
-
-def _lead_docs(spark: SparkSession, root: str) -> DataFrame:
-    """The lead collection for queries that parse ``doc``."""
-    return read_table(spark, root, "leads")
+    return lead_store.read_leads(spark, root)
 
 
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +306,7 @@ def introduced_after(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
 
 def currently_available(spark: SparkSession, root: str) -> DataFrame:
     """Derivatives in stored documents whose end date is an explicit JSON null."""
-    return L.currently_available(_lead_docs(spark, root))
+    return L.currently_available(_leads(spark, root))
 
 
 def derivatives_by_model(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
@@ -332,7 +337,7 @@ def leads_top_models(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_derivative_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per brand and model: documents, derivative entries and entries still available."""
-    return L.lead_derivative_counts(_lead_docs(spark, root))
+    return L.lead_derivative_counts(_leads(spark, root))
 
 
 def leads_catalog_match(spark: SparkSession, root: str) -> DataFrame:
@@ -342,12 +347,23 @@ def leads_catalog_match(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_document_issues(spark: SparkSession, root: str) -> DataFrame:
     """Structural gaps of every stored document, with how often each occurs."""
-    return L.lead_document_issues(_lead_docs(spark, root))
+    return L.lead_document_issues(_leads(spark, root))
 
 
 def duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
     """Documents stored more than once under different ids, with the first stored copy."""
-    return L.duplicate_leads(_lead_docs(spark, root))
+    return L.duplicate_leads(_leads(spark, root))
+
+
+def complete_lead_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents with missing launch dates filled from the cleaned catalog."""
+    completed = LE.complete_launch_dates(_leads(spark, root), derivative_lifespan(spark, root))
+    return completed.select("Brand", "id", "doc", "Models", "filled", "still_missing")
+
+
+def repair_lead_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents under their known brand where only case or edge white space differed."""
+    return LE.repair_brands(_leads(spark, root), read_table(spark, root, "known_brands")).select("Brand", "id", "old_brand", "doc")
 
 
 def lead_report(
@@ -446,6 +462,9 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return R.request_outcomes(_requests(spark, root), _leads(spark, root), _checkpointed(spark))
 
 
+def recover_skipped_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Good documents that failed requests left unstored behind their first bad one."""
+    return R.recover_skipped_documents(_requests(spark, root), _leads(spark, root), _checkpointed(spark))
 
 # ---- catalog reports ------------------------------------------------------
 
@@ -514,7 +533,7 @@ def near_duplicate_derivatives(spark: SparkSession, root: str) -> DataFrame:
 
 def model_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Brand-model pairs linked through shared derivative names, as connected components."""
-    return NM.model_name_clusters(_clean(spark, root))
+    return NM.model_name_clusters(_clean_once(spark, root).select(*M.NAME_COLUMNS).distinct())
 
 
 def brand_from_names(spark: SparkSession, root: str) -> DataFrame:

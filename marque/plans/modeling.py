@@ -220,3 +220,57 @@ def write_tables(tables: ModelTables, out_dir: str, fmt: str = "parquet") -> Non
     """Write the four tables under ``out_dir``, a path not written before."""
     for name, df in table_shapes(tables).items():
         write_table(df, f"{out_dir.rstrip('/')}/{name}", fmt)
+
+
+def _with_new_keys(old: DataFrame, found: DataFrame, path: list[str], key: str, layout: IdLayout) -> DataFrame:
+    """``old`` (path, key) and the entries of ``found`` it lacks, numbered after its largest key."""
+    new = null_safe_join(found, old.select(path), path, "left_anti")
+    last = old.agg(F.coalesce(F.max(key), F.lit(0)).alias("_last"))  # one row
+    numbered = dense_keys(new, ["first_row_id"], key, layout).join(F.broadcast(last))
+    return old.select(*path, key).unionByName(numbered.select(*path, (F.col("_last") + F.col(key)).alias(key)))
+
+
+def update_tables(tables: dict[str, DataFrame], clean: DataFrame, layout: IdLayout | None = None) -> dict[str, DataFrame]:
+    """Bring the four tables up to date with a newly cleaned catalog.
+
+    ``tables`` are brands, models, derivatives and vehicle_info with their published
+    columns, keyed by path. Every key handed out stays. Entries that only the
+    catalog has get the keys that follow, in the order of their first row, and
+    nothing is removed. Updating again with the same catalog changes nothing.
+    """
+    checkpoint_root(clean.sparkSession)
+    cars = model_input(clean)
+    layout = layout or plan_layout(cars, "row_id")
+    old_models = null_safe_join(tables["models"], tables["brands"], ["BrandID"])
+    old_paths = null_safe_join(tables["derivatives"], old_models, ["ModelID"])
+    brands = _with_new_keys(tables["brands"], _firsts(cars, NAME_COLUMNS[:1]), NAME_COLUMNS[:1], "BrandID", layout).checkpoint()
+    models = _with_new_keys(old_models, _firsts(cars, NAME_COLUMNS[:2]), NAME_COLUMNS[:2], "ModelID", layout)
+    models = null_safe_join(models, brands, ["Brand"]).checkpoint()
+    derivatives = _with_new_keys(old_paths, _firsts(cars, NAME_COLUMNS), NAME_COLUMNS, "DerivativeID", layout)
+    derivatives = null_safe_join(derivatives, models.select("Brand", "Model", "ModelID"), ["Brand", "Model"]).checkpoint()
+    dates = ["DerivativeID", "Introduced", "Discontinued"]
+    new_dates = null_safe_join(cars.select(*NAME_COLUMNS, "Introduced", "Discontinued").distinct(), derivatives, NAME_COLUMNS)
+    return {
+        "brands": brands.select("BrandID", "Brand"),
+        "models": models.select("ModelID", "Model", "BrandID"),
+        "derivatives": derivatives.select("DerivativeID", "Derivative", "ModelID"),
+        "vehicle_info": tables["vehicle_info"].select(dates).unionByName(new_dates.select(dates)).distinct(),
+    }
+
+
+def tagged_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The four published tables as one tagged union, like :func:`tagged`."""
+    parts = [
+        tables[table].select(F.lit(table).alias("table"), F.col(id).alias("id"), F.col(name).alias("name"), parent)
+        for table, id, name, parent in (
+            ("brands", "BrandID", "Brand", F.lit(None).cast("bigint").alias("parent_id")),
+            ("models", "ModelID", "Model", F.col("BrandID").alias("parent_id")),
+            ("derivatives", "DerivativeID", "Derivative", F.col("ModelID").alias("parent_id")),
+        )
+    ]
+    dates = tables["vehicle_info"].select(
+        F.lit("vehicle_info").alias("table"), F.col("DerivativeID").alias("parent_id"),
+        F.col("Introduced").alias("introduced"), F.col("Discontinued").alias("discontinued"),
+    )
+    keyed = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return keyed.unionByName(dates, allowMissingColumns=True).select("table", "id", "name", "parent_id", "introduced", "discontinued")

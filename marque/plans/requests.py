@@ -15,8 +15,9 @@ never by a window over a group of equal rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marque.functions import json as J
@@ -141,37 +142,61 @@ def reject_id_conflicts(
     )
 
 
-def outcomes_and_documents(
+IDENTITY = ["request_id", "received_at", "source", "_body_hash", "_copy"]
+
+
+@dataclass(frozen=True)
+class Judged:
+    """Requests with their response, their elements, and the elements whose key was taken."""
+
+    outcomes: DataFrame
+    elements: DataFrame
+    clashing: DataFrame
+
+    def _documents(self, some: Column, *more: str) -> DataFrame:
+        kept = self.elements.join(self.outcomes.select(*IDENTITY, "stored", *more), IDENTITY).where(some)
+        own_id = F.concat_ws("-", F.col("request_id"), F.col("pos").cast("string"))
+        return kept.select(
+            "Brand", F.coalesce(F.col("id"), own_id).alias("id"), *IDENTITY, "pos", F.col("element").alias("doc"), *more
+        )
+
+    def stored(self) -> DataFrame:
+        """The documents before each request's first bad one."""
+        return self._documents(F.col("pos") < F.col("stored")).drop("source", "_body_hash", "_copy")
+
+    def recovered(self) -> DataFrame:
+        """The good documents behind it, with the reason their request failed."""
+        usable = F.coalesce(F.col("Brand") != "", F.lit(False))
+        skipped = self._documents((F.col("pos") > F.col("stored")) & usable, "reason")
+        place = [*IDENTITY, "pos"]
+        return skipped.join(self.clashing.select(place), place, "left_anti").drop("source", "_body_hash", "_copy")
+
+
+def judge_requests(
     requests: DataFrame,
     stored_keys: DataFrame,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The response of every request row and the documents it stores.
+) -> Judged:
+    """The response of every request row.
 
     The parsed requests and their elements feed several branches (missing
     brands, claims, conflicts, kept documents). ``materialize`` (for example
     a reliable checkpoint, or a persist inside a micro-batch) is applied to
     both so the bodies are parsed once.
     """
-    copies = request_copies(requests)
-    if materialize is not None:
-        copies = materialize(copies)
-    elements = _elements(copies)
-    if materialize is not None:
-        elements = materialize(elements)
-    ident = ["request_id", "received_at", "source", "_body_hash", "_copy"]
+    materialize = materialize or (lambda df: df)
+    copies = materialize(request_copies(requests))
+    elements = materialize(_elements(copies))
     missing = elements.where(F.col("Brand").isNull() | (F.col("Brand") == "")).select(
-        *ident, "pos", F.lit("missing_brand").alias("reason")
-    )
-    clashing = conflicts(elements, stored_keys).select(
-        *ident, "pos", F.lit("duplicate_id").alias("reason")
+        *IDENTITY, "pos", F.lit("missing_brand").alias("reason")
     )
+    clashing = conflicts(elements, stored_keys).select(*IDENTITY, "pos", F.lit("duplicate_id").alias("reason"))
     first_bad = (
         missing.unionByName(clashing)
-        .groupBy(*ident)
+        .groupBy(*IDENTITY)
         .agg(F.min(F.struct("pos", "reason")).alias("_bad"))
     )
-    judged = copies.join(first_bad, ident, "left")
+    judged = copies.join(first_bad, IDENTITY, "left")
     cls = F.col("body_class")
     status = (
         F.when(cls == "empty", F.lit(400))
@@ -190,25 +215,37 @@ def outcomes_and_documents(
         .otherwise(F.col("n_elements"))
     )
     outcomes = judged.select(
-        *ident,
+        *IDENTITY,
         status.cast("int").alias("status"),
         reason.alias("reason"),
         stored.cast("int").alias("stored"),
     )
-    kept = elements.join(outcomes.select(*ident, "stored"), ident).where(
-        F.col("pos") < F.col("stored")
-    )
-    documents = kept.select(
-        "Brand",
-        F.coalesce(
-            F.col("id"), F.concat_ws("-", F.col("request_id"), F.col("pos").cast("string"))
-        ).alias("id"),
-        "request_id",
-        "pos",
-        "received_at",
-        F.col("element").alias("doc"),
+    return Judged(outcomes, elements, clashing)
+
+
+def outcomes_and_documents(
+    requests: DataFrame,
+    stored_keys: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The response of every request row and the documents it stores."""
+    judged = judge_requests(requests, stored_keys, materialize)
+    return judged.outcomes, judged.stored()
+
+
+def recover_skipped_documents(
+    requests: DataFrame,
+    leads: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Good documents that failed requests left unstored behind their first bad one.
+
+    Returns (Brand, id, request_id, pos, received_at, reason, doc). A document is good
+    if it has a brand and nobody stored or claimed its (Brand, id) before, so a
+    retry of a request recovers nothing more."""
+    return judge_requests(requests, leads, materialize).recovered().select(
+        "Brand", "id", "request_id", "pos", "received_at", "reason", "doc"
     )
-    return outcomes, documents
 
 
 def request_outcomes(

@@ -1,10 +1,100 @@
-"""The lead collection as a Spark table partitioned by Brand."""
+"""The lead collection that ingestion adds to and the lead queries read.
+
+Under a folder of tables it is the output ``leads`` (see
+:mod:`marque.sources.releases`), each part partitioned by Brand, or the plain table
+``leads.parquet`` as long as nothing was added. It can also be a catalog table.
+"""
 
 from __future__ import annotations
 
+import posixpath
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from marque.sources import releases
+from marque.sources.tables import MODELS, SCHEMAS, table_path
+
+COLUMNS = SCHEMAS["leads"].fieldNames()
+
+
+def _out(root: str) -> str:
+    return posixpath.join(root, "leads")
+
+
+def _folders(spark: SparkSession, root: str, other_than: str | None = None) -> list[str]:
+    parts = releases.current_parts(spark, _out(root))
+    if not parts:
+        return [table_path(root, "leads")]
+    return [p.folder for p in parts if other_than is None or p.writer != other_than]
+
+
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    # a plain table holds Brand in its files; the parts of one output are read together
+    outputs: dict[str, list[str]] = {}
+    for folder in folders:
+        outputs.setdefault(folder if folder.endswith(".parquet") else posixpath.dirname(folder), []).append(folder)
+    reader = spark.read.schema(SCHEMAS["leads"])
+    reads = [reader.option("basePath", out).parquet(*some).select(COLUMNS) for out, some in outputs.items()]
+    return reduce(DataFrame.unionByName, reads)
+
+
+def read_leads(spark: SparkSession, root: str) -> DataFrame:
+    """All stored documents of the collection under ``root``."""
+    return _read(spark, _folders(spark, root))
+
+
+def stored_before(spark: SparkSession, root: str, writer: str) -> DataFrame:
+    """The documents that others than ``writer`` stored."""
+    folders = _folders(spark, root, other_than=writer)
+    return _read(spark, folders) if folders else spark.createDataFrame([], SCHEMAS["leads"])
+
+
+def stored_by(spark: SparkSession, root: str, writer: str) -> DataFrame:
+    """The documents that ``writer`` added."""
+    folders = [p.folder for p in releases.current_parts(spark, _out(root)) if p.writer == writer]
+    return _read(spark, folders) if folders else spark.createDataFrame([], SCHEMAS["leads"])
+
+
+def branch(spark: SparkSession, root: str, new_root: str) -> None:
+    """Start a collection under ``new_root`` with the documents of the one under ``root``.
+
+    Nothing is copied, and what is added to either does not show in the other."""
+    releases.adopt(spark, _out(new_root), _folders(spark, root))
+
+
+def read_models(doc: str = "doc") -> F.Column:
+    """``Models`` of a document's JSON text; absent parts are null."""
+    return F.from_json(doc, StructType([StructField("Models", MODELS)]))["Models"]
+
+
+def add_documents(documents: DataFrame, root: str, writer: str | None = None, batch: int | None = None) -> None:
+    """Add documents to the collection under ``root``; stored ones never change.
+
+    ``documents`` has (Brand, id, doc) and, if known, request_id, pos and stored_at.
+    With ``writer`` and ``batch`` a batch is added once."""
+    spark = documents.sparkSession
+    branch(spark, root, root)
+    releases.add(spark, _out(root), lambda folder: write_documents(documents, folder), writer, batch)
+
+
+def write_documents(documents: DataFrame, folder: str) -> None:
+    """Write documents as a lead table partitioned by Brand.
+
+    Rows are clustered by Brand first, so each partition gets few files; a
+    brand with very many rows is split over tasks."""
+    for field in SCHEMAS["leads"].fields:
+        if field.name not in documents.columns:
+            value = read_models() if field.name == "Models" else F.lit(None).cast(field.dataType)
+            documents = documents.withColumn(field.name, value)
+    documents.select(COLUMNS).hint("rebalance", "Brand").write.partitionBy("Brand").parquet(folder)
+
 
-from marque.sources.tables import SCHEMAS
+def replace_documents(documents: DataFrame, root: str) -> None:
+    """Let ``documents`` take the place of the whole collection under ``root``."""
+    releases.replace(documents.sparkSession, _out(root), lambda folder: write_documents(documents, folder))
 
 
 def create_lead_table(spark: SparkSession, database: str, table: str, location: str | None = None) -> None:

@@ -1,6 +1,7 @@
 """Edge cases of the column functions, one table per rule."""
 
 import datetime
+from json import loads
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,6 +158,18 @@ def test_scalar_text(spark):
                    (None, None), (None, "x")]
 
 
+def test_numbers_as_plain_digits(spark):
+    numbers = {"1.50": "1.5", "1e2": "100", "100.0": "100", "-0": "0", "-0e1": "0", "-2.5E-3": "-0.0025", "1e25": "1" + "0" * 25, "70": "70"}
+    df = spark.createDataFrame([(n, f'{{"id": {n}}}') for n in numbers], "n string, e string")
+    assert dict(df.select("n", json.scalar_text(F.parse_json("e"), "$.id", allow_bool=False)).collect()) == numbers
+
+
+def test_one_property_changes_and_no_other(spark):
+    doc = '{"b": null, "a": {"x": [1, null, {"y": "\\u00e9\\n"}]}, "c": 1}'
+    row = spark.createDataFrame([(doc,)], "d string").select(F.to_json(json.with_property(F.parse_json("d"), "c", F.parse_json(F.lit("[2]"))))).first()
+    assert loads(row[0]) == {**loads(doc), "c": [2]}
+
+
 def test_canonical_without_id(spark):
     docs = ['{"id":"1","b":1,"a":{"d":1,"c":2}}', '{"a":{"c":2,"d":1},"b":1,"id":"2"}',
             '{"a":{"c":2,"d":1},"b":2,"id":"3"}']
