@@ -385,8 +385,8 @@ def ingest_and_report_leads(
     model: str | None = None,
 ) -> DataFrame:
     """Ingest the request feed, then run the six lead queries over old and new documents."""
-    new = ING.lead_rows(spark, _ingest(spark, root))
-    return _report(spark, root, _leads(spark, root).unionByName(new), brand, cutoff, model)
+    collection, _ = _ingest(spark, root)
+    return _report(spark, root, _leads(spark, collection), brand, cutoff, model)
 
 
 def lead_ingestion_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -587,30 +587,38 @@ def clean_export_lines(lines: DataFrame, known: C.KnownBrands) -> DataFrame:
 # ---- streams --------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, root: str) -> ING.IngestPaths:
-    paths = ING.IngestPaths(new_work_dir(spark, "ingest"))
-    ING.ingest(stream_table(spark, root, "lead_requests"), _leads(spark, root), paths)
-    return paths
+def request_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The request feed as a stream."""
+    return stream_table(spark, root, "lead_requests")
+
+
+def _ingest(spark: SparkSession, root: str) -> tuple[str, ING.IngestPaths]:
+    """Ingest the feed into a branch of the lead collection, so that ``root`` stays as it is."""
+    work = new_work_dir(spark, "ingest")
+    lead_store.branch(spark, root, work)
+    paths = ING.IngestPaths(f"{work}/ingestion")
+    ING.ingest(request_stream(spark, root), work, paths)
+    return work, paths
 
 
 def ingest_lead_stream(spark: SparkSession, root: str) -> DataFrame:
     """Documents stored by streaming the request feed into the Brand-partitioned lead table."""
-    return ING.ingested_documents(spark, _ingest(spark, root))
+    return ING.ingested_documents(spark, *_ingest(spark, root))
 
 
 def lead_count_by_brand_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-brand document counts kept current while requests stream in."""
-    return ING.lead_counts(spark, _leads(spark, root), _ingest(spark, root))
+    return ING.lead_counts(spark, *_ingest(spark, root))
 
 
 def hourly_brand_documents_stream(spark: SparkSession, root: str) -> DataFrame:
     """Documents stored per brand and hour of request time, from the ingestion stream."""
-    return ING.hourly_brand_documents(spark, _ingest(spark, root))
+    return ING.hourly_brand_documents(spark, _ingest(spark, root)[1])
 
 
 def request_status_by_source_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running tally of request outcomes per sending system."""
-    return ING.status_by_source(spark, _ingest(spark, root))
+    return ING.status_by_source(spark, _ingest(spark, root)[1])
 
 
 def requests_per_window(spark: SparkSession, root: str) -> DataFrame:

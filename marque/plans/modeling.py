@@ -27,6 +27,7 @@ from marque.operators.ordered import IdLayout, dense_keys, plan_layout
 from marque.session import checkpoint_root
 
 NAME_COLUMNS = ["Brand", "Model", "Derivative"]
+TABLES = ["brands", "models", "derivatives", "vehicle_info"]
 
 
 def model_input(clean: DataFrame) -> DataFrame:
@@ -216,9 +217,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.parquet(path)
 
 
-def write_tables(tables: ModelTables, out_dir: str, fmt: str = "parquet") -> None:
-    """Write the four tables under ``out_dir``, a path not written before."""
-    for name, df in table_shapes(tables).items():
+def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> None:
+    """Write the four published tables under ``out_dir``, a path not written before."""
+    for name, df in tables.items():
         write_table(df, f"{out_dir.rstrip('/')}/{name}", fmt)
 
 

@@ -57,7 +57,7 @@ def request_copies(requests: DataFrame) -> DataFrame:
     )
 
 
-def _elements(copies: DataFrame) -> DataFrame:
+def elements_of(copies: DataFrame) -> DataFrame:
     """One row per element of each array request copy."""
     arrays = copies.where(F.col("body_class") == "array")
     exploded = arrays.select(
@@ -84,10 +84,10 @@ def split_documents(requests: DataFrame) -> DataFrame:
         "request_id", "received_at", "source", F.lit(None).alias("_body_hash"), F.lit(0).alias("_copy"),
         J.body_class(F.col("body"), value).alias("body_class"), J.array_elements(value).alias("_elements"),
     )
-    return _elements(parsed).select("request_id", "received_at", "pos", "element", "Brand", "id")
+    return elements_of(parsed).select("request_id", "received_at", "pos", "element", "Brand", "id")
 
 
-def _keyed_elements(elements: DataFrame) -> DataFrame:
+def keyed_elements(elements: DataFrame) -> DataFrame:
     """Elements with a usable Brand, their effective id and order key."""
     return elements.where(F.col("Brand").isNotNull() & (F.col("Brand") != "")).withColumns(
         {
@@ -99,13 +99,6 @@ def _keyed_elements(elements: DataFrame) -> DataFrame:
     )
 
 
-def claimed_keys(requests: DataFrame) -> DataFrame:
-    """(Brand, id) of all elements with a usable Brand, stored or not: the
-    first element with a key claims it even if its own request fails."""
-    keyed = _keyed_elements(_elements(request_copies(requests)))
-    return keyed.select("Brand", F.col("_eff_id").alias("id")).distinct()
-
-
 def conflicts(elements: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Elements whose (Brand, effective id) is stored or claimed earlier.
 
@@ -113,7 +106,7 @@ def conflicts(elements: DataFrame, stored_keys: DataFrame) -> DataFrame:
     before the shuffle, so a hot key stays cheap) and joined back.
     ``stored_keys`` holds (Brand, id) of the collection.
     """
-    keyed = _keyed_elements(elements)
+    keyed = keyed_elements(elements)
     claims = keyed.groupBy("Brand", "_eff_id").agg(F.min("_order").alias("_claim"))
     stored = (
         stored_keys.select("Brand", F.col("id").alias("_eff_id"))
@@ -133,7 +126,7 @@ def reject_id_conflicts(
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Conflicting elements with the kind of conflict."""
-    elements = _elements(request_copies(requests))
+    elements = elements_of(request_copies(requests))
     if materialize is not None:
         elements = materialize(elements)
     found = conflicts(elements, leads)
@@ -181,16 +174,20 @@ def judge_requests(
 
     The parsed requests and their elements feed several branches (missing
     brands, claims, conflicts, kept documents). ``materialize`` (for example
-    a reliable checkpoint, or a persist inside a micro-batch) is applied to
-    both so the bodies are parsed once.
+    a reliable checkpoint) is applied to both so the bodies are parsed once.
     """
     materialize = materialize or (lambda df: df)
     copies = materialize(request_copies(requests))
-    elements = materialize(_elements(copies))
+    elements = materialize(elements_of(copies))
+    return respond(copies, elements, conflicts(elements, stored_keys))
+
+
+def respond(copies: DataFrame, elements: DataFrame, conflicting: DataFrame) -> Judged:
+    """The response of parsed requests, given their elements and those whose key was taken."""
     missing = elements.where(F.col("Brand").isNull() | (F.col("Brand") == "")).select(
         *IDENTITY, "pos", F.lit("missing_brand").alias("reason")
     )
-    clashing = conflicts(elements, stored_keys).select(*IDENTITY, "pos", F.lit("duplicate_id").alias("reason"))
+    clashing = conflicting.select(*IDENTITY, "pos", F.lit("duplicate_id").alias("reason"))
     first_bad = (
         missing.unionByName(clashing)
         .groupBy(*IDENTITY)

@@ -52,13 +52,3 @@ def merge_catalog_snapshot(snapshot: DataFrame, source: DataFrame) -> DataFrame:
         *SNAPSHOT_COLUMNS, F.lit("snapshot").alias("origin")
     )
     return incoming.select(*SNAPSHOT_COLUMNS, "origin").unionByName(kept)
-
-
-def write_merged(merged: DataFrame, target: str) -> None:
-    """Write the merged catalog as a new complete table at ``target``.
-
-    The result is first written in full, and the write commits as one job,
-    so readers of ``target`` see either no table or the whole merged one.
-    Write to a fresh path rather than over the snapshot being read.
-    """
-    merged.write.mode("errorifexists").parquet(target)

@@ -1,19 +1,17 @@
 """Jobs that write their results: what a scheduled run of the catalog and
 lead jobs does.
 
-Each run reads the tables under ``root`` and writes a new version of its
-tables under ``out`` (``<table>/version=<n>``, n growing with time). The
-newest version replaces the earlier ones for readers (:func:`read_latest`),
-and nothing is deleted, so an earlier output stays available until its
-owner removes it. Each run logs what the job reports and lets any failure
-propagate so the run fails.
+Each run reads the tables under ``root``. Its results replace those of the last
+run under ``out``, or are added to the lead collection under ``root``, where the lead
+queries read them (see :mod:`marque.sources.releases`). Readers never see half a
+result, whatever becomes of a run. Each run logs what the job reports and
+lets any failure propagate so the run fails.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,30 +22,24 @@ from marque.operators.ordered import plan_layout
 from marque.plans import audit as A
 from marque.plans import cleaning as C
 from marque.plans import documents as D
+from marque.plans import lead_edits as LE
 from marque.plans import modeling as M
+from marque.plans import requests as R
 from marque.plans import snapshot as SN
 from marque.session import checkpoint_root
-from marque.sources import catalog_csv
+from marque.sources import catalog_csv, lead_store
 from marque.sources import export_csv as X
-from marque.sources.tables import SCHEMAS, read_table
+from marque.sources.document_files import read_document_files
+from marque.sources.releases import current_parts, read_current, replace
+from marque.sources.tables import read_table
+from marque.streaming import ingest
 
 log = logging.getLogger("marque")
 
 
-def new_version() -> int:
-    """A version number that grows with time (milliseconds since the epoch)."""
-    return int(time.time() * 1000)
-
-
-def versioned(table_dir: str, version: int) -> str:
-    return posixpath.join(table_dir, f"version={version}")
-
-
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a Parquet table written by these runs."""
-    versions = spark.read.option("basePath", table_dir).parquet(table_dir)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+def write_result(result: DataFrame, out: str) -> None:
+    """Let a job's result replace the one under ``out``."""
+    replace(result.sparkSession, out, result.write.parquet)
 
 
 @dataclass(frozen=True)
@@ -67,11 +59,10 @@ class CleaningReport:
 def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> CleaningReport:
     """Clean the catalog, write it in row_id order, and report its figures.
 
-    Writes a new version of ``out/cleaned`` (Parquet, or CSV with
-    ``fmt="csv"``) and of ``out/completion_times``. The repaired rows are
-    checkpointed once and feed both the figures and the cleaned table.
+    Replaces ``out/cleaned`` (Parquet, or CSV with ``fmt="csv"``) and
+    ``out/completion_times``. The repaired rows are checkpointed once and feed both
+    the figures and the cleaned table.
     """
-    version = new_version()
     checkpoint_root(spark)
     raw = read_table(spark, root, "catalog_rows")
     known = C.KnownBrands.from_table(read_table(spark, root, "known_brands"))
@@ -82,18 +73,15 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
     )
     total = A.footer_rows_total(raw).first()["total"]
     times = A.footer_completion_times(raw)
-    times.write.mode("errorifexists").parquet(versioned(posixpath.join(out, "completion_times"), version))
+    write_result(times, posixpath.join(out, "completion_times"))
     n_times = times.count()
     duplicates = C.duplicate_row_count(repaired).first()["duplicate_rows"]
     deduped = C.drop_duplicate_rows(repaired)
     missing = {r["column_name"]: r["missing"] for r in C.missing_value_check(deduped).collect()}
 
     cleaned = C.parse_dates(deduped).orderBy("row_id")
-    target = versioned(posixpath.join(out, "cleaned"), version)
-    if fmt == "csv":
-        catalog_csv.write_cleaned_csv(cleaned, target)
-    else:
-        cleaned.write.mode("errorifexists").parquet(target)
+    write = cleaned.write.parquet if fmt != "csv" else lambda folder: catalog_csv.write_cleaned_csv(cleaned, folder)
+    replace(spark, posixpath.join(out, "cleaned"), write)
 
     report = CleaningReport(total, n_times, duplicates, missing)
     log.info("footer rows total: %s", report.footer_rows_total)
@@ -104,79 +92,106 @@ def run_clean_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parq
     return report
 
 
+def run_clean_exports(spark: SparkSession, root: str, out: str, folder: str | None = None) -> None:
+    """Clean raw export CSV files and write the catalog as CSV in record order.
+
+    The files are those in ``folder``, or the lines of the table ``export_lines``.
+    Replaces ``out/cleaned``, and ``out/quarantine`` with the records that have too
+    many fields."""
+    checkpoint_root(spark)
+    lines = X.read_export_folder(spark, folder) if folder else read_table(spark, root, "export_lines")
+    lines = lines.checkpoint()
+    known = C.KnownBrands.from_table(read_table(spark, root, "known_brands"))
+    cleaned = jobs.clean_export_lines(lines, known).orderBy("export_file", "line_no")
+    replace(spark, posixpath.join(out, "cleaned"), cleaned.write.options(**catalog_csv.CSV_OPTIONS).csv)
+    refused = X.scan_raw_csv(lines).where("status != 'ok'").select("export_file", "line_no", "status")
+    write_result(refused.join(lines, ["export_file", "line_no"]), posixpath.join(out, "quarantine"))
+
+
 def run_normalize(spark: SparkSession, root: str, out: str, keys: str = "name", fmt: str = "parquet") -> None:
-    """Write a new version of brands, models, derivatives and vehicle_info
-    under ``out/<table>/version=<n>``."""
+    """Replace brands, models, derivatives and vehicle_info under ``out``, all four at once."""
     checkpoint_root(spark)
     raw = read_table(spark, root, "catalog_rows")
     layout = plan_layout(raw, "row_id")
     known = C.KnownBrands.from_table(read_table(spark, root, "known_brands"))
     clean = C.clean_catalog(raw, known, layout).checkpoint()
-    tables = M.normalize(clean, keys=keys, layout=layout)
-    version = new_version()
-    shapes = M.table_shapes(tables)
-    for name, df in shapes.items():
-        M.write_table(df, versioned(posixpath.join(out, name), version), fmt)
+    tables = M.table_shapes(M.normalize(clean, keys=keys, layout=layout))
+    replace(spark, out, lambda folder: M.write_tables(tables, folder, fmt))
+
+
+def run_update_models(spark: SparkSession, root: str, out: str) -> None:
+    """Bring the four tables under ``out`` up to date with the newly cleaned
+    catalog, every key kept. The first run starts from the table ``catalog_snapshot``."""
+    if current_parts(spark, out):
+        tables = {name: read_current(spark, out, name) for name in M.TABLES}
+    else:
+        tables = M.table_shapes(M.normalize(read_table(spark, root, "catalog_snapshot"), keys="path"))
+    updated = M.update_tables(tables, jobs.clean_catalog(spark, root))
+    replace(spark, out, lambda folder: M.write_tables(updated, folder))
 
 
 def run_publish_documents(spark: SparkSession, root: str, out: str) -> None:
-    """Write a new version of the brand documents, one JSON document per
-    line, nulls kept as JSON null."""
-    D.write_documents(jobs.publish_brand_documents(spark, root), versioned(out, new_version()))
+    """Replace the brand documents under ``out``, one JSON document per line,
+    nulls kept as JSON null."""
+    documents = jobs.publish_brand_documents(spark, root)
+    replace(spark, out, lambda folder: D.write_documents(documents, folder))
 
 
 def run_date_quarantine(spark: SparkSession, root: str, out: str) -> None:
-    """Write a new version of the side table of raw date values that clean
-    to a null date."""
-    jobs.date_parse_quarantine(spark, root).write.mode("errorifexists").parquet(versioned(out, new_version()))
+    """Replace the side table of raw date values that clean to a null date."""
+    write_result(jobs.date_parse_quarantine(spark, root), out)
 
 
 def run_scan_exports(spark: SparkSession, root: str, out: str) -> None:
-    """Parse raw export lines and write a new version of the raw catalog table."""
-    X.write_raw_catalog(jobs.scan_raw_csv(spark, root), versioned(out, new_version()))
+    """Parse raw export lines and replace the raw catalog table under ``out``."""
+    write_result(jobs.scan_raw_csv(spark, root), out)
 
 
-# ---- snapshot versions ----------------------------------------------------
+def run_merge_snapshot(spark: SparkSession, root: str, out: str) -> None:
+    """Merge the newly cleaned catalog into the snapshot under ``out``, in one commit.
 
-SNAPSHOT_SCHEMA = SCHEMAS["catalog_snapshot"]
+    The first run starts from ``root``'s catalog_snapshot. Merging the same source
+    again changes nothing but the row numbers."""
+    snapshot = read_current(spark, out) if current_parts(spark, out) else read_table(spark, root, "catalog_snapshot")
+    merged = SN.merge_catalog_snapshot(snapshot, jobs.clean_catalog(spark, root))
+    write_result(merged.select(F.monotonically_increasing_id().alias("row_id"), *SN.SNAPSHOT_COLUMNS, "origin"), out)
 
 
-def _versions(spark: SparkSession, table_root: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
+# ---- the lead collection --------------------------------------------------
 
-    try:
-        return spark.read.option("basePath", table_root).parquet(table_root)
-    except AnalysisException:
-        return None
 
+def run_ingest(spark: SparkSession, root: str, state: str) -> None:
+    """Ingest the lead requests that came since the last run into the lead collection.
 
-def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[int, DataFrame] | None:
-    """The newest committed version of a versioned snapshot table."""
-    versions = _versions(spark, table_root)
-    if versions is None:
-        return None
-    latest = versions.agg(F.max("version")).first()[0]
-    return latest, versions.where(F.col("version") == latest).drop("version")
+    ``state`` keeps the stream's progress, outcomes and counts."""
+    ingest.ingest(jobs.request_stream(spark, root), root, ingest.IngestPaths(state))
 
 
-def run_merge_snapshot(spark: SparkSession, root: str, table_root: str) -> int:
-    """Merge the newly cleaned catalog into the snapshot and commit the
-    result as the next version under ``table_root``.
+def run_load_documents(spark: SparkSession, root: str, folder: str) -> None:
+    """Add the brand documents of the JSON array files in ``folder`` to the lead
+    collection. Documents without a brand or id, and those whose (Brand, id) is stored
+    already, are left out."""
+    documents = read_document_files(spark, folder).where("Brand != '' and id is not null").dropDuplicates(["Brand", "id"])
+    stored = lead_store.read_leads(spark, root).select("Brand", "id")
+    lead_store.add_documents(documents.join(stored, ["Brand", "id"], "left_anti"), root)
 
-    The first run starts from ``root``'s catalog_snapshot. Each version is
-    one complete table written by one job, so readers of the newest
-    committed version see either the old or the new snapshot, never a mix;
-    earlier versions stay as they were. Merging the same source again gives
-    a version equal in content to the one before.
-    """
-    current = latest_snapshot(spark, table_root)
-    if current is None:
-        version, snapshot = 0, read_table(spark, root, "catalog_snapshot")
-    else:
-        version, snapshot = current
-    merged = SN.merge_catalog_snapshot(snapshot, jobs.clean_catalog(spark, root))
-    rows = merged.select(
-        F.monotonically_increasing_id().alias("row_id"), *SN.SNAPSHOT_COLUMNS, "origin"
-    )
-    rows.write.mode("errorifexists").parquet(posixpath.join(table_root, f"version={version + 1}"))
-    return version + 1
+
+def run_recover_leads(spark: SparkSession, root: str) -> None:
+    """Add the good documents behind failed requests' first bad ones to the lead
+    collection. A second run adds nothing."""
+    checkpoint_root(spark)
+    requests, leads = read_table(spark, root, "lead_requests"), lead_store.read_leads(spark, root)
+    found = R.recover_skipped_documents(requests, leads, lambda df: df.checkpoint())
+    lead_store.add_documents(found.withColumnRenamed("received_at", "stored_at"), root)
+
+
+def run_complete_documents(spark: SparkSession, root: str) -> None:
+    """Fill missing launch dates in the lead collection from the cleaned catalog."""
+    completed = LE.complete_launch_dates(lead_store.read_leads(spark, root), jobs.derivative_lifespan(spark, root))
+    lead_store.replace_documents(completed, root)
+
+
+def run_repair_brands(spark: SparkSession, root: str) -> None:
+    """Move documents of the lead collection to the known spelling of their brand."""
+    repaired = LE.repair_brands(lead_store.read_leads(spark, root), read_table(spark, root, "known_brands"))
+    lead_store.replace_documents(repaired, root)

@@ -24,45 +24,49 @@ def _out(root: str) -> str:
     return posixpath.join(root, "leads")
 
 
-def _folders(spark: SparkSession, root: str, other_than: str | None = None) -> list[str]:
+def folders(spark: SparkSession, root: str, other_than: str | None = None) -> list[str]:
+    """Where the collection's documents are, without those of one writer if given."""
     parts = releases.current_parts(spark, _out(root))
     if not parts:
         return [table_path(root, "leads")]
     return [p.folder for p in parts if other_than is None or p.writer != other_than]
 
 
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+def read_folders(spark: SparkSession, some: list[str]) -> DataFrame:
+    """The documents in some of the collection's folders."""
+    if not some:
+        return spark.createDataFrame([], SCHEMAS["leads"])
     # a plain table holds Brand in its files; the parts of one output are read together
     outputs: dict[str, list[str]] = {}
-    for folder in folders:
-        outputs.setdefault(folder if folder.endswith(".parquet") else posixpath.dirname(folder), []).append(folder)
-    reader = spark.read.schema(SCHEMAS["leads"])
-    reads = [reader.option("basePath", out).parquet(*some).select(COLUMNS) for out, some in outputs.items()]
+    for folder in some:
+        outputs.setdefault("" if folder.endswith(".parquet") else posixpath.dirname(folder), []).append(folder)
+    reads = []
+    for out, parts in outputs.items():
+        reader = spark.read.schema(SCHEMAS["leads"])
+        reads.append((reader.option("basePath", out) if out else reader).parquet(*parts).select(COLUMNS))
     return reduce(DataFrame.unionByName, reads)
 
 
 def read_leads(spark: SparkSession, root: str) -> DataFrame:
     """All stored documents of the collection under ``root``."""
-    return _read(spark, _folders(spark, root))
+    return read_folders(spark, folders(spark, root))
 
 
 def stored_before(spark: SparkSession, root: str, writer: str) -> DataFrame:
     """The documents that others than ``writer`` stored."""
-    folders = _folders(spark, root, other_than=writer)
-    return _read(spark, folders) if folders else spark.createDataFrame([], SCHEMAS["leads"])
+    return read_folders(spark, folders(spark, root, other_than=writer))
 
 
 def stored_by(spark: SparkSession, root: str, writer: str) -> DataFrame:
     """The documents that ``writer`` added."""
-    folders = [p.folder for p in releases.current_parts(spark, _out(root)) if p.writer == writer]
-    return _read(spark, folders) if folders else spark.createDataFrame([], SCHEMAS["leads"])
+    return read_folders(spark, [p.folder for p in releases.current_parts(spark, _out(root)) if p.writer == writer])
 
 
 def branch(spark: SparkSession, root: str, new_root: str) -> None:
     """Start a collection under ``new_root`` with the documents of the one under ``root``.
 
     Nothing is copied, and what is added to either does not show in the other."""
-    releases.adopt(spark, _out(new_root), _folders(spark, root))
+    releases.adopt(spark, _out(new_root), folders(spark, root))
 
 
 def read_models(doc: str = "doc") -> F.Column:

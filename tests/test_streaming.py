@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from compare import rows_of, spark_rows
 from marque.plans import cleaning as C
 from marque.plans import requests as R
+from marque.sources import lead_store
 from marque.sources.tables import SCHEMAS, read_table, stream_table
 from marque.streaming import feeds, incremental, ingest
 from marque.streaming.runner import read_batches, write_batch
@@ -31,38 +32,67 @@ def landed(spark, data_dir):
     return src, root
 
 
+def branch_of(spark, src):
+    """A lead collection of its own that starts with the stored one."""
+    root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    lead_store.branch(spark, src, root)
+    return root, ingest.IngestPaths(os.path.join(root, "state"))
+
+
 def test_ingestion_equals_batch(spark, landed):
     src, root = landed
     stored = read_table(spark, src, "leads")
     requests = read_table(spark, src, "lead_requests")
-    out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
-    paths = ingest.IngestPaths(out)
-    ingest.ingest(stream_table(spark, root, "lead_requests", max_files_per_trigger=1), stored, paths)
+    collection, paths = branch_of(spark, src)
+    ingest.ingest(stream_table(spark, root, "lead_requests", max_files_per_trigger=1), collection, paths)
     outcomes, docs = R.outcomes_and_documents(requests, stored)
-    assert spark_rows(ingest.ingested_documents(spark, paths).select("Brand", "id", "request_id", "pos")) == \
+    assert spark_rows(ingest.ingested_documents(spark, collection, paths).select("Brand", "id", "request_id", "pos")) == \
         spark_rows(docs.select("Brand", "id", "request_id", "pos"))
     assert spark_rows(ingest.outcomes(spark, paths)) == spark_rows(
         outcomes.select(*ingest.OUTCOME_SCHEMA.fieldNames()))
-    assert spark.read.parquet(paths.leads).select("batch_id").distinct().count() > 1
+    assert spark.read.parquet(paths.arrived).select("batch_id").distinct().count() == 3
 
-    before = ingest.ingested_documents(spark, paths).count()
-    ingest.ingest(stream_table(spark, root, "lead_requests"), stored, paths)
-    assert ingest.ingested_documents(spark, paths).count() == before
+    # the lead queries see the new documents, and a second run adds none
+    everything = rows_of(tuple(r) for r in lead_store.read_leads(spark, collection).select("Brand", "id").collect())
+    assert everything == spark_rows(stored.select("Brand", "id").unionByName(docs.select("Brand", "id")))
+    ingest.ingest(stream_table(spark, root, "lead_requests"), collection, paths)
+    assert lead_store.read_leads(spark, collection).count() == len(everything)
 
-    counts = rows_of(tuple(r) for r in ingest.lead_counts(spark, stored, paths).collect())
+    counts = rows_of(tuple(r) for r in ingest.lead_counts(spark, collection, paths).collect())
     union = stored.select("Brand").unionByName(docs.select("Brand"))
     assert counts == spark_rows(union.groupBy("Brand").count())
 
 
-def test_replayed_batch_adds_nothing(spark, landed):
+def test_replayed_batches_add_nothing(spark, landed):
     src, _ = landed
-    stored = read_table(spark, src, "leads")
-    batch = read_table(spark, src, "lead_requests")
-    paths = ingest.IngestPaths(tempfile.mkdtemp(prefix="replay-", dir="/tmp"))
-    ingest.ingest_batch(batch, 0, stored, paths)
-    first = spark_rows(ingest.ingested_documents(spark, paths))
-    ingest.ingest_batch(batch, 0, stored, paths)
-    assert spark_rows(ingest.ingested_documents(spark, paths)) == first
+    collection, paths = branch_of(spark, src)
+    ingest.ingest(stream_table(spark, src, "lead_requests"), collection, paths)
+    first = spark_rows(lead_store.read_leads(spark, collection).select("Brand", "id", "request_id"))
+    ingest.take_in(read_table(spark, src, "lead_requests"), 0, paths)
+    claims = read_batches(spark, paths.claims, ingest.KEY_SCHEMA)
+    claims = claims.select("Brand", "id", F.struct("arrival", *R.ORDER_FIELDS).alias("claim"))
+    ingest.answer(claims, 0, collection, paths)
+    assert spark_rows(lead_store.read_leads(spark, collection).select("Brand", "id", "request_id")) == first
+    assert ingest.outcomes(spark, paths).count() == read_table(spark, src, "lead_requests").count()
+
+
+def test_documents_that_others_store_claim_their_keys(spark, tmp_path):
+    schema, collection = SCHEMAS["lead_requests"], str(tmp_path)
+    spark.createDataFrame([], SCHEMAS["leads"]).write.parquet(f"{collection}/leads.parquet")
+    paths = ingest.IngestPaths(f"{collection}/state")
+
+    def arrive(request_id, body):
+        row = (request_id, datetime.datetime(2024, 1, 1), "s", body)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{collection}/in")
+        ingest.ingest(spark.readStream.schema(schema).parquet(f"{collection}/in"), collection, paths)
+        return {r.request_id: (r.reason, r.stored) for r in ingest.outcomes(spark, paths).collect()}
+
+    assert arrive("a", '[{"Brand": "B", "id": "1"}]') == {"a": ("ok", 1)}
+    loaded = spark.createDataFrame([("B", "2", '{"Brand": "B", "id": "2"}')], "Brand string, id string, doc string")
+    lead_store.add_documents(loaded, collection)
+    assert arrive("b", '[{"Brand": "B", "id": "3"}, {"Brand": "B", "id": "2"}]')["b"] == ("duplicate_id", 1)
+    assert arrive("c", "[]")["c"] == ("ok", 0)
+    assert sorted(r.id for r in lead_store.read_leads(spark, collection).collect()) == ["1", "2", "3"]
 
 
 def test_incremental_cleaning_equals_batch(spark, landed):
@@ -166,11 +196,12 @@ def test_outcomes_do_not_depend_on_the_batches(spark, tmp_path):
     second = ("b", at(2), "s", '[{"Brand": "B", "id": "2"}]')
     found = []
     for n, batches in enumerate(([[first, second]], [[first], [second]])):
-        paths = ingest.IngestPaths(str(tmp_path / f"job{n}"))
-        stored = spark.createDataFrame([], SCHEMAS["leads"])
+        collection = str(tmp_path / f"job{n}")
+        paths = ingest.IngestPaths(f"{collection}/state")
+        spark.createDataFrame([], SCHEMAS["leads"]).write.parquet(f"{collection}/leads.parquet")
         for rows in batches:
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"in{n}"))
-            ingest.ingest(spark.readStream.schema(schema).parquet(str(tmp_path / f"in{n}")), stored, paths)
+            ingest.ingest(spark.readStream.schema(schema).parquet(str(tmp_path / f"in{n}")), collection, paths)
         found.append(sorted((r.request_id, r.status, r.reason, r.stored) for r in ingest.outcomes(spark, paths).collect()))
         statuses = [(r.source, r.status, r.requests, r.stored) for r in ingest.status_by_source(spark, paths).collect()]
         assert statuses == [("s", 500, 1, 0)] * 2 and ingest.hourly_brand_documents(spark, paths).collect() == []
