@@ -1,7 +1,4 @@
-"""Lead queries on two brand documents.
-
-The documents are made up for the test, in the stored collection's shape.
-"""
+"""Lead queries on a few stored documents, made up for the tests."""
 
 import json
 
@@ -10,121 +7,94 @@ import pytest
 from marque.plans import leads as L
 from marque.sources.tables import SCHEMAS
 
-CORVO = {
-    "Brand": "Corvo",
-    "Models": [
-        {"Model": "Tern", "Derivatives": [
-            {"Derivative": "T1 Sport", "VehicleInfo": {"Introduced": "2018-11-03", "Discontinued": "2022-02-17"}},
-            {"Derivative": "T2 Tour", "VehicleInfo": {"Introduced": "2021-07-09", "Discontinued": None}},
-        ]},
-        {"Model": "Heron", "Derivatives": [
-            {"Derivative": "H7", "VehicleInfo": {"Introduced": "2016-09-21", "Discontinued": "2020-08-08"}},
-        ]},
-    ],
-}
-VANTELLE = {
-    "Brand": "Vantelle",
-    "Models": [{"Model": "Ibis", "Derivatives": [
-        {"Derivative": "I-10", "VehicleInfo": {"Introduced": "2015-01-26", "Discontinued": "2019-06-02"}},
-    ]}],
-}
-# gaps: no models, a model without derivatives, no vehicle info, absent dates
-GAPS = {"Brand": "Kite", "Models": [
-    {"Model": "K1", "Derivatives": []},
-    {"Model": "K2", "Derivatives": [{"Derivative": "a"}, {"Derivative": "b", "VehicleInfo": {"Introduced": "2020-02"}}]},
-]}
-EMPTY = {"Brand": "Kite", "Models": []}
-
-
-def typed(doc):
-    models = doc.get("Models") or []
+
+def models(**derivatives):
+    """Models by name, each with its derivatives as (name, vehicle info or None)."""
     return [
-        (m["Model"], [(d["Derivative"], None if "VehicleInfo" not in d else
-                       (d["VehicleInfo"].get("Introduced"), d["VehicleInfo"].get("Discontinued")))
-                      for d in m["Derivatives"]])
-        for m in models
+        {"Model": model, "Derivatives": [{"Derivative": name} | ({} if info is None else {"VehicleInfo": info}) for name, info in entries]}
+        for model, entries in derivatives.items()
     ]
 
 
+# (id, Brand, Models): what each is for stands beside it
+STORED = [
+    # on sale means an end date that is null, not one that is absent
+    ("a", "Lumo", models(Dune=[("open", {"Introduced": "2021-05-05", "Discontinued": None}), ("unknown", {"Introduced": "2012-01-31"})])),
+    # the same name under another brand, and a date just at the cutoff
+    ("b", "Tarn", models(Dune=[("cutoff", {"Introduced": "2020-01-01", "Discontinued": "2020-01-02"})], Moor=[("bare", None), ("late", {"Introduced": "2020-01", "Discontinued": "x"})])),
+    ("c", "Tarn", models(Moor=[])),
+    ("d", "Tarn", []),
+    ("e", "tarn", models(Moor=[("open", {"Introduced": None, "Discontinued": None})])),
+]
+
+
+def row(id, brand, some, place):
+    typed = [
+        (m["Model"], [(d["Derivative"], (d["VehicleInfo"].get("Introduced"), d["VehicleInfo"].get("Discontinued")) if "VehicleInfo" in d else None) for d in m["Derivatives"]])
+        for m in some
+    ]
+    return id, brand, "r", place, None, typed, json.dumps({"id": id, "Brand": brand, "Models": some})
+
+
 @pytest.fixture(scope="module")
 def leads(spark):
-    rows = [
-        ("1", "Corvo", "r1", 0, None, typed(CORVO), json.dumps(CORVO)),
-        ("2", "Vantelle", "r1", 1, None, typed(VANTELLE), json.dumps(VANTELLE)),
-        ("3", "Kite", "r2", 0, None, typed(GAPS), json.dumps(GAPS)),
-        ("4", "Kite", "r2", 1, None, typed(EMPTY), json.dumps(EMPTY)),
-        ("5", "Corvo", "r3", 0, None, typed(CORVO), json.dumps({**CORVO, "id": "5"})),
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["leads"])
+    return spark.createDataFrame([row(*doc, place) for place, doc in enumerate(STORED)], SCHEMAS["leads"])
 
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_by_brand(leads):
-    assert sorted(r["id"] for r in L.leads_by_brand(leads, "Corvo").collect()) == ["1", "5"]
-    assert L.leads_by_brand(leads, "bmw").count() == 0
+def test_brand_is_matched_exactly(leads):
+    ids = lambda brand: sorted(r.id for r in L.leads_by_brand(leads, brand).collect())
+    assert (ids("Tarn"), ids("tarn"), ids("TARN")) == (["b", "c", "d"], ["e"], [])
 
 
-def test_introduced_after(leads):
-    assert rows(L.introduced_after(leads, "2020-01-01")) == [
-        ("Corvo", "Tern", "T2 Tour", "2021-07-09"), ("Corvo", "Tern", "T2 Tour", "2021-07-09"),
-        ("Kite", "K2", "b", "2020-02")]
+def test_introduced_after_compares_text(leads):
+    assert rows(L.introduced_after(leads, "2020-01-01")) == [("Lumo", "Dune", "open", "2021-05-05")]
+    assert ("Tarn", "Moor", "late", "2020-01") in rows(L.introduced_after(leads, "2019-12-31"))
 
 
-def test_currently_available(leads):
-    assert rows(L.currently_available(leads)) == [("Corvo", "Tern", "T2 Tour")] * 2
+def test_currently_available_needs_an_explicit_null(leads):
+    assert rows(L.currently_available(leads)) == [("Lumo", "Dune", "open"), ("tarn", "Moor", "open")]
 
 
-def test_by_model(leads):
-    assert rows(L.derivatives_by_model(leads, "Tern")) == sorted(
-        [("Corvo", "Tern", "T1 Sport"), ("Corvo", "Tern", "T2 Tour")] * 2)
+def test_model_name_is_found_under_every_brand(leads):
+    assert rows(L.derivatives_by_model(leads, "Dune")) == [("Lumo", "Dune", "open"), ("Lumo", "Dune", "unknown"), ("Tarn", "Dune", "cutoff")]
 
 
-def test_counts(leads):
-    assert rows(L.lead_count_by_brand(leads)) == [("Corvo", 2), ("Kite", 2), ("Vantelle", 1)]
-    shares = {r["Brand"]: r["share"] for r in L.lead_brand_share(leads).collect()}
-    assert abs(sum(shares.values()) - 1.0) < 1e-12
+def test_counts_and_shares(leads):
+    assert rows(L.lead_count_by_brand(leads)) == [("Lumo", 1), ("Tarn", 3), ("tarn", 1)]
+    assert {r.Brand: round(r.share, 9) for r in L.lead_brand_share(leads).collect()} == {"Lumo": 0.2, "Tarn": 0.6, "tarn": 0.2}
 
 
 def test_luxury_list(spark, leads):
-    known = spark.createDataFrame([("Corvo", True), ("Quill", True), ("Kite", False)], SCHEMAS["known_brands"])
-    assert sorted(r["id"] for r in L.leads_by_brand_list(leads, known).collect()) == ["1", "5"]
-    none = spark.createDataFrame([("Corvo", False)], SCHEMAS["known_brands"])
-    assert L.leads_by_brand_list(leads, none).count() == 0
-
-
-def test_issues(leads):
-    got = {(r["id"], r["issue"]): r["occurrences"] for r in L.lead_document_issues(leads).collect()}
-    assert got == {
-        ("4", "no_models"): 1,
-        ("3", "no_derivatives"): 1,
-        ("3", "no_vehicle_info"): 1,
-        ("3", "bad_introduced"): 1,
-        ("3", "discontinued_absent"): 1,
-    }
-
-
-def test_duplicates(leads):
-    got = rows(L.duplicate_leads(leads))
-    assert got == [("Corvo", "1", "1", 2), ("Corvo", "5", "1", 2)]
-
-
-def test_flatten_positions(leads):
-    flat = L.flatten_leads(leads).where("id = '1'").orderBy("model_pos", "derivative_pos")
-    assert [(r["model_pos"], r["derivative_pos"], r["Derivative"]) for r in flat.collect()] == [
-        (0, 0, "T1 Sport"), (0, 1, "T2 Tour"), (1, 0, "H7")]
-
-
-def test_report_parts(spark, leads):
-    known = spark.createDataFrame([("Corvo", True)], SCHEMAS["known_brands"])
-    report = L.lead_report(leads, known, "Corvo", "2020-01-01", "Tern")
-    counts = {}
-    for r in report.collect():
-        counts[r["query"]] = counts.get(r["query"], 0) + 1
-    assert counts == {"by_brand": 2, "introduced_after": 3, "available": 2, "by_model": 4,
-                      "count_by_brand": 3, "luxury": 2}
+    ids = lambda *known: sorted(r.id for r in L.leads_by_brand_list(leads, spark.createDataFrame(known, SCHEMAS["known_brands"])).collect())
+    assert ids(("Lumo", True), ("Tarn", False), ("Absent", True)) == ["a"]
+    assert ids(("Lumo", False)) == []
+
+
+def test_document_issues(leads):
+    assert rows(L.lead_document_issues(leads).select("id", "issue", "occurrences")) == [
+        ("a", "discontinued_absent", 1), ("b", "bad_introduced", 1), ("b", "no_vehicle_info", 1),
+        ("c", "no_derivatives", 1), ("d", "no_models", 1), ("e", "no_introduced", 1),
+    ]
+
+
+def test_copies_under_other_ids(spark, leads):
+    again = spark.createDataFrame([row("f", *STORED[0][1:], 9), row("g", "Tarn", STORED[0][2], 10)], SCHEMAS["leads"])
+    assert rows(L.duplicate_leads(leads.unionByName(again))) == [("Lumo", "a", "a", 2), ("Lumo", "f", "a", 2)]
+
+
+def test_flattened_positions(leads):
+    flat = L.flatten_leads(leads).where("Brand = 'Tarn'").select("model_pos", "derivative_pos", "Derivative")
+    assert rows(flat) == [(0, 0, "cutoff"), (1, 0, "bare"), (1, 1, "late")]
+
+
+def test_report_holds_all_six_queries(spark, leads):
+    known = spark.createDataFrame([("tarn", True)], SCHEMAS["known_brands"])
+    counts = L.lead_report(leads, known, "Tarn", "2020-01-01", "Moor").groupBy("query").count()
+    assert dict(rows(counts)) == {"by_brand": 3, "introduced_after": 1, "available": 2, "by_model": 3, "count_by_brand": 3, "luxury": 1}
 
 
 def test_numbers_compare_by_value(spark):
