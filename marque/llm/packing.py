@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marque.llm.text import chunks, utf8
 from marque.session import new_work_dir
@@ -43,12 +44,26 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={b64decode(a): int(b) for a, b in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(1)
+def _patient_tokenizer(ranks: str) -> Tokenizer:
+    """The same vocabulary in a library that is slower but takes any text."""
+    return Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+
+
+def token_ids(text: str, ranks: str) -> np.ndarray:
+    """The tokens of a text. A run of about a million white-space characters is too
+    much for the faster tokenizer, so such a text goes to the other one."""
+    try:
+        return tokenizer(ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def _cut(batches: Iterable[pa.RecordBatch], ranks: str, end: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode = tokenizer(ranks).encode_to_numpy
     for doc_ids, texts in chunks(batches, 1 << 20):
         rows = []
         for doc_id, text in zip(doc_ids, texts):
-            ids = np.append(encode(text.decode("utf-8", "replace"), allowed_special="all"), end).astype("<u4")
+            ids = np.append(token_ids(text.decode("utf-8", "replace"), ranks), end).astype("<u4")
             stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             rows += [(doc_id, n, max(0, stop - capacity), min(stop, capacity), ids[max(0, stop - capacity) : stop].tobytes()) for n, stop in enumerate(stops)]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)

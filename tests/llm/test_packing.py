@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from marque.llm.packing import best_fit, pack_report, packed_sequences, place_pieces, tokenized_pieces
+from marque.llm.packing import best_fit, pack_report, packed_sequences, place_pieces, token_ids, tokenized_pieces
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -43,6 +43,14 @@ def test_special_tokens_inside_a_text_are_single_ids(spark):
     assert ids == Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids + [2]
 
 
+def test_long_white_space_gets_its_tokens():
+    text = "a" + " " * 2_000_000 + "b\n<|endoftext|>"
+    ids = token_ids(text, RANKS)
+    assert len(ids) > 1_000_000 and ids[-1] == 50256
+    short = token_ids("a" + " " * 1000 + "b\n<|endoftext|>", RANKS)
+    assert set(ids) == set(short) and (ids[-4:] == short[-4:]).all()
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.array(random.Random(8).choices(range(1, 101), k=2000))
     sequences, offsets = best_fit(lengths, 100)
