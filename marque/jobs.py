@@ -13,6 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marque.functions.text import completion_time
 from marque.operators.ordered import IdLayout, plan_layout
 from marque.plans import analytics as AN
 from marque.plans import audit as A
@@ -361,6 +362,11 @@ def complete_lead_documents(spark: SparkSession, root: str) -> DataFrame:
     return completed.select("Brand", "id", "doc", "Models", "filled", "still_missing")
 
 
+def merge_lead_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One current document for each brand, the latest vehicle info winning."""
+    return LE.merge_documents(_leads(spark, root))
+
+
 def repair_lead_brands(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents under their known brand where only case or edge white space differed."""
     return LE.repair_brands(_leads(spark, root), read_table(spark, root, "known_brands")).select("Brand", "id", "old_brand", "doc")
@@ -557,6 +563,13 @@ def merge_catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return SN.merge_catalog_snapshot(read_table(spark, root, "catalog_snapshot"), _clean(spark, root))
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dates of each vehicle from export to export, by the exports' completion times."""
+    raw = _raw(spark, root)
+    rows = C.parse_dates(C.repaired_rows(raw, _known(spark, root), _layout(spark, root)))
+    return SN.catalog_history(rows, raw.select("row_id", "export_file", completion_time(F.col("Brand")).alias("completion_time")))
+
+
 # ---- raw export files -----------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marque.functions.dates import iso_text
 from marque.functions.json import text_value, with_property
+from marque.operators.joins import null_safe_join
 from marque.plans.audit import casefold_udf
 from marque.sources.lead_store import read_models
 
@@ -110,3 +111,26 @@ def repair_brands(leads: DataFrame, known: DataFrame) -> DataFrame:
     return leads.join(moving, ["Brand", "id"], "left").select(
         F.coalesce("_target", "Brand").alias("Brand"), *rest, F.col("Brand").alias("old_brand"), F.when(moved, doc).otherwise(F.col("doc")).alias("doc")
     )
+
+
+def merge_documents(leads: DataFrame) -> DataFrame:
+    """One current document for each brand: (Brand, documents, Models).
+
+    ``documents`` counts the brand's stored documents. Each model and each of its
+    derivatives comes once, sorted by name, nulls first. A derivative has the
+    vehicle info of its latest entry that has any: of the document stored last,
+    then with the largest id, then the last one in it."""
+    models = leads.select("Brand", "stored_at", "id", F.posexplode("Models").alias("_m", "_model"))
+    entries = models.select(
+        "Brand", "stored_at", "id", "_m", "_model.Model", F.posexplode_outer("_model.Derivatives").alias("_d", "_entry")
+    )
+    info, order = F.col("_entry.VehicleInfo"), F.struct("stored_at", "id", "_m", "_d")
+    latest = entries.groupBy("Brand", "Model", F.col("_d").isNotNull().alias("_any"), "_entry.Derivative").agg(
+        F.max_by(info, F.when(info.isNotNull(), order)).alias("VehicleInfo")
+    )
+    named = lambda condition, *columns: F.array_sort(F.collect_list(F.when(condition, F.struct(*columns))))
+    merged = latest.groupBy("Brand", "Model").agg(named(F.col("_any"), "Derivative", "VehicleInfo").alias("Derivatives"))
+    merged = merged.groupBy("Brand").agg(named(F.lit(True), "Model", "Derivatives").alias("Models"))
+    counts = leads.groupBy("Brand").agg(F.count(F.lit(1)).alias("documents"))
+    none = F.array().cast(leads.schema["Models"].dataType)
+    return null_safe_join(counts, merged, ["Brand"], "left").select("Brand", "documents", F.coalesce("Models", none).alias("Models"))

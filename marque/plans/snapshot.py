@@ -6,7 +6,7 @@ Both work per (Brand, Model, Derivative) key with null equal to null, which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["Brand", "Model", "Derivative"]
@@ -52,3 +52,30 @@ def merge_catalog_snapshot(snapshot: DataFrame, source: DataFrame) -> DataFrame:
         *SNAPSHOT_COLUMNS, F.lit("snapshot").alias("origin")
     )
     return incoming.select(*SNAPSHOT_COLUMNS, "origin").unionByName(kept)
+
+
+def catalog_history(rows: DataFrame, markers: DataFrame) -> DataFrame:
+    """Which dates each vehicle had from which export on.
+
+    ``rows`` are cleaned rows with their ``export_file``, repeated rows included;
+    ``markers`` (row_id, export_file, completion_time) has a row for each raw row.
+    Exports come in the order of their completion times, so that one sent again
+    later takes its true place; an export without a time takes that of the one
+    before it in the file order. A version lasts while successive exports that list the
+    vehicle agree on its dates. Returns (*KEY, version, Introduced, Discontinued,
+    from_export, until_export).
+    """
+    exports = markers.groupBy("export_file").agg(F.min("row_id").alias("_start"), F.max("completion_time").alias("_time"))
+    # one row for each export file
+    time = F.coalesce(F.last("_time", ignorenulls=True).over(Window.orderBy("_start")), F.lit(""))
+    exports = exports.withColumn("_time", time).select(
+        "export_file", F.row_number().over(Window.orderBy("_time", "_start")).alias("_export")
+    )
+    stated = rows.groupBy("export_file", *KEY).agg(F.max_by(F.struct("Introduced", "Discontinued"), "row_id").alias("_dates"))
+    path = Window.partitionBy(*KEY).orderBy("_export")
+    before = F.lag("_dates").over(path)
+    versions = stated.join(exports, "export_file").withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_dates"))).where("_new")
+    return versions.select(
+        *KEY, F.row_number().over(path).alias("version"), "_dates.Introduced", "_dates.Discontinued",
+        F.col("export_file").alias("from_export"), F.lead("export_file").over(path).alias("until_export"),
+    )

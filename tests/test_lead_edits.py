@@ -113,3 +113,25 @@ def test_recovered_documents_by_hand(spark):
     ]
     more = leads.select("Brand", "id").unionByName(found.select("Brand", "id"))
     assert recover_skipped_documents(requests, more).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_documents(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    leads = read_table(spark, root, "leads").collect()
+    wanted = {}
+    for lead in sorted(leads, key=lambda r: (r.stored_at, r.id)):
+        count, models = wanted.get(lead.Brand, (0, {}))
+        wanted[lead.Brand] = count + 1, models
+        for model in lead.Models or []:
+            entries = models.setdefault(model.Model, {})
+            for entry in model.Derivatives or []:
+                entries[entry.Derivative] = entry.VehicleInfo or entries.get(entry.Derivative)
+    by_name = lambda some: sorted(some.items(), key=lambda pair: (pair[0] is not None, pair[0]))
+    merged = LE.merge_documents(read_table(spark, root, "leads"))
+    rows = merged.collect()
+    assert {r.Brand: (r.documents, r.Models) for r in rows} == {
+        brand: (count, [(model, by_name(entries)) for model, entries in by_name(models)]) for brand, (count, models) in wanted.items()
+    }
+    again = spark.createDataFrame([("1", r.Brand, None, None, AT, r.Models, "{}") for r in rows], SCHEMAS["leads"])
+    assert {r.Brand: r.Models for r in LE.merge_documents(again).collect()} == {r.Brand: r.Models for r in rows}
