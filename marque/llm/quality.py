@@ -4,7 +4,8 @@ Several simple labellers vote on each document: bad, good or no opinion. From
 how often they agree over all documents, expectation-maximisation estimates
 how accurate each one is, and with that the probability that a document is
 bad. These probabilities are the labels of a linear scorer over hashed word
-shapes, which then judges every document.
+shapes, which then judges every document. All of them know prose only, so source
+code and tables of numbers are not judged.
 """
 
 from __future__ import annotations
@@ -32,6 +33,21 @@ _SHAPES = bytes(
 WIDTH = 512
 
 
+#: What a line of source code often begins and ends with, and what a line of a table of numbers is made of.
+_STARTS, _ENDS, _NUMBERS = b"#/*@<", b";{}[](),:\\", b"0123456789.,;:|+- \t%"
+
+
+def is_structured(text: bytes) -> bool:
+    """Whether over half of a text's lines, at least five, look like code or numbers."""
+    lines = [line for raw in text.split(b"\n") if (line := raw.strip())]
+    like = sum(
+        len(line) < 200
+        and (line[0] in _STARTS or line[-1] in _ENDS or b" = " in line or line.startswith((b"import ", b"from ", b"return ")) or not line.strip(_NUMBERS))
+        for line in lines
+    )
+    return len(lines) >= 5 and 2 * like > len(lines)
+
+
 def describe(text: bytes) -> tuple[Counter, float, list[bytes]]:
     """Counts of word shapes, the share of words equal to the one before, and the words."""
     words = text.split()
@@ -106,18 +122,19 @@ def fit_scorer(rows: np.ndarray, labels: np.ndarray, ridge: float = 1e-4, steps:
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in chunks(batches):
-        found = Counter(map(votes, texts))
+        found = Counter(votes(t) for t in texts if not is_structured(t))
         yield pa.RecordBatch.from_pydict({"votes": pa.array(map(list, found), pa.list_(pa.int32())), "n": pa.array(found.values(), pa.int64())})
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in chunks(batches):
-        yield pa.RecordBatch.from_pydict({"votes": pa.array([list(votes(t)) for t in texts], pa.list_(pa.int32())), "features": [features(t).tobytes() for t in texts]})
+        texts = [t for t in texts if not is_structured(t)]
+        yield pa.RecordBatch.from_pydict({"votes": pa.array([list(votes(t)) for t in texts], pa.list_(pa.int32())), "features": pa.array([features(t).tobytes() for t in texts], pa.binary())})
 
 
 def _score(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for ids, texts in chunks(batches):
-        scores = np.array([features(t) @ weights if t.strip() else np.inf for t in texts])
+        scores = np.array([np.inf if not t.strip() else -np.inf if is_structured(t) else features(t) @ weights for t in texts])
         yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "bad": 1 / (1 + np.exp(-scores))})
 
 
@@ -130,11 +147,12 @@ def judge_quality(docs: DataFrame, train_rows: int = 8000, reject_from: float =
     come from all documents, the scorer from a random sample of about
     ``train_rows``.
 
+    Source code and tables of numbers are not judged: they stay, with ``bad`` 0.
     A null or empty text counts as bad. Rows without ``doc_id`` and rows that
     repeat one are judged like all others. Further columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
-    # at most 2^7 patterns, whatever the number of documents
+    # at most 3 * 2^6 patterns, whatever the number of documents
     found = docs.mapInArrow(_vote, "votes array<int>, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
     if not found:
         return docs.selectExpr("doc_id", "0D bad", "true kept")
