@@ -38,3 +38,13 @@ def test_order_and_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert apply_quality_rules(docs).collect() == []
     assert sorted(rule_order(docs.selectExpr("doc_id", "cast(text as binary) text"))) == sorted(RULES)
+
+
+def test_the_rule_that_rejects_comes_first(spark):
+    """Whatever the place of a rule in the list, it is tried first if it alone rejects."""
+    words = "a plain row of words that no other rule would ever reject at all"
+    texts = {"symbols": words.replace(" ", " # "), "capitals": words.upper(), "word length": words.replace(" ", "a" * 40 + " "), "repeated lines": None}
+    texts["repeated lines"] = "\n".join(["ab cd"] * 5 + [*(f"w{i} x{i} y{i} z{i}" for i in range(2))]) + " " + " ".join(f"v{i}" for i in range(60))
+    for name, text in texts.items():
+        docs = spark.createDataFrame([(i, text) for i in range(20)], "doc_id long, text string")
+        assert rule_order(docs.selectExpr("doc_id", "cast(text as binary) text"))[0] == name
