@@ -589,8 +589,9 @@ def clean_csv_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_export_lines(lines: DataFrame, known: C.KnownBrands) -> DataFrame:
-    """Parse export lines and clean their records as one catalog."""
-    raw = X.raw_catalog(lines)
+    """Parse export lines, once, and clean their records as one catalog."""
+    checkpoint_root(lines.sparkSession)
+    raw = X.raw_catalog(lines).checkpoint()
     clean = C.clean_catalog(raw.drop("line_no"), known)
     return clean.join(raw.select("row_id", "export_file", "line_no"), "row_id").select(
         "export_file", "line_no", *C.CLEAN_COLUMNS
