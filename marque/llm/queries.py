@@ -38,7 +38,9 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secrets.find_secrets(read_documents(spark, root).select("doc_id", "text"))
     kinds = F.array(*(F.lit(rule.kind) for rule in secrets.RULES))
     names = F.transform("secrets", lambda s: F.concat_ws(":", F.get(kinds, s["rule"]), s["start"], s["stop"]))
-    counts = [F.size(F.filter("secrets", lambda s, n=n: s["rule"] == n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(secrets.RULES)]
+    numbers = F.transform("secrets", lambda s: s["rule"])
+    # taking a number out of the array leaves the others, so the sizes differ by its count
+    counts = [(F.size(numbers) - F.size(F.array_remove(numbers, n))).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(secrets.RULES)]
     return found.select("doc_id", *counts, F.array_join(names, ",").alias("spans")).withColumn("base_sha256", F.sha2("spans", 256))
 
 
