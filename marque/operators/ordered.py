@@ -5,7 +5,7 @@ surrogate keys of the normalized tables (first-seen order). A window over
 the whole table would plan ``Exchange SinglePartition`` and run in one task,
 so both operators work per id bucket (``id >> bits``) in parallel, reduce
 each bucket to one summary row, and run the global step over the small
-summary only. The carry or offset then joins back to its bucket.
+summary only. The carry or offset, one row for each bucket, is then broadcast.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
 
+#: Spark writes a shuffle of so many partitions straight to its files. For
+#: more it first collects the rows of each task in memory.
+DIRECT_PARTITIONS = 200
+
 
 @dataclass(frozen=True)
 class IdLayout:
-    """How ids map to buckets: ``bucket = id >> bits``.
+    """How ids map to buckets: ``id >> bits``, counted from the first bucket.
 
     ``buckets`` bounds the number of distinct buckets, which bounds the size
     of every per-bucket summary built on this layout.
@@ -36,17 +40,25 @@ class IdLayout:
         return self.last_bucket - self.first_bucket + 1
 
     def bucket(self, id_col: Column) -> Column:
-        return F.shiftright(id_col, self.bits)
+        return (F.shiftright(id_col, self.bits) - self.first_bucket).cast("int")
+
+    def spread(self, df: DataFrame, id_col: Column) -> DataFrame:
+        """``df`` with each row's bucket, and the buckets dealt evenly to tasks.
+
+        A task holds one bucket, in tables of more than ``DIRECT_PARTITIONS``
+        buckets a few. Hashed or merged partitions would grow with the table."""
+        tasks = min(self.buckets, max(DIRECT_PARTITIONS, self.buckets // 16))
+        return df.withColumn(_BUCKET, self.bucket(id_col)).repartitionById(tasks, F.col(_BUCKET))
 
 
 def plan_layout(
-    df: DataFrame, id_col: str, target_rows: int | None = None, max_rows: int = 1 << 20
+    df: DataFrame, id_col: str, target_rows: int | None = None, max_rows: int = 1 << 17
 ) -> IdLayout:
     """Choose a bucket width so that a bucket holds about ``target_rows`` rows.
 
     Runs one small aggregate (min, max, count of the id). The default target
-    spreads the table over several buckets per core, capped at ``max_rows``
-    so that one bucket always fits one task.
+    gives each core a bucket, capped at ``max_rows`` so that a larger table
+    has more buckets and not larger ones.
     """
     stats = df.agg(
         F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(id_col).alias("n")
@@ -59,7 +71,7 @@ def plan_layout(
             cores = df.sparkSession.sparkContext.defaultParallelism
         except Exception:
             cores = int(df.sparkSession.conf.get("spark.default.parallelism", "8"))
-        target_rows = min(max_rows, max(1 << 12, n // (4 * cores)))
+        target_rows = min(max_rows, max(1 << 12, n // cores))
     span = hi - lo + 1
     ids_per_bucket = target_rows * span / n
     bits = max(0, int(math.floor(math.log2(max(ids_per_bucket, 1.0)))))
@@ -81,7 +93,7 @@ def fill_nulls_in_order(
     (``none``). The result does not depend on partitioning.
     """
     value, order = F.col(value_col), F.col(id_col)
-    keyed = df.withColumn(_BUCKET, layout.bucket(order)).repartition(_BUCKET)
+    keyed = layout.spread(df, order)
 
     # from the input, not from ``keyed``: the aggregate combines per bucket
     # before its shuffle, so only one row per task and bucket moves
@@ -104,7 +116,7 @@ def fill_nulls_in_order(
         Window.unboundedPreceding, Window.currentRow
     )
     filled = keyed.withColumn("_fwd", F.last(value, ignorenulls=True).over(in_bucket)).join(
-        carries, _BUCKET, "left"
+        F.broadcast(carries), _BUCKET, "left"
     )
     forward = F.coalesce(F.col("_fwd"), F.col("_carry"))
     if direction_col:
@@ -137,7 +149,7 @@ def dense_keys(
     of all earlier buckets.
     """
     width = F.lit(1) if width is None else width
-    keyed = df.withColumn(_BUCKET, layout.bucket(F.col(order_cols[0]))).repartition(_BUCKET)
+    keyed = layout.spread(df, F.col(order_cols[0]))
     counts = df.groupBy(layout.bucket(F.col(order_cols[0])).alias(_BUCKET)).agg(
         F.sum(width).alias("_n")
     )
@@ -155,7 +167,7 @@ def dense_keys(
     )
     numbered = keyed.withColumn("_rn", F.sum(width).over(so_far) - width + 1)
     return (
-        numbered.join(offsets, _BUCKET, "left")
+        numbered.join(F.broadcast(offsets), _BUCKET, "left")
         .withColumn(key_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop(_BUCKET, "_rn", "_offset")
     )

@@ -6,6 +6,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marque.operators.ordered import IdLayout, dense_keys, fill_nulls_in_order, plan_layout
 
@@ -59,3 +60,11 @@ def test_plan_layout_bounds_buckets(spark):
     df = spark.range(0, 100_000).withColumnRenamed("id", "row_id")
     layout = plan_layout(df, "row_id", target_rows=1000)
     assert 64 <= layout.buckets <= 256
+
+
+def test_tasks_keep_their_size_as_the_table_grows(spark):
+    for rows in (600_000, 2_400_000):
+        df = spark.range(rows).select(F.col("id").alias("row_id"), F.when(F.col("id") % 9 == 0, "a").alias("v"))
+        filled = fill_nulls_in_order(df, "v", "row_id", plan_layout(df, "row_id"))
+        sizes = filled.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        assert sizes[0] <= 1 << 17 and sizes[1] == rows
