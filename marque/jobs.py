@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marque.functions.text import completion_time
+from marque.functions import text as T
 from marque.operators.ordered import IdLayout, plan_layout
 from marque.plans import analytics as AN
 from marque.plans import audit as A
@@ -567,7 +567,7 @@ def catalog_history(spark: SparkSession, root: str) -> DataFrame:
     """The dates of each vehicle from export to export, by the exports' completion times."""
     raw = _raw(spark, root)
     rows = C.parse_dates(C.repaired_rows(raw, _known(spark, root), _layout(spark, root)))
-    return SN.catalog_history(rows, raw.select("row_id", "export_file", completion_time(F.col("Brand")).alias("completion_time")))
+    return SN.catalog_history(rows, raw.select("row_id", "export_file", T.completion_time(F.col("Brand")).alias("completion_time")))
 
 
 # ---- raw export files -----------------------------------------------------

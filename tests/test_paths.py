@@ -9,7 +9,7 @@ from marque import jobs
 from marque.plans import cleaning as C
 from marque.plans import documents as D
 from marque.plans import leads as L
-from marque.sources import export_csv
+from marque.sources import export_csv, lead_store
 from marque.sources.tables import SCHEMAS
 from marque.streaming import ingest
 
@@ -43,10 +43,11 @@ def test_requests_to_lead_queries(spark, tmp_path):
     rows = [("r", datetime.datetime(2024, 1, 1), "s", json.dumps(body))]
     spark.createDataFrame(rows, SCHEMAS["lead_requests"]).write.parquet(str(tmp_path / "in"))
     paths = ingest.IngestPaths(str(tmp_path / "job"))
-    stored = spark.createDataFrame([], SCHEMAS["leads"])
+    collection = str(tmp_path / "collection")
+    spark.createDataFrame([], SCHEMAS["leads"]).write.parquet(f"{collection}/leads.parquet")
     for _ in range(2):  # the second run finds nothing new
-        ingest.ingest(spark.readStream.schema(SCHEMAS["lead_requests"]).parquet(str(tmp_path / "in")), stored, paths)
-    leads = stored.unionByName(ingest.lead_rows(spark, paths))
+        ingest.ingest(spark.readStream.schema(SCHEMAS["lead_requests"]).parquet(str(tmp_path / "in")), collection, paths)
+    leads = lead_store.read_leads(spark, collection)
     assert [tuple(r) for r in L.introduced_after(leads, "2020-01-01").collect()] == [("Corvid", "Kite", "GT", "2021-02-03")]
     assert [tuple(r) for r in L.currently_available(leads).collect()] == [("Corvid", "Kite", "GT")]
 
