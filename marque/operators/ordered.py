@@ -96,21 +96,28 @@ def fill_nulls_in_order(
     keyed = layout.spread(df, order)
 
     # from the input, not from ``keyed``: the aggregate combines per bucket
-    # before its shuffle, so only one row per task and bucket moves
-    summary = df.groupBy(layout.bucket(order).alias(_BUCKET)).agg(
-        F.max_by(value, F.when(value.isNotNull(), order)).alias("_last"),
-        F.min_by(value, F.when(value.isNotNull(), order)).alias("_first"),
+    # before its shuffle, so only one row per task and bucket moves. It keeps
+    # ids, which are updated in place; with values, often texts, each task
+    # would first sort all rows it reads
+    found = F.when(value.isNotNull(), order)
+    ends = df.groupBy(layout.bucket(order).alias(_BUCKET)).agg(
+        F.max(found).alias("_last"), F.min(found).alias("_first")
     )
     everything = Window.orderBy(_BUCKET)
-    carries = summary.select(
+    sources = ends.select(
         _BUCKET,
-        F.last("_last", ignorenulls=True)
-        .over(everything.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-        F.first("_first", ignorenulls=True)
+        F.max("_last").over(everything.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("_first")
         .over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("_lead"),
+        .alias("_start"),
+    ).select(_BUCKET, F.col("_before").isNotNull().alias("_later"), F.coalesce("_before", "_start").alias("_source"))
+    values = (
+        df.select(order.alias("_source"), value.alias("_carry"))
+        .join(F.broadcast(sources.select("_source")), "_source", "left_semi")
+        .groupBy("_source")
+        .agg(F.max("_carry").alias("_carry"))
     )
+    carries = sources.join(values, "_source", "left").drop("_source")
 
     in_bucket = Window.partitionBy(_BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -118,18 +125,17 @@ def fill_nulls_in_order(
     filled = keyed.withColumn("_fwd", F.last(value, ignorenulls=True).over(in_bucket)).join(
         F.broadcast(carries), _BUCKET, "left"
     )
-    forward = F.coalesce(F.col("_fwd"), F.col("_carry"))
     if direction_col:
         # reads the original value, so it comes before the fill
         filled = filled.withColumn(
             direction_col,
             F.when(value.isNotNull(), F.lit("kept"))
-            .when(forward.isNotNull(), F.lit("forward"))
-            .when(F.col("_lead").isNotNull(), F.lit("backward"))
+            .when(F.col("_fwd").isNotNull() | F.col("_later"), F.lit("forward"))
+            .when(F.col("_carry").isNotNull(), F.lit("backward"))
             .otherwise(F.lit("none")),
         )
-    result = filled.withColumn(value_col, F.coalesce(value, forward, F.col("_lead")))
-    return result.drop(_BUCKET, "_fwd", "_carry", "_lead")
+    result = filled.withColumn(value_col, F.coalesce(value, F.col("_fwd"), F.col("_carry")))
+    return result.drop(_BUCKET, "_fwd", "_carry", "_later")
 
 
 def dense_keys(

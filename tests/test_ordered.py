@@ -68,3 +68,11 @@ def test_tasks_keep_their_size_as_the_table_grows(spark):
         filled = fill_nulls_in_order(df, "v", "row_id", plan_layout(df, "row_id"))
         sizes = filled.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
         assert sizes[0] <= 1 << 17 and sizes[1] == rows
+
+
+def test_fill_does_not_sort_the_input_to_summarise_it(spark):
+    df = spark.range(1000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 9 == 0, "a").alias("v"))
+    filled = fill_nulls_in_order(df, "v", "row_id", IdLayout(5, 0, 999 >> 5))
+    plan = filled._jdf.queryExecution().executedPlan().toString().splitlines()
+    # only the few values that cross a bucket's edge are aggregated by sorting
+    assert not [line for line in plan if "SortAggregate" in line and "_source" not in line]

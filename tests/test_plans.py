@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from marque import jobs
 from marque.plans import leads as L
 from marque.sources.tables import read_table
@@ -41,3 +43,15 @@ def test_brand_filter_prunes_partitions(spark, data_dir):
     brand = stored.select("Brand").first()[0]
     text = plan_text(L.leads_by_brand(stored, brand))
     assert "PartitionFilters: [isnotnull(Brand" in text
+
+
+CLEANING_JOBS = [
+    "drop_duplicate_rows",
+]
+
+
+@pytest.mark.parametrize("name", CLEANING_JOBS)
+def test_brand_fill_does_not_sort_whole_files(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    buckets = [line for line in text.splitlines() if "Aggregate(key" in line and "_groupingexpression" in line]
+    assert buckets and all("HashAggregate" in line for line in buckets)
