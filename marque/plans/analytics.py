@@ -88,7 +88,10 @@ def active_derivatives_on_date(clean: DataFrame, on: datetime.date) -> DataFrame
     active = (F.col("Introduced") <= day) & (
         F.col("Discontinued").isNull() | (F.col("Discontinued") > day)
     )
-    return clean.where(active).select("Brand", "Model", "Derivative").distinct()
+    # an aggregate works each date out once per row; a filter on rows would
+    # take the date texts apart again wherever it names a date
+    paths = clean.groupBy("Brand", "Model", "Derivative").agg(F.bool_or(active).alias("_active"))
+    return paths.where("_active").drop("_active")
 
 
 def shared_derivative_names(clean: DataFrame) -> DataFrame:

@@ -45,6 +45,13 @@ def test_brand_filter_prunes_partitions(spark, data_dir):
     assert "PartitionFilters: [isnotnull(Brand" in text
 
 
+def test_sale_dates_are_not_parsed_in_a_filter(spark, data_dir):
+    df = jobs.active_derivatives_on_date(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_to_date" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "try_to_date" in line]
+
+
 CLEANING_JOBS = [
     "drop_duplicate_rows",
 ]
