@@ -55,6 +55,7 @@ def test_sale_dates_are_not_parsed_in_a_filter(spark, data_dir):
 CLEANING_JOBS = [
     "drop_duplicate_rows",
     "catalog_quality_report",
+    "frequent_derivative_names",
 ]
 
 
