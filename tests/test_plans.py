@@ -56,6 +56,7 @@ CLEANING_JOBS = [
     "drop_duplicate_rows",
     "catalog_quality_report",
     "frequent_derivative_names",
+    "approx_distinct_derivatives_by_brand",
 ]
 
 
