@@ -57,6 +57,7 @@ CLEANING_JOBS = [
     "catalog_quality_report",
     "frequent_derivative_names",
     "approx_distinct_derivatives_by_brand",
+    "brand_document_sizes",
 ]
 
 
