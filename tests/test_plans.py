@@ -58,6 +58,7 @@ CLEANING_JOBS = [
     "frequent_derivative_names",
     "approx_distinct_derivatives_by_brand",
     "brand_document_sizes",
+    "catalog_snapshot_diff",
 ]
 
 
