@@ -59,6 +59,7 @@ CLEANING_JOBS = [
     "approx_distinct_derivatives_by_brand",
     "brand_document_sizes",
     "catalog_snapshot_diff",
+    "duplicate_row_count",
 ]
 
 
