@@ -60,6 +60,7 @@ CLEANING_JOBS = [
     "brand_document_sizes",
     "catalog_snapshot_diff",
     "duplicate_row_count",
+    "known_brand_coverage",
 ]
 
 
