@@ -61,6 +61,7 @@ CLEANING_JOBS = [
     "catalog_snapshot_diff",
     "duplicate_row_count",
     "known_brand_coverage",
+    "merge_catalog_snapshot",
 ]
 
 
