@@ -62,6 +62,7 @@ CLEANING_JOBS = [
     "duplicate_row_count",
     "known_brand_coverage",
     "merge_catalog_snapshot",
+    "missing_value_check",
 ]
 
 
