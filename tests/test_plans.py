@@ -63,6 +63,7 @@ CLEANING_JOBS = [
     "known_brand_coverage",
     "merge_catalog_snapshot",
     "missing_value_check",
+    "models_per_brand",
 ]
 
 
