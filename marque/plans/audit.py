@@ -8,7 +8,7 @@ that helps judge an export's quality.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -140,13 +140,20 @@ def catalog_quality_report(
         F.count_if(body & bad_intro).cast("bigint").alias("bad_introduced"),
         F.count_if(body & bad_disc).cast("bigint").alias("bad_discontinued"),
     )
+    # one row for each export file. With its number in place of its name the
+    # first of equal rows is found by hashing; a text would have all rows sorted
+    exports = raw.select("export_file").distinct().select(
+        "export_file", F.row_number().over(Window.orderBy("export_file")).alias("_export")
+    )
     # the first row of equal ones stays; all other data rows of a file are duplicates
     kept = (
-        C.repaired_rows(raw, known, layout)
+        null_safe_join(C.repaired_rows(raw, known, layout), F.broadcast(exports), ["export_file"])
         .groupBy(*C.CLEAN_COLUMNS)
-        .agg(F.min_by("export_file", "row_id").alias("export_file"))
-        .groupBy("export_file")
+        .agg(F.min_by("_export", "row_id").alias("_export"))
+        .groupBy("_export")
         .agg(F.count(F.lit(1)).alias("_kept"))
+        .join(exports, "_export")
+        .drop("_export")
     )
     removed = F.col("total_rows") - F.col("footer_rows") - F.coalesce("_kept", F.lit(0))
     return null_safe_join(per_file, kept, ["export_file"], "left").select(

@@ -72,3 +72,9 @@ def test_brand_fill_does_not_sort_whole_files(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     buckets = [line for line in text.splitlines() if "Aggregate(key" in line and "_groupingexpression" in line]
     assert buckets and all("HashAggregate" in line for line in buckets)
+
+
+def test_quality_report_does_not_sort_rows_to_find_duplicates(spark, data_dir):
+    text = plan_text(jobs.catalog_quality_report(spark, os.path.join(data_dir, "sf0.001")))
+    by_row = [line for line in text.splitlines() if "Aggregate(key" in line and "Package" in line]
+    assert by_row and all("HashAggregate" in line for line in by_row)
