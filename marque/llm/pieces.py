@@ -1,15 +1,14 @@
-"""SentencePiece encoding and decoding as joins and folds over DataFrames.
-
-All substrings of each distinct word that could be pieces are exploded and
-joined to the piece table. Those found are the edges of the word's lattice,
-which a higher-order aggregate folds into one path. The scores of a BPE model
-are the order of its merges and no likelihoods, so the fold takes the edge
-with the best score that joins two neighbours until none is left, where a
-unigram model would add up scores. The result equals the library's.
-
-Words are cut further where no piece holds both neighbours. A task notes a
-chunk of texts as numbers into a list of the chunk's distinct words, so each
-word travels once for a chunk and not for each place where it stands.
+"""SentencePiece encoding and decoding of text columns.
+
+The scores of a BPE model are the order of its merges and no likelihoods, so
+a word's lattice is folded by the best score that joins two neighbours until
+none is left, where a unigram model would add up scores. The result equals
+the library's.
+
+A text's tokens depend on that text and the fixed vocabulary alone, so each
+task encodes the texts it reads and nothing is shuffled. It takes a chunk of
+texts at once, folds each distinct word of the chunk once, and all words of
+about the same length together.
 """
 
 from __future__ import annotations
@@ -17,19 +16,17 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marque.llm.text import chunks, utf8
-from marque.session import new_work_dir
 
 #: Stands for a space in pieces.
 MARK = "▁"
@@ -37,12 +34,31 @@ MARK = "▁"
 #: No piece of the model goes beyond one of these.
 WORD = rf"{MARK}*[^{MARK}\n]+|{MARK}+|\n"
 
-#: Words with more characters, mostly no words, go to the library: the fold's time grows with the square of the length.
+#: Longer words, mostly no words, go to the library: the fold's time grows with the square of the length.
 LONG_WORD = 64
 
-_EDGES = "array<struct<rank:float,start:int,stop:int,id:int>>"
+#: The ids of the 256 bytes follow the three special ones.
+FIRST_BYTE = 3
+
+_NONE = np.int32(2**31 - 1)
+
+
+class Merges(NamedTuple):
+    """What a model joins: ``keys`` are pairs of neighbouring pieces in
+    order, ``ranks`` and ``ids`` belong to the piece that each pair makes.
+    Both end with an entry for pairs that make none. ``letters`` has the
+    piece of each code point, or -1."""
+
+    keys: np.ndarray
+    ranks: np.ndarray
+    ids: np.ndarray
+    letters: np.ndarray
 
-_CHUNKS = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The entry of each pair of pieces."""
+        pairs = left.astype(np.int64) << 32 | right
+        places = np.searchsorted(self.keys, pairs)
+        return np.where(self.keys[places] == pairs, places, len(self.keys) - 1)
 
 
 @lru_cache(1)
@@ -50,114 +66,113 @@ def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it occurs."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def _fold(word: Column, edges: Column) -> Column:
-    """Token ids of ``word`` from the edges (rank, start, stop, id) of its lattice."""
-
-    def merge(state: Column, _: Column) -> Column:
-        # an edge with one cut inside joins two neighbours
-        best = F.array_min(F.filter(state["edges"], lambda e: e["cuts"] == 1))
-        return _with(best, lambda b: F.when(b.isNull(), state).otherwise(F.struct(
-            F.filter(state["cuts"], lambda c: (c <= b["start"]) | (c >= b["stop"])).alias("cuts"),
-            F.transform(F.filter(state["edges"], lambda e: beside(e, b) | around(e, b)), lambda e: edge(e, e["cuts"] - around(e, b).cast("int"))).alias("edges"),
-        )))
-
-    beside = lambda e, b: (e["stop"] <= b["start"]) | (e["start"] >= b["stop"])
-    around = lambda e, b: (e["start"] <= b["start"]) & (e["stop"] >= b["stop"]) & (e["id"] != b["id"])
-    edge = lambda e, cuts: F.struct(e["rank"].alias("rank"), e["start"].alias("start"), e["stop"].alias("stop"), e["id"].alias("id"), cuts.alias("cuts"))
-
-    def ids(start: Column, stop: Column) -> Column:
-        found = F.filter(edges, lambda e: (e["start"] == start) & (e["stop"] == stop))
-        code = F.hex(F.encode(F.substr(word, start + 1, F.lit(1)), "utf-8"))
-        # a character without a piece becomes its bytes, whose ids follow the three special ones
-        as_bytes = F.transform(F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)), lambda i: F.conv(F.substr(code, i, F.lit(2)), 16, 10).cast("int") + 3)
-        return F.when(F.size(found) > 0, F.transform(found, lambda e: e["id"])).otherwise(as_bytes)
-
-    def path(cuts: Column) -> Column:
-        last = F.size(cuts) - 1
-        spans = F.arrays_zip(F.slice(cuts, F.lit(1), last).alias("start"), F.slice(cuts, F.lit(2), last).alias("stop"))
-        return F.flatten(F.transform(spans, lambda s: ids(s["start"], s["stop"])))
-
-    joining = F.transform(F.filter(edges, lambda e: e["stop"] - e["start"] > 1), lambda e: edge(e, e["stop"] - e["start"] - 1))
-    start = F.struct(F.sequence(F.lit(0), F.length(word)).alias("cuts"), joining.alias("edges"))
-    return _with(F.aggregate(F.sequence(F.lit(1), F.length(word)), start, merge, lambda state: state["cuts"]), path)
-
-
-def encode_words(words: DataFrame, model: str) -> DataFrame:
-    """(word, ids) for each of the distinct ``words`` (word), spaces as marks."""
-    spark, library = words.sparkSession, load_model(model)
-    rows = [(library.id_to_piece(i), i, -library.get_score(i)) for i in range(library.vocab_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, id int, rank float"))  # a fixed vocabulary
-    longest = max(len(r[0]) for r in rows)
-    short = words.where(F.length("word") <= LONG_WORD)
-    starts = short.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    parts = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(F.length("word"), F.col("start") + longest))).alias("stop"))
-    edges = parts.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("stop") - F.col("start"))).join(pieces, "piece", "left")
-    edges = edges.where("id is not null or stop = 1")  # one row at least for each word
-    lattices = edges.groupBy("word").agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("rank", "start", "stop", "id"))).cast(_EDGES).alias("edges"))
-
-    @F.pandas_udf("array<int>")
-    def by_library(long: pd.Series) -> pd.Series:
+@lru_cache(1)
+def load_merges(path: str) -> Merges:
+    library = load_model(path)
+    pieces = {library.id_to_piece(i): i for i in range(library.vocab_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))}
+    pairs = sorted((pieces[p[:i]] << 32 | pieces[p[i:]], n) for p, n in pieces.items() for i in range(1, len(p)) if p[:i] in pieces and p[i:] in pieces)
+    keys, ids = np.array([*pairs, (2**63 - 1, 0)], np.int64).T
+    # equal scores stay equal: of these the first in the word is joined first
+    ranks = np.unique([-library.get_score(int(i)) for i in ids], return_inverse=True)[1].astype(np.int32)
+    ranks[-1] = _NONE
+    letters = np.full(0x110000, -1, np.int32)
+    for piece, n in pieces.items():
+        if len(piece) == 1:
+            letters[ord(piece)] = n
+    return Merges(np.ascontiguousarray(keys), ranks, ids.astype(np.int32), letters)
+
+
+def _fold(words: np.ndarray, merges: Merges) -> np.ndarray:
+    """Join the pieces of each row of ``words`` until no two neighbours make
+    a piece. Rows start and end with ``_NONE``, which also takes the place of
+    pieces that were joined to the one before."""
+    count, width = words.shape
+    pieces = words.ravel()
+    before, after = np.arange(-1, len(pieces) - 1), np.arange(1, len(pieces) + 1)
+    found = np.append(merges.find(pieces[:-1], pieces[1:]), len(merges.keys) - 1)
+    ranks = merges.ranks[found].reshape(count, width)
+    rows = np.arange(count)
+    while len(rows):
+        best = ranks[rows].argmin(1) + rows * width
+        more = ranks.ravel()[best] != _NONE
+        rows, best = rows[more], best[more]
+        gone = after[best]
+        pieces[best], pieces[gone] = merges.ids[found[best]], _NONE
+        ranks.ravel()[gone] = _NONE
+        after[best] = after[gone]
+        before[after[best]] = best
+        for left in (before[best], best):
+            found[left] = merges.find(pieces[left], pieces[after[left]])
+            ranks.ravel()[left] = merges.ranks[found[left]]
+    return pieces.reshape(count, width)
+
+
+def encode_words(words: list[str], model: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all ``words``, spaces as marks, one after another,
+    and the number of ids up to each word's start (one entry more than words)."""
+    merges, library = load_merges(model), load_model(model)
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    pieces = merges.letters[letters]
+    # a character without a piece becomes its bytes
+    unknown = pieces < 0
+    sizes = np.where(unknown, 1 + (letters >= 0x80) + (letters >= 0x800) + (letters >= 0x10000), 1)
+    pieces = np.repeat(pieces, sizes)
+    pieces[pieces < 0] = np.frombuffer(letters[unknown].tobytes().decode("utf-32-le").encode(), "u1") + np.int32(FIRST_BYTE)
+    ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, words)])]
+    starts, lengths = ends[:-1], np.diff(ends)
+
+    counts, parts = np.zeros(len(words), np.int64), []
+    widths = [0, *(2**i for i in range(2, LONG_WORD.bit_length()))]
+    for shorter, width in zip(widths, widths[1:]):
+        chosen = np.flatnonzero((lengths > shorter) & (lengths <= width))
+        if not len(chosen):
+            continue
+        places = np.arange(-1, width + 1)
+        inside = (places >= 0) & (places < lengths[chosen, None])
+        rows = np.full(inside.shape, _NONE)
+        rows[inside] = pieces[(starts[chosen, None] + places)[inside]]
+        rows = _fold(rows, merges)
+        counts[chosen] = (rows != _NONE).sum(1)
+        parts.append((chosen, rows[rows != _NONE]))
+    for word in np.flatnonzero(lengths > LONG_WORD):
         # behind a line feed nothing is put before the word; its two tokens go again
-        return pd.Series([load_model(model).encode("\n" + word.replace(MARK, " "))[2:] for word in long])
-
-    return lattices.select("word", _fold(F.col("word"), F.col("edges")).alias("ids")).union(
-        words.where(F.length("word") > LONG_WORD).select("word", by_library("word"))
-    )
-
+        ids = np.array(library.encode("\n" + words[word].replace(MARK, " "))[2:], np.int32)
+        counts[word] = len(ids)
+        parts.append((np.array([word]), ids))
+    ends = np.append(0, np.cumsum(counts))
+    tokens = np.zeros(ends[-1], np.int32)
+    for chosen, ids in parts:
+        tokens[_places(ends[chosen], counts[chosen])] = ids
+    return tokens, ends
 
-class WordNumbers(dict):
-    """The numbers of the parts of each word, which are cut where no piece of
-    the model holds both neighbours. ``parts`` has all parts by number."""
 
-    def __init__(self, neighbours: frozenset[str]):
-        self.neighbours, self.parts = neighbours, {}
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``lengths[0]`` numbers from ``starts[0]`` on, then those of the next."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
-    def __missing__(self, word: str) -> list[int]:
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours), len(word)]
-        self[word] = numbers = [self.parts.setdefault(word[a:b], len(self.parts)) for a, b in zip(cuts, cuts[1:])]
-        return numbers
 
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first asked for."""
 
-@lru_cache(1)
-def neighbours(model: str) -> frozenset[str]:
-    """All pairs of neighbouring characters in the model's pieces."""
-    library = load_model(model)
-    return frozenset(piece[i : i + 2] for piece in map(library.id_to_piece, range(library.vocab_size())) for i in range(len(piece) - 1))
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
-def _number_words(batches: Iterable[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
-    find, pack = re.compile(WORD).findall, zstandard.ZstdCompressor().compress
+def _encode(batches: Iterable[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    find = re.compile(WORD).findall
     for doc_ids, texts in chunks(batches):
-        numbers, sizes, codes = WordNumbers(neighbours(model)), [], []
+        numbers, codes = WordNumbers(), []
         for text in texts:
             words = find(MARK + text.decode("utf-8", "replace").replace(" ", MARK)) if text else []
-            codes.append(np.array([n for word in words for n in numbers[word]], "<u4"))
-            sizes.append(len(codes[-1]))
-        # the first bytes of all numbers, then the second: mostly zeros, which pack well
-        planes = np.concatenate(codes).view("u1").reshape(-1, 4).T.tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip((doc_ids, sizes, pack(planes), list(numbers.parts)), _CHUNKS)], schema=_CHUNKS)
-
-
-def _number_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        for doc_ids, sizes, codes, tokens in zip(*batch.columns):
-            codes = np.frombuffer(unpack(codes.as_py()), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
-            ends = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
-            if len(codes):
-                lengths = tokens.values.value_lengths().to_numpy()
-                starts, lengths = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
-                after = np.concatenate([[0], np.cumsum(lengths)])
-                places = np.arange(after[-1]) + np.repeat(starts - after[:-1], lengths)
-                ids, ends = tokens.values.flatten().to_numpy()[places], after[ends]
-            else:
-                ids = np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_pydict({"doc_id": doc_ids.values, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
+            codes.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+        tokens, starts = encode_words(list(numbers), model)
+        words = np.concatenate(codes)
+        lengths = np.diff(starts)[words]
+        ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, codes)])]
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[_places(starts[words], lengths)]))
+        yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), ids], ["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -169,16 +184,8 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     ignored.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()).mapInArrow(
-        partial(_number_words, model=model), "doc_ids array<long>, sizes array<int>, codes binary, words array<string>"
-    )
-    table = new_work_dir(docs.sparkSession, "numbered-words")
-    numbered.select(F.monotonically_increasing_id().alias("chunk"), "*").write.option("compression", "zstd").parquet(table)
-    numbered = docs.sparkSession.read.parquet(table)
-    places = numbered.select("chunk", F.posexplode("words").alias("place", "word"))
-    known = encode_words(places.select("word").distinct(), model)
-    tokens = places.join(known, "word").groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("place", "ids")))["ids"].alias("tokens"))
-    return numbered.join(tokens, "chunk", "left").select("doc_ids", "sizes", "codes", "tokens").mapInArrow(_number_tokens, "doc_id long, ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
+    return rows.mapInArrow(partial(_encode, model=model), "doc_id long, ids array<int>")
 
 
 def decoded(ids: Column, model: str | None = None) -> Column:

@@ -30,3 +30,20 @@ def test_no_piece_goes_beyond_a_word():
 
 def test_empty_table(spark):
     assert encode(spark.createDataFrame([], "doc_id long, text string"), MODEL).collect() == []
+
+
+def test_nothing_is_shuffled_or_written(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    tokens = encode(docs, MODEL)
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Scan parquet" not in plan
+
+
+def test_words_of_every_length(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    rng = random.Random(8)
+    # made-up words around the widths that are folded together, with characters that have no piece
+    words = ["".join(rng.choices("aetionsr͸😀é", weights=[9] * 8 + [1] * 3, k=k)) for k in range(1, 140)]
+    rows = [(n, word) for n, word in enumerate(words)] + [(1000, " ".join(words))]
+    got = {r.doc_id: r.ids for r in encode(spark.createDataFrame(rows, "doc_id long, text string"), MODEL).collect()}
+    assert got == {n: library.encode(text) for n, text in rows}
